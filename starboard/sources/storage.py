@@ -1,0 +1,60 @@
+"""Finding files and telling finished output from half-written, on any Hadoop file system."""
+
+from __future__ import annotations
+
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+logger = logging.getLogger(__name__)
+
+MARKER = "_SUCCESS"
+
+
+class Entry(NamedTuple):
+    """A file or folder; ``modified`` is in milliseconds."""
+
+    path: str
+    modified: int
+    is_folder: bool
+
+
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def find(spark: SparkSession, pattern: str) -> list[Entry]:
+    """Everything that matches a path or a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    return [
+        Entry(status.getPath().toString(), status.getModificationTime(), status.isDirectory())
+        for status in file_system.globStatus(path) or []
+    ]
+
+
+def finished_at(spark: SparkSession, path: str) -> int | None:
+    """When a plain file or an output folder was completed; None if absent or half-written."""
+    entries = find(spark, path)
+    if entries and entries[0].is_folder:
+        entries = find(spark, f"{path}/{MARKER}")
+    return entries[0].modified if entries else None
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Declare a folder complete that was not written by a single Spark job."""
+    file_system, marker = _locate(spark, f"{folder}/{MARKER}")
+    file_system.create(marker).close()
+
+
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the marker even on a cluster that has turned markers off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Write a result as Parquet in place of an earlier one, and return the written table."""
+    writer(rows).mode("overwrite").parquet(path)
+    logger.info("Wrote %s", path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
