@@ -1,3 +1,42 @@
 """Business-review analytics and ranking on Apache Spark."""
 
+from starboard.jobs.folders import Folders
+from starboard.jobs.ingest import ingest_feed, preprocess
+from starboard.jobs.ranking import Ranking, rank, train_and_rank
+from starboard.jobs.training import train
+from starboard.models.clusters import fit_user_model
+from starboard.models.lines import fit_business_model, fit_checkin_model
+from starboard.models.persistence import load_model, save_model
+from starboard.models.score import Boosting, fit_score_model
+from starboard.models.sentiment import Forest, fit_sentiment_model
+from starboard.operators.features import BusinessFeatures
+from starboard.operators.histograms import histogram
+from starboard.operators.history import rating_by_year
+from starboard.schemas import CoreTables
+from starboard.sources.warehouse import Warehouse
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "Boosting",
+    "BusinessFeatures",
+    "CoreTables",
+    "Folders",
+    "Forest",
+    "Ranking",
+    "Warehouse",
+    "fit_business_model",
+    "fit_checkin_model",
+    "fit_score_model",
+    "fit_sentiment_model",
+    "fit_user_model",
+    "histogram",
+    "ingest_feed",
+    "load_model",
+    "preprocess",
+    "rank",
+    "rating_by_year",
+    "save_model",
+    "train",
+    "train_and_rank",
+]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starboard.workspace import materialize
+from starboard.workspace import materialize, task_count
 
 
 def lay_out(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> tuple[DataFrame, int]:
@@ -19,5 +19,5 @@ def lay_out(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> tuple[Da
     """
     rows = materialize(rows)
     count = rows.count()
-    tasks = max(1, math.ceil(count / rows_per_task))
+    tasks = min(math.ceil(count / rows_per_task) or 1, task_count(rows.sparkSession))
     return materialize(rows.repartition(tasks, *key).sortWithinPartitions(*key)), count

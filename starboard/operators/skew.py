@@ -13,11 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starboard.workspace import task_count
+
 HOT_KEY_ROWS_SETTING = "spark.starboard.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
 # Any key beyond the most frequent 1,000 holds under 0.1% of the rows and is joined unsalted.
 _MAX_HOT_KEYS = 1_000
+_PIECES_PER_TASK = 4
 
 SALT = "_salt"
 
@@ -35,12 +38,11 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
         """Count the keys of ``rows``, null included, in one narrow pass."""
-        settings = rows.sparkSession.conf
-        floor = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        spark = rows.sparkSession
+        floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         counts = rows.groupBy(F.xxhash64(*key)).count().where(F.col("count") > floor)
         largest = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect())
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
-        piece = max(floor, sum(largest.values()) / (4 * tasks))
+        piece = max(floor, sum(largest.values()) / (_PIECES_PER_TASK * task_count(spark)))
         pieces = {hashed: math.ceil(n / piece) for hashed, n in largest.items() if n > piece}
         return cls(tuple(key), pieces)
 

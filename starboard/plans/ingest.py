@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from starboard.jobs.folders import Folders
 from starboard.jobs.ingest import ingest_feed, line_accounts, preprocess
@@ -69,7 +69,7 @@ def strict_dump_read(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, accepted = Warehouse(spark, data_dir), scratch_folder(spark, "accepted")
     verdicts = materialize(json_strict.verdicts(warehouse.table("dump_lines"), "line_no", ["feed"]))
 
-    def deliver(verdict) -> None:
+    def deliver(verdict: Row) -> None:
         try:
             records = json_strict.accepted_records(warehouse.export_lines(verdict.feed), verdict)
         except json_strict.MalformedFile as refusal:

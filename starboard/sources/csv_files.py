@@ -23,6 +23,15 @@ _DIALECT = {
 
 _MISFIT = "_misfit_record"
 
+_READING = {
+    "multiLine": "true",
+    "columnNameOfCorruptRecord": _MISFIT,
+    # A pruned read would not notice surplus fields.
+    "columnPruning": "false",
+    # Left unset, this is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write part files with headers, in place of earlier or half-written output."""
@@ -38,11 +47,7 @@ def read_csv(
     numbers are null.
     """
     as_text = StructType([StructField(name, StringType()) for name in (*schema.names, _MISFIT)])
-    rows = (
-        spark.read.schema(as_text)
-        .options(**_DIALECT, multiLine=True, columnPruning=False, columnNameOfCorruptRecord=_MISFIT)
-        .csv(path)
-    )
+    rows = spark.read.schema(as_text).options(**_DIALECT, **_READING).csv(path)
 
     # Spark hands over the raw text of a record with another number of fields, without saying
     # whether there are more or fewer. Its commas outside quotes tell.

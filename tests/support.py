@@ -49,7 +49,9 @@ def add_rows(folder: Path | str, table: str, rows: Sequence[tuple]) -> None:
     path.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     name = f"part-{len(list(path.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), path / name)
+    # Hidden until it is complete, because a running stream may be watching the folder.
+    pq.write_table(pa.Table.from_pylist(records, schema), path / f"_{name}")
+    (path / f"_{name}").rename(path / name)
 
 
 def write_warehouse(folder: Path, **tables: Sequence[tuple]) -> str:
