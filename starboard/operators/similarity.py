@@ -1,15 +1,19 @@
 """Approximate nearest neighbours among businesses, by the wording of their reviews.
 
-This is a sorted-neighbourhood search. Every business is entered under a few cells, the entries
-are sorted and cut into tiles of bounded size, and each tile yields the nearest few for its
-businesses. The first cells are a business's most distinctive terms. Later ones are its
-neighbours so far, since businesses that share a neighbour tend to be close. The work grows
-linearly with the number of businesses, even if a third of them read exactly alike.
+Every business is entered under a few cells, the entries are cut into tiles of bounded size, and
+each tile yields the nearest few for its businesses. The work grows linearly with the number of
+businesses, even if a third of them read exactly alike.
+
+The first cells are a business's most distinctive terms. An exact search for a few probes then
+measures how good the result is. While it falls short, the search is repeated with each
+business's neighbours as its cells, since businesses that share a neighbour tend to be close.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +25,9 @@ from starboard.functions.numbers import doubles_sql, ranking_key
 from starboard.operators.ordering import number_rows, top_rows
 from starboard.operators.skew import lookup
 from starboard.operators.terms import Vocabulary, term_weights
-from starboard.workspace import materialize
+from starboard.workspace import materialize, task_count
+
+logger = logging.getLogger(__name__)
 
 _LINKS = "business_id string, mass double, neighbour_id string, similarity double"
 
@@ -32,17 +38,21 @@ class Search:
 
     cells: int = 8
     tile_size: int = 1_024
-    hubs: int = 128
-    max_refinements: int = 4
-    # Refining stops once a pass replaces less than this share of the neighbours.
-    settled_share: float = 0.1
+    hubs: int = 512
+    probes: int = 256
+    # The share of the returned neighbours that must be among twice as many true nearest ones.
+    wanted_recall: float = 0.9
+    max_refinements: int = 6
 
 
 DEFAULT_SEARCH = Search()
 
 
 def business_vectors(reviews: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each business's summed review weights as sparse ``entries``, and their length ``mass``."""
+    """Each business's summed review weights: ``terms``, their ``weights``, and the ``mass``.
+
+    The mass is the length of the vector, which grows with the number of reviews.
+    """
     return (
         term_weights(reviews, vocabulary, "business_id")
         .groupBy("business_id", "term_index")
@@ -52,107 +62,147 @@ def business_vectors(reviews: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             F.sqrt(F.sum(F.pow("weight", 2))).alias("mass"),
             F.collect_list(F.struct("term_index", "weight")).alias("entries"),
         )
+        .withColumns({"terms": F.col("entries.term_index"), "weights": F.col("entries.weight")})
+        .drop("entries")
     )
 
 
+def _densifier(dimensions: int) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function for use in tasks that turns sparse vectors into the unit rows of a matrix."""
+
+    def unit_rows(vectors: pa.RecordBatch) -> np.ndarray:
+        owners = vectors["terms"].value_parent_indices().to_numpy()
+        weights = vectors["weights"].flatten().to_numpy() / vectors["mass"].to_numpy()[owners]
+        matrix = np.zeros((len(vectors), dimensions))
+        matrix[owners, vectors["terms"].flatten().to_numpy()] = weights
+        return matrix
+
+    return unit_rows
+
+
 def _under_distinctive_terms(vectors: DataFrame, dimensions: int, cells: int) -> DataFrame:
     """Enter each business under the terms in which it most exceeds the mean business."""
-    unit_weights = vectors.select("mass", F.inline("entries")).groupBy("term_index")
-    sums = dict(unit_weights.agg(F.sum(F.col("weight") / F.col("mass"))).collect())
-    businesses = vectors.count()
+    mass, businesses = F.col("mass"), vectors.count()
+    per_term = vectors.select(mass, F.inline(F.arrays_zip("terms", "weights"))).groupBy("terms")
+    sums = dict(per_term.agg(F.sum(F.col("weights") / mass)).collect())
     mean = F.expr(doubles_sql(sums.get(index, 0.0) / businesses for index in range(dimensions)))
-    shortfalls = F.transform(
-        "entries", lambda e: F.struct(mean[e.term_index] - e.weight / F.col("mass"), e.term_index)
+    shortfalls = F.zip_with(
+        "terms", "weights", lambda term, w: F.struct(mean[term] - w / mass, term.alias("term"))
     )
-    distinctive = F.slice(F.sort_array(shortfalls), 1, cells)["term_index"]
-    signed = vectors.select("business_id", "mass", distinctive.alias("signature"))
-    return signed.withColumn("cell", F.explode_outer("signature"))
+    distinctive = F.slice(F.sort_array(shortfalls), 1, cells)["term"]
+    return vectors.select("business_id", mass, F.explode(distinctive).alias("cell"))
 
 
 def _under_neighbours(links: DataFrame) -> DataFrame:
     """Enter each business under itself and under each of its neighbours."""
-    nearest_first = F.sort_array(F.collect_list(F.struct("rank", F.xxhash64("neighbour_id").alias("id"))))
-    signed = links.groupBy("business_id", "mass").agg(nearest_first["id"].alias("signature"))
-    cells = F.array_append("signature", F.xxhash64("business_id"))
-    return signed.withColumn("cell", F.explode_outer(cells))
+    cells = F.array(F.col("neighbour_id"), F.when(F.col("rank") == 1, F.col("business_id")))
+    return links.select("business_id", "mass", F.explode(F.array_compact(cells)).alias("cell"))
 
 
-def _seat_in_tiles(entries: DataFrame, search: Search) -> DataFrame:
-    """Cut the sorted entries into tiles of even size; returns ``tile`` and ``business_id``.
+def _seat_in_tiles(entries: DataFrame, search: Search, seed: int) -> DataFrame:
+    """Cut the entries, sorted by cell, into tiles of even size.
 
     Businesses with many reviews are close to many others. So where a cell spans several tiles,
-    its heaviest businesses sit in all of them.
+    its heaviest businesses join all of them as guests: they are found there, but do not search.
     """
-    placed = number_rows(materialize(entries), ["cell", "signature", "business_id"], "place")
+    shuffled = F.xxhash64("business_id", "cell", F.lit(seed))
+    placed = number_rows(materialize(entries), ["cell", shuffled, "business_id"], "place")
     total = placed.count()
     size = total / math.ceil(total / search.tile_size)
     seats = placed.withColumn("tile", F.floor((F.col("place") - 1) / size))
 
     spans = seats.groupBy("cell").agg(F.min("tile").alias("first"), F.max("tile").alias("last"))
-    hubs = (
+    guests = (
         top_rows(seats, [F.desc("mass"), "business_id"], search.hubs, ["cell"])
         .join(spans.where(F.col("first") < F.col("last")), "cell")
-        .repartition("business_id")
-        .select(F.explode(F.sequence("first", "last")).alias("tile"), "business_id")
+        .repartition(task_count(entries.sparkSession), "business_id")
+        .select("business_id", F.explode(F.sequence("first", "last")), F.lit(True))
     )
-    return materialize(seats.select("tile", "business_id").union(hubs).distinct())
+    everyone = seats.select("business_id", "tile", F.lit(False).alias("guest")).union(guests)
+    return materialize(everyone.groupBy("business_id", "tile").agg(F.min("guest").alias("guest")))
 
 
 def _nearest_in_tiles(seated: DataFrame, dimensions: int, count: int) -> DataFrame:
     """Link each business to its ``count`` nearest in every tile, by one matrix product each."""
+    unit_rows = _densifier(dimensions)
 
     def nearest(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("business_id")
-        entries, ids = tile["entries"].combine_chunks(), tile["business_id"]
-        terms, weights = (part.to_numpy() for part in entries.flatten().flatten())
-        matrix = np.zeros((len(tile), dimensions))
-        matrix[entries.value_parent_indices().to_numpy(), terms] = weights
-        matrix /= tile["mass"].to_numpy()[:, None]
-        cosines = matrix @ matrix.T
-        np.fill_diagonal(cosines, -1.0)
-
-        kept = min(count, len(tile) - 1)
-        rows = np.repeat(np.arange(len(tile)), kept)
-        columns = np.argpartition(-cosines, kept, axis=1)[:, :kept].ravel()
+        (vectors,) = tile.sort_by("business_id").combine_chunks().to_batches()
+        matrix, searching = unit_rows(vectors), np.flatnonzero(~np.array(vectors["guest"]))
+        cosines = matrix[searching] @ matrix.T
+        cosines[np.arange(len(searching)), searching] = -1.0
+
+        kept = min(count, len(vectors) - 1)
+        found = np.argpartition(-cosines, kept, axis=1)[:, :kept]
+        finders = np.repeat(searching, kept)
         return pa.table(
             {
-                "business_id": ids.take(rows),
-                "mass": tile["mass"].take(rows),
-                "neighbour_id": ids.take(columns),
-                "similarity": cosines[rows, columns],
+                "business_id": vectors["business_id"].take(finders),
+                "mass": vectors["mass"].take(finders),
+                "neighbour_id": vectors["business_id"].take(found.ravel()),
+                "similarity": np.take_along_axis(cosines, found, axis=1).ravel(),
             }
         )
 
-    return seated.groupBy("tile").applyInArrow(nearest, _LINKS)
+    # A fixed number of tasks, since tiles cost far more time than their bytes suggest.
+    spread = seated.repartition(task_count(seated.sparkSession), "tile")
+    return spread.groupBy("tile").applyInArrow(nearest, _LINKS)
 
 
 def _best_links(links: DataFrame, count: int) -> DataFrame:
-    distinct = links.groupBy("business_id", "mass", "neighbour_id").agg(
-        F.max("similarity").alias("similarity"), F.min("found_in").alias("found_in")
-    )
+    pairs = links.groupBy("business_id", "mass", "neighbour_id")
+    distinct = pairs.agg(F.max("similarity").alias("similarity"))
     order = [ranking_key("similarity").desc(), "neighbour_id"]
     return materialize(top_rows(distinct, order, count, ["business_id"]))
 
 
-def similar_businesses(
-    reviews: DataFrame, vocabulary: Vocabulary, count: int = 5, search: Search = DEFAULT_SEARCH
+def _probe_exactly(vectors: DataFrame, dimensions: int, probes: int, depth: int) -> DataFrame:
+    """For a few businesses, the cosine of their true ``depth``-th nearest as ``bar``."""
+    unit_rows = _densifier(dimensions)
+    chosen = vectors.orderBy(F.xxhash64("business_id")).limit(probes).toArrow()
+    ids, matrix = chosen["business_id"].to_pylist(), unit_rows(*chosen.combine_chunks().to_batches())
+    with_itself = depth + 1
+
+    def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = np.sort(unit_rows(batch) @ matrix.T, axis=0)[-with_itself:]
+            yield pa.record_batch({"business_id": ids * len(best), "cosine": best.ravel()})
+
+    cosines = vectors.mapInArrow(highest, "business_id string, cosine double")
+    nearest = top_rows(cosines, [F.desc("cosine")], with_itself, ["business_id"])
+    return materialize(nearest.groupBy("business_id").agg(F.min("cosine").alias("bar")))
+
+
+def nearest_neighbours(
+    vectors: DataFrame, dimensions: int, count: int, search: Search = DEFAULT_SEARCH
 ) -> DataFrame:
-    """For each business, ``count`` others that read most alike, with their true cosines."""
-    vectors = materialize(business_vectors(reviews, vocabulary))
+    """For each of the ``business_vectors``, ``count`` close others with their true cosines."""
+    vectors, kept = materialize(vectors), max(count, search.cells)
     shown = ("business_id", "rank", "neighbour_id", "similarity")
     if vectors.count() < 2:
-        return reviews.sparkSession.createDataFrame([], f"{_LINKS}, rank int").select(*shown)
-    dimensions, kept = len(vocabulary.terms), max(count, search.cells)
-
-    def look(entries: DataFrame, number: int) -> DataFrame:
-        seated = lookup(_seat_in_tiles(entries, search), vectors, "business_id")
-        return _nearest_in_tiles(seated, dimensions, kept).withColumn("found_in", F.lit(number))
-
-    links = _best_links(look(_under_distinctive_terms(vectors, dimensions, search.cells), 0), kept)
-    for number in range(1, search.max_refinements + 1):
-        more = look(_under_neighbours(links), number)
-        links = _best_links(links.drop("rank").unionByName(more), kept)
-        replaced = links.agg(F.avg((F.col("found_in") == number).cast("int"))).first()[0]
-        if replaced < search.settled_share:
+        return vectors.sparkSession.createDataFrame([], f"{_LINKS}, rank int").select(*shown)
+    bars = _probe_exactly(vectors, dimensions, search.probes, 2 * count)
+    is_close = (F.col("similarity") >= F.col("bar") - 1e-9).cast("int")
+
+    entries, links = _under_distinctive_terms(vectors, dimensions, search.cells), None
+    for attempt in range(1 + search.max_refinements):
+        seated = lookup(_seat_in_tiles(entries, search, attempt), vectors, "business_id")
+        found = _nearest_in_tiles(seated, dimensions, kept)
+        links = _best_links(found if links is None else found.union(links.drop("rank")), kept)
+        result = links.where(F.col("rank") <= count).select(*shown)
+        recall = result.join(F.broadcast(bars), "business_id").agg(F.avg(is_close)).first()[0]
+        logger.info("Pass %d finds close neighbours in %.0f%% of cases", attempt + 1, 100 * recall)
+        if recall >= search.wanted_recall:
             break
-    return links.where(F.col("rank") <= count).select(*shown)
+        entries = _under_neighbours(links)
+    else:
+        logger.warning("The search stayed at a recall of %.2f; give it more cells or hubs", recall)
+    return result
+
+
+def similar_businesses(
+    reviews: DataFrame, vocabulary: Vocabulary, count: int = 5, search: Search = DEFAULT_SEARCH
+) -> DataFrame:
+    """For each business with a vocabulary term in its reviews, others that read most alike."""
+    vectors = business_vectors(reviews, vocabulary)
+    return nearest_neighbours(vectors, len(vocabulary.terms), count, search)

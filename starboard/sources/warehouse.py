@@ -62,7 +62,7 @@ class Warehouse:
     def reviews_to_tokenize(self) -> DataFrame:
         """The complete reviews, dealt over all cores if the files alone would leave some idle."""
         reviews, cores = self.reviews(), self.spark.sparkContext.defaultParallelism
-        if reviews.rdd.getNumPartitions() > cores:
+        if len(reviews.inputFiles()) >= cores or reviews.rdd.getNumPartitions() > cores:
             return reviews
         return reviews.repartition(cores, "line_no")
 
