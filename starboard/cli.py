@@ -1,4 +1,4 @@
-"""The command line: preprocess, train, rank, or run a named query."""
+"""The command line: preprocess, train, rank, take in new reviews, or run a named query."""
 
 from __future__ import annotations
 
@@ -19,7 +19,8 @@ from starboard.operators.ranking import TOP_COUNT
 from starboard.plans.catalog import named_queries
 from starboard.session import build_session
 from starboard.sources.processed import FORMATS
-from starboard.sources.storage import publish
+from starboard.storage import write_parquet
+from starboard.streaming.raw_reviews import ReviewIntake, arriving_lines
 
 _SHOWN_ROWS = 30
 
@@ -49,6 +50,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> Results:
     return train_and_rank(spark, _folders(args), args.category, args.top, boosting)._asdict()
 
 
+def _intake(spark: SparkSession, args: argparse.Namespace) -> Results:
+    table, lines = ReviewIntake(spark, args.table), arriving_lines(spark, args.inbox)
+    if args.every:
+        table.follow(lines, interval=args.every).awaitTermination()
+    else:
+        table.catch_up(lines)
+    return {}
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> Results:
     return {args.name: named_queries()[args.name](spark, args.data, **dict(args.set))}
 
@@ -71,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     fitting.add_argument("--trees", type=int, default=DEFAULT_BOOSTING.trees)
     ranking.add_argument("category", help="a label, a piece of one or a regular expression")
     ranking.add_argument("--top", type=int, default=TOP_COUNT, help="length of the list")
-    output.add_argument("--output", help="folder in which to store the results as Parquet")
+    output.add_argument("--output", help="new folder in which to store the results as Parquet")
 
     parser = argparse.ArgumentParser(prog="starboard", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -87,6 +97,10 @@ def _parser() -> argparse.ArgumentParser:
     listing = command("rank", _rank, [folders, ranking, output], "rank with the saved model")
     listing.add_argument("--skip-bad-lines", action="store_true", help="in the raw business file")
     command("run", _run, [folders, fitting, ranking, output], "all three, resuming after a stop")
+    intake = command("intake", _intake, [], "clean arriving review files into a growing table")
+    intake.add_argument("--inbox", required=True, help="folder in which the files arrive")
+    intake.add_argument("--table", required=True, help="folder of the table and its progress")
+    intake.add_argument("--every", help="keep running, with a batch every '5 minutes', say")
     query = command("query", _query, [output], "run a named query on a warehouse")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder of the warehouse")
@@ -106,5 +120,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starboard").setLevel(logging.INFO)
     for name, rows in args.action(build_session(), args).items():
-        shown = publish(rows, f"{args.output}/{name}") if args.output else rows
+        shown = write_parquet(rows, f"{args.output}/{name}") if args.output else rows
         shown.show(_SHOWN_ROWS, truncate=60)

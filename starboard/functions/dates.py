@@ -11,9 +11,13 @@ SECONDS_PER_DAY = 86_400
 _EXPORT_FORMAT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def parse_timestamp(text: Column) -> Column:
-    """The time that ``text`` gives in the export format, or null if it is no real time."""
-    return F.when(text.rlike(_EXPORT_FORMAT), text.try_cast("timestamp_ntz"))
+def parse_timestamp(text: Column, any_iso: bool = False) -> Column:
+    """The time that ``text`` gives in the export format, or null if it is no real time.
+
+    With ``any_iso``, other ISO 8601 forms count too, such as a day alone.
+    """
+    time = text.try_cast("timestamp_ntz")
+    return time if any_iso else F.when(text.rlike(_EXPORT_FORMAT), time)
 
 
 def epoch_seconds(time: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starboard.functions.numbers import double_sql, doubles_sql
 from starboard.models.layout import lay_out
 from starboard.operators.ordering import number_rows
-from starboard.workspace import in_parallel
+from starboard.workspace import in_parallel, small_table
 
 ENGAGEMENT = ("review_count", "average_stars", "fans")
 CENTRE_COLUMNS = tuple(f"centre_{name}" for name in ENGAGEMENT)
@@ -106,8 +106,7 @@ class UserPoints:
         centres = sorted(map(tuple, starts.select(*ENGAGEMENT).collect()))
         means = [_weighted_mean(name) for name in ENGAGEMENT]
         for _ in range(MAX_ITERATIONS):
-            members = self._points.groupBy(F.expr(_nearest_sql(centres)))
-            found = {row[0]: row[1:] for row in members.agg(*means).collect()}
+            found = self._per_cluster(centres, *means)
             moved = [found.get(cluster, centre) for cluster, centre in enumerate(centres)]
             if moved == centres:
                 break
@@ -119,10 +118,13 @@ class UserPoints:
         if not centres:
             return []
         cost = F.expr(f"array_min({_distances_sql(centres)})") * F.col("count")
-        totals = self._points.groupBy(F.expr(_nearest_sql(centres))).agg(F.sum("count"), F.sum(cost))
-        found = {row[0]: row[1:] for row in totals.collect()}
+        found = self._per_cluster(centres, F.sum("count"), F.sum(cost))
         sized = [found.get(cluster, (0, 0.0)) for cluster in range(len(centres))]
-        return [(n, members, *centres[n], cost) for n, (members, cost) in enumerate(sized)]
+        return [(n, members, *centres[n], total) for n, (members, total) in enumerate(sized)]
+
+    def _per_cluster(self, centres: Sequence[Point], *aggregates: Column) -> dict[int, tuple]:
+        members = self._points.groupBy(F.expr(_nearest_sql(centres)))
+        return {row[0]: row[1:] for row in members.agg(*aggregates).collect()}
 
 
 def fit_user_model(users: DataFrame, k: int = CLUSTERS, seed: int = 42) -> PipelineModel:
@@ -139,7 +141,7 @@ def fixed_start_summary(users: DataFrame) -> DataFrame:
     """Size, centre and cost of the clusters of ``fit_fixed_start_model``."""
     points = UserPoints(users)
     clusters = points.summarize(points.kmeans_from_fixed_start())
-    return users.sparkSession.createDataFrame(clusters, _SUMMARY)
+    return small_table(users.sparkSession, clusters, _SUMMARY)
 
 
 def cluster_count_sweep(users: DataFrame, counts: Sequence[int] = range(2, 9)) -> DataFrame:
@@ -153,5 +155,5 @@ def cluster_count_sweep(users: DataFrame, counts: Sequence[int] = range(2, 9)) -
 
     fits = in_parallel(spark, fit, [k for k in counts if k <= points.distinct])
     rows = [row for clusters in fits for row in clusters]
-    sweep = spark.createDataFrame(rows, f"k int, points bigint, {_SUMMARY}")
+    sweep = small_table(spark, rows, f"k int, points bigint, {_SUMMARY}")
     return sweep.select("k", "cluster", "points", "members", *CENTRE_COLUMNS, "cost")

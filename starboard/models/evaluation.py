@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starboard.models.score import DEFAULT_BOOSTING, Boosting, fit_score_model, predict
 from starboard.operators.features import BusinessFeatures
 from starboard.operators.skew import scalar
-from starboard.workspace import in_parallel
+from starboard.workspace import in_parallel, small_table
 
 _CURVE = (
     "trees int, train_rows bigint, test_rows bigint, "
@@ -69,7 +69,7 @@ def error_curve(training: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> D
     fitted, held_out = rows.where(~is_held_out()), rows.where(is_held_out())
     train_rows, baseline = fitted.agg(F.count("*"), F.var_pop("label")).first()
     if train_rows == 0:
-        return spark.createDataFrame([], _CURVE)
+        return small_table(spark, [], _CURVE)
     assembler, trees = fit_score_model(fitted, boosting).stages
 
     def errors(part: DataFrame) -> list[float]:
@@ -78,9 +78,8 @@ def error_curve(training: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> D
 
     test_rows = held_out.count()
     curves = zip(errors(fitted), errors(held_out) if test_rows else [None] * boosting.trees)
-    return spark.createDataFrame(
-        [(n, train_rows, test_rows, baseline, *mses) for n, mses in enumerate(curves, 1)], _CURVE
-    )
+    steps = [(n, train_rows, test_rows, baseline, *mses) for n, mses in enumerate(curves, 1)]
+    return small_table(spark, steps, _CURVE)
 
 
 class _Trial(NamedTuple):
@@ -118,5 +117,5 @@ def tune_depth(
         key=lambda depth: fmean(done.mse for done in trials if done.depth == depth),
         default=boosting.depth,
     )
-    report = spark.createDataFrame([(*done, done.depth == best) for done in trials], _TRIALS)
+    report = small_table(spark, [(*done, done.depth == best) for done in trials], _TRIALS)
     return report, fit_score_model(rows, replace(boosting, depth=best))

@@ -7,23 +7,25 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from starboard.sources.storage import finished_at, mark_finished
+from starboard.storage import mark_finished, next_version, require_current
 from starboard.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str | None = None) -> str:
-    """Save a model in place of an earlier one, or else in a new folder, and return its path."""
-    path = path or scratch_folder(spark, "model")
-    model.write().overwrite().save(path)
+def save_model(spark: SparkSession, model: PipelineModel, folder: str | None = None) -> str:
+    """Save a model in place of the one in ``folder``, or else in a new folder; return the folder.
+
+    The earlier model stays in use until the new one is complete.
+    """
+    folder = folder or scratch_folder(spark, "model")
+    path = next_version(spark, folder)
+    model.save(path)
     mark_finished(spark, path)
     logger.info("Saved the model to %s", path)
-    return path
+    return folder
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load a model, refusing one whose saving was interrupted."""
-    if finished_at(spark, path) is None:
-        raise FileNotFoundError(f"The model {path} is missing or half-written")
-    return PipelineModel.load(path)
+def load_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """Load the model that was last saved completely."""
+    return PipelineModel.load(require_current(spark, folder))

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from starboard.functions.categories import labels
 from starboard.functions.dates import iso_weekday
-from starboard.functions.numbers import ranking_key, zero_if_below
+from starboard.functions.numbers import ranking_key, rescale, zero_if_below
 from starboard.operators import ratings
 from starboard.operators.cleaning import current_rows
 from starboard.operators.features import penalty_rating
 from starboard.operators.histograms import histogram
 from starboard.operators.history import yearly_totals
 from starboard.operators.ordering import top_rows
-from starboard.operators.ranking import SCORE_BINS, TOP_COUNT, rescale_scores, top_businesses
+from starboard.operators.ranking import SCORE_BINS, TOP_COUNT, top_businesses
 from starboard.operators.regression import ROUNDING_NOISE, least_squares
 from starboard.operators.skew import scalar
 from starboard.workspace import materialize
@@ -34,8 +34,7 @@ def under_labels(activity: DataFrame, listings: DataFrame) -> DataFrame:
     """Repeat the rows of listed businesses for every label, splitting each list only once."""
     labelled = listings.select("business_id", labels("categories").alias("_labels"))
     joined = activity.join(labelled, "business_id")
-    exploded = joined.withColumn("category", F.explode_outer("_labels")).drop("_labels")
-    return exploded.where(F.col("category").isNotNull())
+    return joined.withColumn("category", F.explode("_labels")).drop("_labels")
 
 
 def summary(listings: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -67,10 +66,14 @@ def best_rated(businesses: DataFrame, reviews: DataFrame, count: int = TOP_COUNT
         .join(ratings.weighted_ratings(reviews), "business_id", "left")
         .withColumn("weighted_rating", ranking_key(rating))
     )
-    scored = rescale_scores(per_label(materialize(rated)), "weighted_rating", "score", ["category"])
-    shown = ("business_id", "name", "stars", "review_count", "weighted_rating", "score")
-    top = top_businesses(scored, "weighted_rating", count, ["category"])
-    return top.select("category", "rank", *shown)
+    labelled = per_label(materialize(rated))
+    ranges = labelled.groupBy("category").agg(
+        F.min("weighted_rating").alias("low"), F.max("weighted_rating").alias("high")
+    )
+    score = rescale(F.col("weighted_rating"), F.col("low"), F.col("high")).alias("score")
+    shown = ("business_id", "name", "stars", "review_count", "weighted_rating")
+    top = top_businesses(labelled, "weighted_rating", count, ["category"])
+    return top.join(ranges, "category").select("category", "rank", *shown, score)
 
 
 def rating_histograms(listings: DataFrame, reviews: DataFrame, bins: int = SCORE_BINS) -> DataFrame:

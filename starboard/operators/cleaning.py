@@ -69,10 +69,10 @@ def clean_users(users: DataFrame) -> DataFrame:
     return users.withColumn("average_stars", nan_to_null("average_stars"))
 
 
-def clean_tips(tips: DataFrame, strict: bool = False) -> DataFrame:
+def clean_tips(tips: DataFrame, strict: bool = False, any_iso: bool = False) -> DataFrame:
     """Parse ``date``. Text that gives no time sets ``bad_date``, or fails if ``strict``."""
     text = F.col("date")
-    time = parse_timestamp(text)
+    time = parse_timestamp(text, any_iso)
     bad_date = text.isNotNull() & time.isNull()
     if strict:
         refusal = F.raise_error(F.concat(F.lit("Unreadable tip date: "), text))

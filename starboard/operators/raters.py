@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starboard.operators import ratings
 from starboard.operators.skew import SALT, HotKeys, with_aggregates
-from starboard.workspace import materialize
+from starboard.workspace import materialize, task_count
 
 
 def user_business_totals(reviews: DataFrame) -> DataFrame:
@@ -41,15 +41,16 @@ def rater_profiles(profiles: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 class _PairsByKey:
-    """The user and business pairs, kept partitioned by one of the two ids with hot ids split.
+    """The user and business pairs, partitioned and sorted by one id, with hot ids split.
 
-    Joining effects to them again and again then moves only the effects.
+    Joining effects to them again and again then moves and sorts only the effects.
     """
 
     def __init__(self, pairs: DataFrame, key: str):
         self._hot = HotKeys.find(pairs, [key])
         self._on = [key, SALT]
-        self._pairs = self._hot.split(pairs).repartition(*self._on)
+        spread = self._hot.split(pairs).repartition(task_count(pairs.sparkSession), *self._on)
+        self._pairs = spread.sortWithinPartitions(*self._on)
 
     def __enter__(self) -> _PairsByKey:
         self._pairs.persist()
@@ -59,7 +60,7 @@ class _PairsByKey:
         self._pairs.unpersist()
 
     def with_effects(self, effects: DataFrame) -> DataFrame:
-        return self._pairs.join(self._hot.repeat(effects).hint("shuffle_hash"), self._on)
+        return self._pairs.join(self._hot.repeat(effects).hint("merge"), self._on)
 
 
 def bias_adjusted_ratings(reviews: DataFrame, passes: int = 10, damping: float = 5.0) -> DataFrame:

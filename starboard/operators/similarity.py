@@ -25,7 +25,7 @@ from starboard.functions.numbers import doubles_sql, ranking_key
 from starboard.operators.ordering import number_rows, top_rows
 from starboard.operators.skew import lookup
 from starboard.operators.terms import Vocabulary, term_weights
-from starboard.workspace import materialize, task_count
+from starboard.workspace import materialize, small_table, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -160,7 +160,8 @@ def _probe_exactly(vectors: DataFrame, dimensions: int, probes: int, depth: int)
     """For a few businesses, the cosine of their true ``depth``-th nearest as ``bar``."""
     unit_rows = _densifier(dimensions)
     chosen = vectors.orderBy(F.xxhash64("business_id")).limit(probes).toArrow()
-    ids, matrix = chosen["business_id"].to_pylist(), unit_rows(*chosen.combine_chunks().to_batches())
+    ids = chosen["business_id"].to_pylist()
+    matrix = unit_rows(*chosen.combine_chunks().to_batches())
     with_itself = depth + 1
 
     def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +181,7 @@ def nearest_neighbours(
     vectors, kept = materialize(vectors), max(count, search.cells)
     shown = ("business_id", "rank", "neighbour_id", "similarity")
     if vectors.count() < 2:
-        return vectors.sparkSession.createDataFrame([], f"{_LINKS}, rank int").select(*shown)
+        return small_table(vectors.sparkSession, [], f"{_LINKS}, rank int").select(*shown)
     bars = _probe_exactly(vectors, dimensions, search.probes, 2 * count)
     is_close = (F.col("similarity") >= F.col("bar") - 1e-9).cast("int")
 

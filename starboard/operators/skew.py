@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starboard.workspace import task_count
+from starboard.workspace import stage, task_count
 
 HOT_KEY_ROWS_SETTING = "spark.starboard.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -38,10 +38,15 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
         """Count the keys of ``rows``, null included, in one narrow pass."""
-        spark = rows.sparkSession
+        return cls.among(rows.groupBy(F.xxhash64(*key)).count(), key)
+
+    @classmethod
+    def among(cls, counts: DataFrame, key: Sequence[str]) -> HotKeys:
+        """Choose from a table of two columns: each key's hash and its ``count``."""
+        spark = counts.sparkSession
         floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        counts = rows.groupBy(F.xxhash64(*key)).count().where(F.col("count") > floor)
-        largest = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect())
+        frequent = counts.where(F.col("count") > floor).orderBy(F.desc("count"))
+        largest = dict(frequent.take(_MAX_HOT_KEYS))
         piece = max(floor, sum(largest.values()) / (_PIECES_PER_TASK * task_count(spark)))
         pieces = {hashed: math.ceil(n / piece) for hashed, n in largest.items() if n > piece}
         return cls(tuple(key), pieces)
@@ -77,7 +82,7 @@ class HotKeys:
 
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
-    """Give each row the columns of ``table``, which has one row per key.
+    """Join ``table``, which has one row or a few per key, to ``rows``, whose keys may be hot.
 
     ``rows`` is read twice, so it should be a scan or materialized.
     """
@@ -92,9 +97,12 @@ def scalar(rows: DataFrame, aggregate: Column) -> Column:
 def with_aggregates(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give each row aggregates of its group, or of the whole table if ``by`` is empty.
 
-    A window would do the same by moving each group into a single task.
+    A window would do the same by moving each group into a single task. The groups are written
+    out first, so Spark knows their true size and broadcasts them only if they are small.
     """
     if not by:
         return rows.withColumns({name: scalar(rows, value) for name, value in aggregates.items()})
-    groups = rows.groupBy(*by).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return lookup(rows, groups, *by)
+    named = [value.alias(name) for name, value in aggregates.items()]
+    groups = stage(rows.groupBy(*by).agg(F.count("*").alias("count"), *named), "groups")
+    hot = HotKeys.among(groups.select(F.xxhash64(*by), "count"), by)
+    return hot.join(rows, groups.drop("count"))

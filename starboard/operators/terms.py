@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starboard.functions.numbers import ranking_key
 from starboard.functions.text import terms, terms_sql
 from starboard.operators.ordering import top_rows
-from starboard.operators.skew import lookup
+from starboard.operators.skew import with_aggregates
 from starboard.workspace import materialize
 
 VOCABULARY_SIZE = 1_000
@@ -134,8 +134,7 @@ def business_keywords(reviews: DataFrame, count: int = 5) -> DataFrame:
     )
     is_term = F.col("term") != _EVERY_TEXT
     businesses, used = counts.where(~is_term).count(), counts.where(is_term)
-    spread = used.groupBy("term").agg(F.count("*").alias("businesses"))
     score = F.col("occurrences") * F.ln((1 + businesses) / (1 + F.col("businesses")))
-    scored = lookup(used, spread, "term").withColumn("score", score)
+    scored = with_aggregates(used, ["term"], businesses=F.count("*")).withColumn("score", score)
     top = top_rows(scored, [ranking_key("score").desc(), "term"], count, ["business_id"])
     return top.select("business_id", "rank", "term", "occurrences", "businesses", "score")

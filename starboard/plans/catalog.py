@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from starboard.plans import (
     categories,
+    cleaning,
     features,
     history,
     ingest,
@@ -25,6 +26,7 @@ from starboard.plans import (
 
 _TOPICS = (
     ingest,
+    cleaning,
     quality,
     ratings,
     history,

@@ -13,8 +13,8 @@ from starboard.schemas import CORE_FEEDS, FEEDS, REVIEW
 from starboard.sources import json_fields, json_lines, json_strict
 from starboard.sources.archive import restore_csv
 from starboard.sources.csv_files import read_csv, write_csv
-from starboard.sources.storage import publish
 from starboard.sources.warehouse import Warehouse
+from starboard.storage import publish
 from starboard.workspace import in_parallel, materialize, scratch_folder
 
 logger = logging.getLogger(__name__)

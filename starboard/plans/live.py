@@ -1,7 +1,6 @@
 """Queries that feed a live table with everything that has arrived, and return its state.
 
-Called again with the same ``folder``, a query on the warehouse's tables takes in only the files
-that were added since.
+Called again with the same ``folder``, a query resumes and takes in only what is new.
 """
 
 from __future__ import annotations
@@ -9,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starboard.functions.categories import DEFAULT_CATEGORY
-from starboard.jobs.folders import raw_files
 from starboard.models.persistence import load_model, save_model
 from starboard.models.sentiment import fit_sentiment_model
+from starboard.sources.archive import restore_lines
 from starboard.sources.warehouse import Warehouse
+from starboard.storage import current, next_version, require_current
 from starboard.streaming.activity import ReviewBursts, WeeklyActivity
 from starboard.streaming.edits import EditedRatings
 from starboard.streaming.ratings import BusinessRatings, CategoryTopList, MonthlyRatings
@@ -20,22 +20,32 @@ from starboard.streaming.raw_reviews import ReviewIntake, ReviewSentiment, arriv
 from starboard.workspace import scratch_folder
 
 
-def _exported_review_lines(warehouse: Warehouse) -> DataFrame:
-    return arriving_lines(warehouse.spark, raw_files(warehouse.restore_export("review"), "review"))
+def _exported_review_lines(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Stream the archived review file, which is restored once for each live table."""
+    spark, inbox = warehouse.spark, f"{folder}/export"
+    if not current(spark, inbox):
+        restore_lines(warehouse.export_lines("review"), next_version(spark, inbox))
+    return arriving_lines(spark, require_current(spark, inbox))
 
 
-def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_reviews(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The export's reviews cleaned as they arrive, with a re-sent review stored only once."""
-    intake = ReviewIntake(spark, scratch_folder(spark, "review-intake"))
-    return intake.catch_up(_exported_review_lines(Warehouse(spark, data_dir)))
+    table = ReviewIntake(spark, folder or scratch_folder(spark, "review-intake"))
+    return table.catch_up(_exported_review_lines(Warehouse(spark, data_dir), table.folder))
 
 
-def stream_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_sentiment(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The export's reviews, scored on arrival by a saved model of the stored reviews."""
-    warehouse = Warehouse(spark, data_dir)
-    path = save_model(spark, fit_sentiment_model(warehouse.reviews_to_tokenize()))
-    table = ReviewSentiment(spark, scratch_folder(spark, "sentiment"), load_model(spark, path))
-    return table.catch_up(_exported_review_lines(warehouse))
+    warehouse, folder = Warehouse(spark, data_dir), folder or scratch_folder(spark, "sentiment")
+    saved = f"{folder}/model"
+    if not current(spark, saved):
+        save_model(spark, fit_sentiment_model(warehouse.reviews_to_tokenize()), saved)
+    table = ReviewSentiment(spark, folder, load_model(spark, saved))
+    return table.catch_up(_exported_review_lines(warehouse, folder))
 
 
 def stream_business_ratings(
@@ -79,7 +89,9 @@ def stream_weekly_activity(
     return table.catch_up(*map(Warehouse(spark, data_dir).stream, ("reviews", "tips", "checkins")))
 
 
-def stream_review_bursts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_review_bursts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Rushes of three or more reviews on a business, each within 24 hours of the one before."""
     table = ReviewBursts(spark, folder or scratch_folder(spark, "review-bursts"))
     return table.catch_up(Warehouse(spark, data_dir).stream("reviews"))

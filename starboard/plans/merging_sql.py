@@ -16,7 +16,8 @@ SELECT e.* EXCLUDE (line_no),
             ELSE 'unchanged' END AS outcome
 FROM exported_listings e LEFT JOIN listings l USING (business_id)
 UNION ALL
-SELECT * EXCLUDE (line_no), 'unchanged' FROM listings ANTI JOIN exported_listings USING (business_id)"""
+SELECT * EXCLUDE (line_no), 'unchanged'
+FROM listings ANTI JOIN exported_listings USING (business_id)"""
 
 MERGED_REVIEWS = f"""
 WITH {CLEAN_TABLES}, {EXPORT},

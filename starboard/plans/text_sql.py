@@ -32,7 +32,8 @@ lifts AS (
                AS lift
     FROM (SELECT stars, term, sum(weight) AS total FROM weights GROUP BY ALL)
     JOIN (SELECT stars, count(*) AS texts FROM complete GROUP BY stars) USING (stars))
-SELECT stars, row_number() OVER (PARTITION BY stars ORDER BY round(lift, 9) DESC, term)::INT AS rank,
+SELECT stars,
+       row_number() OVER (PARTITION BY stars ORDER BY round(lift, 9) DESC, term)::INT AS rank,
        term, mean_weight, lift
 FROM lifts QUALIFY rank <= 20"""
 
@@ -44,6 +45,7 @@ scored AS (
                  count(*) OVER (PARTITION BY term) AS businesses
           FROM term_counts GROUP BY business_id, term))
 SELECT business_id,
-       row_number() OVER (PARTITION BY business_id ORDER BY round(score, 9) DESC, term)::INT AS rank,
+       row_number() OVER (PARTITION BY business_id
+                          ORDER BY round(score, 9) DESC, term)::INT AS rank,
        term, occurrences, businesses, score
 FROM scored QUALIFY rank <= 5"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starboard.operators.ordering import place_in_partition
-from starboard.sources.storage import writer
+from starboard.storage import writer
 
 
 def restore_lines(lines: DataFrame, path: str, order: str | None = None) -> None:

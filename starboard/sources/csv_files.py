@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starboard.functions.fields import typed_field
 from starboard.functions.text import entry_count
-from starboard.sources.storage import writer
+from starboard.storage import next_version, versions, writer
 
 _DIALECT = {
     "header": "true",
@@ -33,19 +33,21 @@ _READING = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write part files with headers, in place of earlier or half-written output."""
-    writer(rows).mode("overwrite").options(**_DIALECT).csv(path)
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write part files with headers, as a version that replaces earlier or half-written ones."""
+    writer(rows).options(**_DIALECT).csv(next_version(rows.sparkSession, folder))
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, skip_overlong: bool = False
 ) -> DataFrame:
-    """Read files with headers. A record with too many fields fails the read, or is skipped.
+    """Read what ``write_csv`` wrote last, or any files with headers.
 
-    Blank records are skipped and short ones padded with nulls. Empty fields and unreadable
-    numbers are null.
+    A record with too many fields fails the read, or is skipped. Blank records are skipped and
+    short ones padded with nulls. Empty fields and unreadable numbers are null.
     """
+    if written := versions(spark, path):
+        path = written[-1].path
     as_text = StructType([StructField(name, StringType()) for name in (*schema.names, _MISFIT)])
     rows = spark.read.schema(as_text).options(**_DIALECT, **_READING).csv(path)
 

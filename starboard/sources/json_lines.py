@@ -53,12 +53,11 @@ def parse_lines(lines: DataFrame, schema: StructType | None = None) -> DataFrame
     Absent keys are null, and the last value of a repeated key wins.
     """
     fields = schema.fields if schema else []
+    envelope = _parse_in_envelope([field.name for field in fields])
     # Filters are not pushed through a generator, so none of them can parse the line again.
-    parsed = lines.select("*", F.inline_outer(F.array(_parse_in_envelope([f.name for f in fields]))))
+    parsed = lines.select("*", F.inline_outer(F.array(envelope)))
     record = F.get(_VALUES, 0)
-    is_record = (
-        F.col(_UNPARSED).isNull() & record.isNotNull() & F.get(_VALUES, 1)[_END].isNotNull()
-    )
+    is_record = F.col(_UNPARSED).isNull() & record.isNotNull() & F.get(_VALUES, 1)[_END].isNotNull()
     typed = [typed_field(_raw_text(record, field.name), field) for field in fields]
     return parsed.select(*lines.columns, is_record.alias("is_record"), *typed)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starboard.schemas import CORE_FEEDS, FEEDS, CoreTables
 from starboard.sources.csv_files import read_csv, write_csv
-from starboard.sources.storage import finished_at, publish
+from starboard.storage import Entry, current, publish, require_current
 from starboard.workspace import in_parallel
 
 FORMATS = ("csv", "parquet")
@@ -34,9 +34,9 @@ class ProcessedStore:
         """Where the feed's table lies."""
         return f"{self.folder}/{feed}.{self.file_format}"
 
-    def finished_at(self, feed: str) -> int | None:
-        """When the feed's table was completed; None if it is absent or half-written."""
-        return finished_at(self.spark, self.path(feed))
+    def current(self, feed: str) -> Entry | None:
+        """The files of the feed's table; None if it is absent or half-written."""
+        return current(self.spark, self.path(feed))
 
     def save(self, feed: str, rows: DataFrame) -> None:
         """Replace the feed's table by the feed's columns of ``rows``."""
@@ -49,9 +49,7 @@ class ProcessedStore:
 
     def load(self, feed: str) -> DataFrame:
         """Read a table as it is. Over-long CSV records are tolerated only among the reviews."""
-        path = self.path(feed)
-        if self.finished_at(feed) is None:
-            raise FileNotFoundError(f"The processed table {path} is missing or half-written")
+        path = require_current(self.spark, self.path(feed))
         if self.file_format == "csv":
             return read_csv(self.spark, path, FEEDS[feed], skip_overlong=feed == "review")
         return self.spark.read.parquet(path)

@@ -49,8 +49,8 @@ class MonthlyRatings(UpsertedTable):
 class CategoryTopList(BusinessRatings):
     """The best-rated listings of one category.
 
-    Ratings fall as well as rise, so the totals of all the category's listings are stored and
-    the list is drawn from them again after each batch.
+    Ratings fall as well as rise, so after each batch the list is drawn again from the stored
+    totals. They meet the listings only then, when a busy business is a single row.
     """
 
     def __init__(

@@ -10,8 +10,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from starboard.storage import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -54,9 +59,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``materialize``, but as Parquet: for wide rows that are later read in part."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_parquet(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few computed rows, such as a model's figures, as a table that needs no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 @contextmanager

@@ -118,7 +118,8 @@ class _Maker:
         for name, value in fields.items():
             if isinstance(value, int | float):
                 fields[name] = self.either(value, [str(value), float(value), [value], True, "n/a"])
-        line = json.dumps({**fields, "extra": {"name": [1]}}, ensure_ascii=self.either(True, [False]))
+        fields["extra"] = {"name": [1]}
+        line = json.dumps(fields, ensure_ascii=self.either(True, [False]))
         if feed == "checkin":
             return self.either(line, ["", " \t", "{}"])
         sound = [f" {line}\t", "{}", '{"stars": 1, "name": "first", ' + line[1:]]

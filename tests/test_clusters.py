@@ -69,7 +69,7 @@ def test_two_distinct_points_give_two_open_clusters_and_no_fixed_ones(spark):
     assert clusters.fixed_start_summary(rows).isEmpty()
 
 
-def test_the_fixed_start_gives_identical_centres_for_any_partitioning(spark, small_dir, monkeypatch):
+def test_fixed_start_centres_are_identical_for_any_partitioning(spark, small_dir, monkeypatch):
     rows = Warehouse(spark, small_dir).users()
     in_one_task = clusters.UserPoints(rows).kmeans_from_fixed_start()
     monkeypatch.setattr(clusters, "_POINTS_PER_TASK", 10)

@@ -36,7 +36,7 @@ def test_round_trip_of_hostile_text_which_other_readers_understand(spark, tmp_pa
     assert_rows(read_csv(spark, str(tmp_path / "out"), SCHEMA), map(_as_read, rows))
 
     written = []
-    for part in (tmp_path / "out").glob("*.csv"):
+    for part in (tmp_path / "out").rglob("*.csv"):
         with part.open(newline="", encoding="utf-8") as file:
             header, *records = csv.reader(file)
         assert header == SCHEMA.names

@@ -55,6 +55,11 @@ def test_only_real_times_in_the_export_format_are_dates(check):
     check(dates.parse_timestamp, {**good, **dict.fromkeys(bad)})
 
 
+def test_other_iso_forms_are_read_on_request(check):
+    cases = {"2021-03-14": datetime(2021, 3, 14), "2021-03-14T02:30": datetime(2021, 3, 14, 2, 30)}
+    check(lambda x: dates.parse_timestamp(x, any_iso=True), {**cases, "14/03/2021": None})
+
+
 def test_weeks_start_on_monday(check):
     cases = {"2022-01-02 23:59:59": date(2021, 12, 27), "2022-01-03 00:00:00": date(2022, 1, 3)}
     check(lambda x: dates.week_start(dates.parse_timestamp(x)), cases)

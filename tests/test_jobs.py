@@ -17,6 +17,7 @@ from starboard.plans import scoring
 from starboard.plans.shared_sql import CLEAN_TABLES, EXPORT
 from starboard.schemas import FEEDS
 from starboard.sources.json_strict import MalformedFile
+from starboard.storage import publish, require_current
 from tests import samples
 from tests.support import assert_matches_sql, assert_rows, query_duckdb
 
@@ -32,6 +33,10 @@ def _files(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def _newest(folder: str) -> Path:
+    return max(Path(folder).iterdir())
+
+
 @pytest.fixture
 def folders(tmp_path) -> Folders:
     """The worked example as a raw export, with one made-up damaged line among the reviews."""
@@ -49,11 +54,12 @@ def test_preprocessing_accounts_for_every_line_also_when_repeated(spark, folders
         accounts = line_accounts(preprocess(spark, folders), folders.store(spark))
         expected = [("business", 5, 0, 0, 5), ("review", 8, 1, 1, 6), ("user", 3, 0, 0, 3)]
         assert_rows(accounts, expected)
+    quarantine = require_current(spark, f"{folders.quarantine}/review")
     assert_rows(
-        spark.read.parquet(f"{folders.quarantine}/review").select("status", "reason"),
+        spark.read.parquet(quarantine).select("status", "reason"),
         [("incomplete", "lacks text"), ("malformed", "cut short or followed by more text")],
     )
-    stored = next(Path(folders.processed, "business.csv").glob("*.csv")).read_text().splitlines()
+    stored = next(Path(folders.processed, "business.csv").rglob("*.csv")).read_text().splitlines()
     assert stored[0] == "business_id,name,stars,categories,review_count"
     assert "b4,Delta Shop,5.0,Unknown,10" in stored
 
@@ -93,7 +99,7 @@ def test_ranking_names_what_is_wrong(spark, folders):
         rank(spark, folders, "bars")
 
     partial = spark.createDataFrame([("b1", 3)], "business_id string, review_count bigint")
-    partial.write.mode("overwrite").parquet(folders.store(spark).path("business"))
+    publish(partial, folders.store(spark).path("business"))
     with pytest.raises(KeyError, match="categories.*stars|stars.*categories"):
         rank(spark, folders, "bars")
 
@@ -103,7 +109,8 @@ def test_retraining_works_from_the_store_alone(spark, folders):
     store, without_export = folders.store(spark), replace(folders, raw="nowhere")
     # Made-up damage: an over-long record, and a short one without text.
     header = ",".join(FEEDS["review"].names)
-    _append(f"{store.path('review')}/more.csv", header, "r8,u1,b3,5.0,long,2020,", "r9,u1,b3,5.0")
+    damaged = ["r8,u1,b3,5.0,long,2020,", "r9,u1,b3,5.0"]
+    _append(_newest(store.path("review")) / "more.csv", header, *damaged)
     before = _files(folders.processed)
 
     fitted = train(spark, without_export, skip_preprocessing=True, boosting=FEW_TREES)
@@ -111,7 +118,8 @@ def test_retraining_works_from_the_store_alone(spark, folders):
     assert_rows(gym, [(2.0, 3.0)])
     assert _files(folders.processed) == before
 
-    _append(f"{store.path('user')}/more.csv", ",".join(FEEDS["user"].names), "u4,1,4.0,0,surplus")
+    header = ",".join(FEEDS["user"].names)
+    _append(_newest(store.path("user")) / "more.csv", header, "u4,1,4.0,0,surplus")
     with pytest.raises(PySparkException, match="too many fields"):
         train(spark, without_export, skip_preprocessing=True, boosting=FEW_TREES)
 
@@ -124,17 +132,19 @@ def test_a_restart_reuses_what_is_finished_and_redoes_the_rest(spark, folders):
     unbroken, tables, model = run(), _files(folders.processed), _files(folders.models)
     assert (run(), _files(folders.processed), _files(folders.models)) == (unbroken, tables, model)
 
-    Path(folders.score_model, "_SUCCESS").unlink()
+    (_newest(folders.score_model) / "_SUCCESS").unlink()
     assert (run(), _files(folders.processed)) == (unbroken, tables)
     assert _files(folders.models) != model
 
     reviews, model = _files(store.path("review")), _files(folders.models)
-    Path(store.path("business"), "_SUCCESS").unlink()
-    _append(f"{store.path('business')}/half.csv", "business_id", "b7,Half,5.0,Restaurants,1")
+    half_written = _newest(store.path("business"))
+    (half_written / "_SUCCESS").unlink()
+    _append(half_written / "half.csv", "business_id", "b7,Half,5.0,Restaurants,1")
     assert (run(), _files(store.path("review"))) == (unbroken, reviews)
     assert _files(folders.models) != model
 
-    _append(f"{folders.raw}/export_business.json", '{"business_id": "b6", "categories": "Restaurants"}')
+    newcomer = '{"business_id": "b6", "categories": "Restaurants"}'
+    _append(f"{folders.raw}/export_business.json", newcomer)
     assert len(run()) == len(unbroken) + 1
 
 
@@ -155,7 +165,10 @@ def test_training_on_the_archived_export(spark, medium_dir):
 
 @pytest.mark.parametrize(
     ("query", "table"),
-    [(scoring.rank_category, "business_rows"), (scoring.raw_dump_to_ranking, "exported_businesses")],
+    [
+        (scoring.rank_category, "business_rows"),
+        (scoring.raw_dump_to_ranking, "exported_businesses"),
+    ],
 )
 def test_top_ten_restaurants(spark, medium_dir, query, table):
     top = query(spark, medium_dir).toPandas()

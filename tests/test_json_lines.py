@@ -56,7 +56,7 @@ def test_a_line_is_a_record_exactly_when_it_is_one_json_object(spark):
 
 def test_values_are_typed_without_losing_their_row(spark):
     texts = [
-        '{"business_id": 7, "name": true, "stars": "3.5", "categories": ["a"], "review_count": 5.0}',
+        '{"business_id":7,"name":true,"stars":"3.5","categories":["a"],"review_count":5.0}',
         '{"name": NaN, "stars": NaN, "review_count": 5.5, "Categories": "wrong case"}',
         r'{"name": "\"NaN\"", "stars": [4], "review_count": "12"}',
         '{"name": "old", "stars": 1, "name": "new", "stars": null, "x": {"categories": "nested"}}',
@@ -73,8 +73,8 @@ def test_values_are_typed_without_losing_their_row(spark):
 
 
 def test_a_very_long_list_is_read_whole(spark):
-    visits = F.repeat(F.concat(F.col("id").cast("string"), F.lit("021-01-01 00:00:00, ")), 1_100_000)
-    lines = spark.range(2, 3).select(F.format_string('{"date": "%s"}', visits).alias("line"))
+    line = F.format_string('{"date": "%s"}', F.repeat("line", 1_100_000))
+    lines = _lines(spark, ["2021-01-01 00:00:00, "]).withColumn("line", line)
     assert json_lines.records(lines, CHECKIN).select(entry_count("date")).first()[0] == 1_100_001
 
 
@@ -127,7 +127,8 @@ def test_inferred_export_has_every_record_and_key(spark, medium_dir):
 
 def test_profile_tells_strings_from_what_they_spell(spark):
     text = r'{"a": "4", "b": NaN, "c": "{\"k\": \"v\"}", "d": 1, "d": [], "e" : "", "E": false}'
-    profile = json_fields.profile_fields(_lines(spark, [text, "{}", "{"]).withColumn("feed", F.lit("f")))
+    lines = _lines(spark, [text, "{}", "{"]).withColumn("feed", F.lit("f"))
+    profile = json_fields.profile_fields(lines)
     types = dict(a="string", b="number", c="string", d="array", e="string", E="boolean")
     assert_rows(profile, [("f", field, kind, 1, 2) for field, kind in types.items()])
 

@@ -73,7 +73,8 @@ def test_histogram_agrees_with_numpy(spark):
 
 
 def test_histogram_widens_a_constant_column(spark):
-    bins = histogram(spark.createDataFrame([(3.0,)] * 4, "x double"), "x", 5).orderBy("bin").collect()
+    rows = spark.createDataFrame([(3.0,)] * 4, "x double")
+    bins = histogram(rows, "x", 5).orderBy("bin").collect()
     assert [row.n for row in bins] == [0, 0, 4, 0, 0]
     assert (bins[0].bin_lo, bins[-1].bin_hi) == (2.5, 3.5)
 
@@ -97,7 +98,11 @@ def test_statistics_of_reviews_with_missing_values(spark):
     )
     assert_rows(
         ratings.review_statistics(reviews),
-        [("a", 2, 2.0, None, 2.0, 2.0), ("b", 2, 0.0, None, 4.0, 2.0), ("c", 7, 4.1, 0.0, 1.0, 1.0)],
+        [
+            ("a", 2, 2.0, None, 2.0, 2.0),
+            ("b", 2, 0.0, None, 4.0, 2.0),
+            ("c", 7, 4.1, 0.0, 1.0, 1.0),
+        ],
     )
 
 

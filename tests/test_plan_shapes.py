@@ -67,7 +67,8 @@ def test_each_text_is_tokenized_once_for_its_weights(spark, example_dir, plan_of
 
 
 def test_the_key_report_reads_nothing_but_ids(spark, example_dir, plan_of):
-    read = re.findall(r"ReadSchema: struct<(.*)>", plan_of(quality.key_integrity_report(spark, example_dir)))
+    plan = plan_of(quality.key_integrity_report(spark, example_dir))
+    read = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert len(read) == 7 and all(re.fullmatch(r"\w+_id:string", columns) for columns in read)
 
 

@@ -7,6 +7,8 @@ import pytest
 from starboard.plans import (
     categories,
     categories_sql,
+    cleaning,
+    cleaning_sql,
     features,
     features_sql,
     history,
@@ -42,6 +44,11 @@ STATEMENTS = {
     ingest.dump_field_profile: ingest_sql.FIELD_PROFILE,
     ingest.reviews_csv_round_trip: ingest_sql.REVIEWS_AFTER_CSV,
     ingest.read_review_csv_tolerant: ingest_sql.TOLERATED_CSV_REVIEWS,
+    cleaning.clean_businesses: cleaning_sql.CLEAN_BUSINESSES,
+    cleaning.clean_reviews: cleaning_sql.CLEAN_REVIEWS,
+    cleaning.clean_users: cleaning_sql.CLEAN_USERS,
+    cleaning.clean_tips: cleaning_sql.CLEAN_TIPS,
+    cleaning.checkin_counts: cleaning_sql.CHECKIN_COUNTS,
     quality.dropped_review_report: quality_sql.DROPPED_REVIEWS,
     quality.key_integrity_report: quality_sql.KEY_INTEGRITY,
     quality.business_figures_audit: quality_sql.STATED_AND_HELD_FIGURES,

@@ -87,8 +87,11 @@ def test_tips_rate_businesses_much_as_their_reviews_do(spark, medium_dir):
     assert both.avg_predicted_stars.corr(both.avg_stars) > 0
 
 
-def test_arriving_reviews_are_classified_better_than_by_guessing(spark, medium_dir):
-    scored = live.stream_review_sentiment(spark, medium_dir)
+def test_arriving_reviews_are_classified_once_and_better_than_by_guessing(
+    spark, medium_dir, tmp_path
+):
+    for _ in range(2):
+        scored = live.stream_review_sentiment(spark, medium_dir, str(tmp_path))
     arrived = f"SELECT review_id, business_id, stars FROM ({ingest_sql.EXPORTED_REVIEWS})"
     assert_matches_sql(scored.drop("predicted_stars"), medium_dir, arrived)
     assert _gain_over_guessing(scored.toPandas()) > 0.15

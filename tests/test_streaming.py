@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import datetime
 from pathlib import Path
@@ -9,8 +10,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starboard import cli
 from starboard.models.sentiment import Forest, fit_sentiment_model, predict_stars
 from starboard.plans import live, live_sql
+from starboard.schemas import REVIEW
 from starboard.sources.keyed_table import KeyedTable
 from starboard.sources.warehouse import Warehouse
 from starboard.streaming.ratings import BusinessRatings
@@ -159,6 +162,15 @@ def test_intake_stores_each_review_once_and_sets_the_rest_aside(spark, awkward_d
     assert all(row.reason for row in skipped)
 
 
+def test_intake_from_the_command_line(spark, tmp_path):
+    review = dict(zip(REVIEW.names, _review(1, "a", 5.0, "today")[1:]))
+    (tmp_path / "inbox").mkdir()
+    for name in ("first", "again"):
+        (tmp_path / "inbox" / f"{name}.jsonl").write_text(json.dumps(review))
+        cli.main(["intake", "--inbox", str(tmp_path / "inbox"), "--table", str(tmp_path / "live")])
+    assert_rows(ReviewIntake(spark, str(tmp_path / "live")).read(), [tuple(review.values())])
+
+
 def test_streamed_sentiment_equals_the_batch_prediction(spark, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, awkward_dir)
     model = fit_sentiment_model(warehouse.reviews(), Forest(trees=5))
