@@ -26,7 +26,7 @@ class Forest:
 
     trees: int = 100
     depth: int = 8
-    split_candidates: int = 8
+    split_candidates: int = 4
     seed: int = 42
     vocabulary_size: int = VOCABULARY_SIZE
 

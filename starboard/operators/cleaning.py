@@ -92,8 +92,8 @@ def current_rows(rows: DataFrame, id_column: str, order: str = "line_no") -> Dat
 
 def with_valid_date(rows: DataFrame) -> DataFrame:
     """Keep the rows whose ``date`` is a real time, and parse it."""
-    time = parse_timestamp(F.col("date"))
-    return rows.withColumn("date", time).where(F.col("date").isNotNull())
+    valid = rows.where(parse_timestamp(F.col("date")).isNotNull())
+    return valid.withColumn("date", parse_timestamp(F.col("date"), any_iso=True))
 
 
 def visits(checkins: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Equal-width histograms over the observed range."""
+"""Distributions: equal-width histograms, and quantiles of values that repeat a lot."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starboard.operators.skew import with_aggregates
@@ -45,3 +45,22 @@ def histogram(rows: DataFrame, value: str, bins: int, by: Sequence[str] = ()) ->
         (low + (high - low) * (number + 1) / bins).alias("bin_hi"),
         F.coalesce(F.try_element_at("_counts", number), F.lit(0)).alias("n"),
     )
+
+
+def quantiles(rows: DataFrame, value: str, percents: Sequence[int], by: Sequence[str]) -> DataFrame:
+    """Each group's lowest ``value`` that at least ``pct`` percent of its ``n`` rows do not exceed.
+
+    This is meant for values with few distinct ones, such as lengths. Their counts are smaller
+    than a quantile sketch, merge in parallel and give the exact answer.
+    """
+    group, pct = Window.partitionBy(*by), F.col("pct")
+    reached, wanted = F.col("reached"), F.col("n") * pct
+    return (
+        rows.groupBy(*by, value)
+        .count()
+        .withColumn("reached", F.sum("count").over(group.orderBy(value)))
+        .withColumn("n", F.sum("count").over(group))
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where(((reached - F.col("count")) * 100 < wanted) & (wanted <= reached * 100))
+        .select(*by, pct, "n", value)
+    )

@@ -18,28 +18,27 @@ def place_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the row that comes last by ``order`` for each key.
-
-    As an aggregate, this reduces the versions of a key before the shuffle.
-    """
-    values = [name for name in rows.columns if name not in key]
-    latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*key).agg(latest).select(*key, "_latest.*").select(*rows.columns)
-
-
 def top_rows(
-    rows: DataFrame, order: Sequence[Column | str], count: int, by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    count: int,
+    by: Sequence[str] = (),
+    name: str = "rank",
 ) -> DataFrame:
-    """Keep the first ``count`` rows of each group, numbered from 1 in ``rank``.
+    """Keep the first ``count`` rows of each group, numbered from 1 in the column ``name``.
 
     Spark applies a limit on a row number in every task before the shuffle, so a large group
-    sends at most ``count`` rows from each.
+    sends at most ``count`` rows from each. Without groups, the window sees only the kept rows.
     """
     if not by:
         rows = rows.orderBy(*order).limit(count)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    return rows.withColumn(name, rank).where(F.col(name) <= count)
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the row that comes last by ``order`` for each key."""
+    return top_rows(rows, [F.desc(name) for name in order], 1, key, "_age").drop("_age")
 
 
 def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

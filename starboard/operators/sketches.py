@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starboard.functions.numbers import doubles_sql
-from starboard.functions.text import terms, text_length
+from starboard.functions.text import terms
 from starboard.operators.categories import under_labels
 from starboard.workspace import materialize
 
@@ -44,19 +42,6 @@ def category_audience(listings: DataFrame, dated_reviews: DataFrame) -> DataFram
     )
 
 
-def text_length_quantiles(
-    reviews: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 10_000
-) -> DataFrame:
-    """Quantiles of text length per stars value, off by about ``1 / accuracy`` in rank."""
-    lengths = F.percentile_approx(text_length("text"), [p / 100 for p in percents], accuracy)
-    per_stars = reviews.groupBy("stars").agg(
-        F.count("*").alias("reviews"), lengths.alias("text_length")
-    )
-    quantiles = F.arrays_zip(F.lit(list(percents)).alias("pct"), "text_length")
-    listed = per_stars.select("stars", "reviews", F.inline(quantiles))
-    return listed.select("stars", "pct", "reviews", "text_length")
-
-
 def frequent_terms(texts: DataFrame, one_in: int = 10_000) -> DataFrame:
     """Find every term that makes up at least ``1 / one_in`` of all occurrences.
 
@@ -72,7 +57,7 @@ def frequent_terms(texts: DataFrame, one_in: int = 10_000) -> DataFrame:
         F.count("*").alias("total"),
         F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
     )
-    # Grouped by a constant, so that a text without terms gives no sketch instead of an empty one.
+    # Grouped by a constant, so that no terms at all give no sketch instead of an empty one.
     whole = parts.groupBy(F.lit("all")).agg(
         F.sum("total").alias("total"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),

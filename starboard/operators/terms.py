@@ -41,6 +41,7 @@ def vocabulary_table(texts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame
     is_term = F.col("term") != _EVERY_TEXT
     chosen = counts.orderBy(is_term, F.desc("total_count"), "term").limit(size + 1)
 
+    # One window over the chosen terms alone, in which the stand-in comes first.
     alphabet = Window.orderBy("term")
     documents = F.first("doc_count").over(alphabet)
     return chosen.select(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starboard.functions.text import text_length
 from starboard.operators import activity, raters, ratings, sketches
-from starboard.operators.histograms import histogram
+from starboard.operators.histograms import histogram, quantiles
 from starboard.sources.warehouse import Warehouse
 
 
@@ -41,6 +44,9 @@ def approx_rating_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.with_percentile(rated, "weighted_rating")
 
 
-def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_text_length_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 50, 75, 90, 99)
+) -> DataFrame:
     """Quantiles of review length per stars value: which ratings the weighting favours."""
-    return sketches.text_length_quantiles(Warehouse(spark, data_dir).reviews())
+    lengths = Warehouse(spark, data_dir).reviews().withColumn("text_length", text_length("text"))
+    return quantiles(lengths, "text_length", percents, ["stars"]).withColumnRenamed("n", "reviews")

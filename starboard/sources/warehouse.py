@@ -25,8 +25,9 @@ class Warehouse:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        """A table as it is stored."""
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        """A table as it is stored. A missing table or column raises instead of reading as null."""
+        stored = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return cleaning.require_columns(stored, TABLES[name].names).to(TABLES[name])
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of its present and future files."""

@@ -184,6 +184,15 @@ def test_top_ten_restaurants(spark, medium_dir, query, table):
     assert top.stars.mean() >= matches.stars.mean()
 
 
+def test_a_warehouse_without_a_table_or_column_is_refused(spark, tmp_path):
+    with pytest.raises(PySparkException, match="businesses.parquet"):
+        scoring.rank_category(spark, str(tmp_path))
+    partial = spark.createDataFrame([(1, "b1", "A")], ["line_no", "business_id", "name"])
+    partial.write.parquet(str(tmp_path / "businesses.parquet"))
+    with pytest.raises(KeyError, match="stars, categories, review_count"):
+        scoring.rank_category(spark, str(tmp_path))
+
+
 def test_command_line(spark, folders, example_dir, tmp_path, capsys):
     places = ["--raw", folders.raw, "--processed", folders.processed, "--models", folders.models]
     cli.main(["preprocess", *places])
