@@ -18,6 +18,7 @@ from starboard.models.score import DEFAULT_BOOSTING, Boosting
 from starboard.operators.ranking import TOP_COUNT
 from starboard.plans.catalog import named_queries
 from starboard.session import build_session
+from starboard.sources.json_strict import MalformedFile
 from starboard.sources.processed import FORMATS
 from starboard.storage import write_parquet
 from starboard.streaming.raw_reviews import ReviewIntake, arriving_lines
@@ -119,6 +120,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starboard").setLevel(logging.INFO)
-    for name, rows in args.action(build_session(), args).items():
+    try:
+        results = args.action(build_session(), args)
+    except (FileNotFoundError, MalformedFile) as problem:
+        raise SystemExit(f"starboard: {problem}") from problem
+    for name, rows in results.items():
         shown = write_parquet(rows, f"{args.output}/{name}") if args.output else rows
         shown.show(_SHOWN_ROWS, truncate=60)

@@ -13,6 +13,9 @@ LOWEST_SCORE, HIGHEST_SCORE = 0.5, 5.0
 # Sort keys are rounded to this many decimals, so that summation order cannot break a tie.
 RANKING_DECIMALS = 9
 
+# A computed figure smaller in size than this is taken to be 0.
+ROUNDING_NOISE = 1e-10
+
 _DECIMAL_NUMBER = r"\A\s*[-+]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][-+]?[0-9]++)?\s*\z"
 
 
@@ -37,9 +40,9 @@ def parse_count(text: Column) -> Column:
     return exact.when(number == F.rint(number), number.try_cast("long"))
 
 
-def zero_if_below(number: Column, tolerance: float) -> Column:
-    """0 in place of rounding noise smaller in size than ``tolerance``."""
-    return F.when(F.abs(number) < tolerance, 0.0).otherwise(number)
+def without_noise(number: Column) -> Column:
+    """0 in place of rounding noise."""
+    return F.when(F.abs(number) < ROUNDING_NOISE, 0.0).otherwise(number)
 
 
 def ranking_key(number: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starboard.functions.categories import labels
 from starboard.functions.dates import iso_weekday
-from starboard.functions.numbers import ranking_key, rescale, zero_if_below
+from starboard.functions.numbers import ranking_key, rescale, without_noise
 from starboard.operators import ratings
 from starboard.operators.cleaning import current_rows
 from starboard.operators.features import penalty_rating
@@ -20,7 +20,7 @@ from starboard.operators.histograms import histogram
 from starboard.operators.history import yearly_totals
 from starboard.operators.ordering import top_rows
 from starboard.operators.ranking import SCORE_BINS, TOP_COUNT, top_businesses
-from starboard.operators.regression import ROUNDING_NOISE, least_squares
+from starboard.operators.regression import least_squares
 from starboard.operators.skew import scalar
 from starboard.workspace import materialize
 
@@ -122,7 +122,7 @@ def trending(listings: DataFrame, dated_reviews: DataFrame, count: int = TOP_COU
 def stars_fit(listings: DataFrame) -> DataFrame:
     """Each label's line of stated stars on stated review count."""
     lines = least_squares(per_label(listings), "review_count", "stars", ["category"])
-    tidy = [zero_if_below(F.col(n), ROUNDING_NOISE).alias(n) for n in ("slope", "intercept")]
+    tidy = [without_noise(F.col(n)).alias(n) for n in ("slope", "intercept")]
     return lines.select("category", "n", *tidy, "mse")
 
 

@@ -13,6 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starboard.functions.numbers import ROUNDING_NOISE
 from starboard.operators.ratings import review_statistics
 from starboard.operators.skew import lookup, scalar, with_aggregates
 from starboard.schemas import CoreTables
@@ -148,7 +149,7 @@ def feature_gaps(features: BusinessFeatures, matching: Column) -> DataFrame:
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of each pair of columns over the rows that have both.
 
-    It is null where either column is constant.
+    It is null where either column is constant but for rounding noise.
     """
     pairs = ", ".join(f"'{a}', '{b}', `{a}`, `{b}`" for a, b in combinations(sorted(columns), 2))
     count = len(columns) * (len(columns) - 1) // 2
@@ -160,7 +161,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .selectExpr(f"stack({count}, {pairs}) AS (column_a, column_b, a, b)")
     )
     a, b = F.when(F.col("b").isNotNull(), F.col("a")), F.when(F.col("a").isNotNull(), F.col("b"))
-    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    both_vary = F.least(F.max(a) - F.min(a), F.max(b) - F.min(b)) > ROUNDING_NOISE
     correlation = F.try_divide(F.covar_pop(a, b), F.sqrt(F.covar_pop(a, a) * F.covar_pop(b, b)))
     return points.groupBy("column_a", "column_b").agg(
         F.count(a).alias("n"), F.when(both_vary, correlation).alias("correlation")

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starboard.functions.dates import epoch_seconds
-from starboard.functions.numbers import zero_if_below
+from starboard.functions.numbers import without_noise
 from starboard.functions.text import review_weight
 from starboard.operators import ratings
 from starboard.operators.ordering import running_max, sums_before
-from starboard.operators.regression import ROUNDING_NOISE
 from starboard.operators.skew import scalar
 from starboard.workspace import materialize
 
@@ -32,7 +31,7 @@ def rating_by_year(reviews: DataFrame) -> DataFrame:
 def rating_trends(reviews: DataFrame) -> DataFrame:
     """The slope of stars on the year, for each business reviewed in two years or more."""
     year = F.year("date")
-    slope = zero_if_below(F.regr_slope("stars", year), ROUNDING_NOISE)
+    slope = without_noise(F.regr_slope("stars", year))
     return (
         reviews.groupBy("business_id")
         .agg(

@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starboard.functions.numbers import zero_if_below
-
-ROUNDING_NOISE = 1e-10
+from starboard.functions.numbers import without_noise
 
 
 def least_squares(rows: DataFrame, feature: str, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -29,6 +27,6 @@ def least_squares(rows: DataFrame, feature: str, label: str, by: Sequence[str] =
             F.avg(x).alias("mean_feature"),
             slope.alias("slope"),
             (F.avg(y) - slope * F.avg(x)).alias("intercept"),
-            zero_if_below(F.var_pop(y) - slope * covariance, ROUNDING_NOISE).alias("mse"),
+            without_noise(F.var_pop(y) - slope * covariance).alias("mse"),
         )
     )

@@ -64,7 +64,8 @@ FROM ({_FEATURE_VALUES}) GROUP BY feature"""
 FEATURE_CORRELATIONS = f"WITH {_FEATURE_TABLES}" + " UNION ALL ".join(
     f"""
 SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n,
-       if(count(DISTINCT {a}) > 1 AND count(DISTINCT {b}) > 1, corr({a}, {b}), NULL) AS correlation
+       if(max({a}) - min({a}) > 1e-10 AND max({b}) - min({b}) > 1e-10, corr({a}, {b}), NULL)
+           AS correlation
 FROM training WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
     for a, b in combinations(sorted([*FEATURES[:7], "label"]), 2)
 )

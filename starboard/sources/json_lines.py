@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from starboard.functions.fields import typed_field
+from starboard.storage import find
 
 # A check-in list can be longer than the 20 million characters that the parser allows by default.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
@@ -24,12 +25,16 @@ _VALUES, _END, _UNPARSED = "_line_values", "_line_end", "_line_unparsed"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` of the files, with a ``position`` that sorts by file name and then by line."""
+    # Given a glob pattern itself, Spark logs a stack trace before it expands it.
+    found = [entry.path for entry in find(spark, path)]
+    if not found:
+        raise FileNotFoundError(f"No file matches {path}")
     position = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("sequence"),
     )
-    return spark.read.text(path).select(position.alias("position"), F.col("value").alias("line"))
+    return spark.read.text(found).select(position.alias("position"), F.col("value").alias("line"))
 
 
 def _parse_in_envelope(names: Sequence[str]) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from textwrap import shorten
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +35,12 @@ def verdicts(lines: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
 def accepted_records(lines: DataFrame, verdict: Row, schema: StructType | None = None) -> DataFrame:
     """The records of an accepted file, with all their fields unless a schema is given."""
     if not verdict.accepted:
-        raise MalformedFile(f"Malformed line at {verdict.first_bad}")
+        raise MalformedFile(shorten(f"First malformed line: {verdict.first_bad}", 1_000))
     return records(lines, schema) if schema else inferred_records(lines.select("line"))
 
 
 def read_strict(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Check the whole file first, so that a refused one raises before it delivers any row."""
     lines = read_lines(spark, path)
-    return accepted_records(lines, verdicts(lines, "position").first(), schema)
+    located = lines.withColumn("place", F.struct("position.*", "line"))
+    return accepted_records(lines, verdicts(located, "place").first(), schema)

@@ -31,10 +31,9 @@ class Warehouse:
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of its present and future files."""
-        reader = self.spark.readStream.schema(TABLES[name])
-        # As a glob pattern the path may also name a single file.
-        pattern = f"{self.folder}/{{{name}}}.parquet"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        # Only as a glob pattern may the path of a stream also name a single file.
+        return reader.schema(TABLES[name]).parquet(f"{self.folder}/{{{name}}}.parquet")
 
     def businesses(self) -> DataFrame:
         """Every business row, cleaned."""

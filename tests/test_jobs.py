@@ -195,6 +195,8 @@ def test_a_warehouse_without_a_table_or_column_is_refused(spark, tmp_path):
 
 def test_command_line(spark, folders, example_dir, tmp_path, capsys):
     places = ["--raw", folders.raw, "--processed", folders.processed, "--models", folders.models]
+    with pytest.raises(SystemExit, match="business.csv is missing"):
+        cli.main(["rank", "bars", *places])
     cli.main(["preprocess", *places])
     cli.main(["train", "--skip-preprocessing", "--trees", "3", *places])
     cli.main(["rank", "diners|gyms", "--top", "1", "--output", str(tmp_path / "out"), *places])
