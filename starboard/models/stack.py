@@ -62,25 +62,25 @@ def _review_outputs(reviews: DataFrame, users: DataFrame, forest: Forest) -> Dat
     )
 
 
-def stacked_ranking(
-    tables: CoreTables,
-    checkins: DataFrame,
-    boosting: Boosting = DEFAULT_BOOSTING,
-    forest: Forest = DEFAULT_FOREST,
+def base_outputs(
+    tables: CoreTables, checkins: DataFrame, forest: Forest = DEFAULT_FOREST
 ) -> DataFrame:
-    """Rank every reviewed listing by a boosted fit of its weighted rating on the four models."""
-    from_count = fit_business_model(tables.businesses).model.transform(
-        current_rows(tables.businesses, "business_id")
-    )
+    """Every reviewed listing with what the four models say, and its rating as ``label``."""
+    listings = current_rows(tables.businesses, "business_id")
+    from_count = fit_business_model(tables.businesses).model.transform(listings)
     visited = fit_checkin_model(count_checkins(checkins)).model.transform(checkin_totals(checkins))
-    outputs = materialize(
+    return materialize(
         from_count.withColumnRenamed("prediction", "stars_from_count")
         .join(_review_outputs(tables.reviews, tables.users, forest), "business_id")
         .join(visited.withColumnRenamed("prediction", "expected_checkins"), "business_id", "left")
         .fillna(0.0, subset=list(STACK_FEATURES))
+        .withColumn("label", F.col("weighted_rating"))
     )
-    labelled = outputs.withColumn("label", F.col("weighted_rating"))
-    scored = predict(fit_score_model(labelled, boosting, STACK_FEATURES), outputs, "stacked_score")
+
+
+def stacked_ranking(outputs: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
+    """Fit the score model on the ``base_outputs``, and rank all of them by its score."""
+    scored = predict(fit_score_model(outputs, boosting, STACK_FEATURES), outputs, "stacked_score")
     return number_rows(scored, best_first("stacked_score"), "rank").select(
         "rank", "business_id", "name", *STACK_FEATURES, "weighted_rating", "stacked_score"
     )

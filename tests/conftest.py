@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # These only add time to each of the thousands of tiny jobs.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with daylight saving time, on which no result may depend.
             "spark.sql.session.timeZone": "America/New_York",
         }

@@ -28,6 +28,13 @@ def test_the_forecast_is_closer_than_the_rating_so_far(spark, large_dir):
     assert errors.prediction < 0.9 * errors.prior_rating
 
 
+def test_awkward_reviews_get_a_forecast_too(spark, awkward_dir):
+    reviews = Warehouse(spark, awkward_dir).dated_reviews()
+    forecast = forecast_latest_year(reviews, Boosting(trees=3))
+    assert_matches_sql(forecast.drop("prediction"), awkward_dir, ACTUAL_AND_PRIOR)
+    assert forecast.toPandas().prediction.between(0, 6).all()
+
+
 def test_reviews_of_the_latest_year_change_no_prediction(spark, medium_dir):
     reviews = Warehouse(spark, medium_dir).dated_reviews()
     is_latest = F.year("date") == reviews.agg(F.max(F.year("date"))).first()[0]

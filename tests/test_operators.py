@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starboard.operators import cleaning, matching, ordering, ranking, ratings
+from starboard.operators.features import correlations
 from starboard.operators.histograms import histogram
 from starboard.operators.regression import least_squares
 from starboard.operators.skew import SALT, HotKeys, lookup
@@ -111,6 +112,12 @@ def test_constant_feature_gives_a_level_line(spark):
     assert_rows(least_squares(rows, "x", "y"), [(2, 3.0, 0.0, 1.5, 0.25)])
 
 
+def test_a_column_that_varies_only_by_rounding_has_no_correlation(spark):
+    rows = spark.createDataFrame([(0.1 + 0.2, 1.0, 4.0), (0.3, 2.0, 2.0)], ["a", "b", "c"])
+    expected = [("a", "b", 2, None), ("a", "c", 2, None), ("b", "c", 2, -1.0)]
+    assert_rows(correlations(rows, rows.columns), expected)
+
+
 def test_absent_columns_are_all_named(spark):
     with pytest.raises(KeyError, match="categories, stars"):
         cleaning.require_columns(spark.range(1), ["categories", "id", "stars"])
