@@ -1,7 +1,7 @@
 """Business-review analytics and ranking on Apache Spark."""
 
 from starboard.jobs.folders import Folders
-from starboard.jobs.ingest import ingest_feed, preprocess
+from starboard.jobs.ingest import ingest_feed, preprocess, read_feed
 from starboard.jobs.ranking import Ranking, rank, train_and_rank
 from starboard.jobs.training import train
 from starboard.models.clusters import fit_user_model
@@ -13,6 +13,7 @@ from starboard.operators.features import BusinessFeatures
 from starboard.operators.histograms import histogram
 from starboard.operators.history import rating_by_year
 from starboard.schemas import CoreTables
+from starboard.sources.json_fields import read_inferred
 from starboard.sources.warehouse import Warehouse
 
 __version__ = "0.1.0"
@@ -36,6 +37,8 @@ __all__ = [
     "preprocess",
     "rank",
     "rating_by_year",
+    "read_feed",
+    "read_inferred",
     "save_model",
     "train",
     "train_and_rank",

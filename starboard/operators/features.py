@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starboard.functions.numbers import ROUNDING_NOISE
 from starboard.operators.ratings import review_statistics
-from starboard.operators.skew import lookup, scalar, with_aggregates
+from starboard.operators.skew import lookup, prefilter, scalar, with_aggregates
 from starboard.schemas import CoreTables
 from starboard.workspace import materialize
 
@@ -119,6 +119,13 @@ def _constant(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
+def category_features(tables: CoreTables, matching: Column) -> DataFrame:
+    """The scoring features of one category, for which the others' reviews need not be totalled."""
+    reviews = prefilter(tables.reviews, tables.businesses.where(matching), "business_id")
+    features = BusinessFeatures(tables._replace(reviews=reviews))
+    return features.scoring(features.enriched.where(matching))
+
+
 def feature_gaps(features: BusinessFeatures, matching: Column) -> DataFrame:
     """Per feature, how far the matching businesses' scoring values lie from their training ones."""
     trained = features.training().where(matching).withColumn("_trained", F.struct(*FEATURES))

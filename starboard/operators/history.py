@@ -1,4 +1,4 @@
-"""Ratings over time. Every function takes reviews whose ``date`` is already parsed."""
+"""Ratings over time, from reviews whose ``date`` is parsed."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from starboard.functions.dates import epoch_seconds
 from starboard.functions.numbers import without_noise
 from starboard.functions.text import review_weight
 from starboard.operators import ratings
+from starboard.operators.cleaning import with_valid_date
 from starboard.operators.ordering import running_max, sums_before
 from starboard.operators.skew import scalar
 from starboard.workspace import materialize
@@ -23,7 +24,9 @@ def yearly_totals(reviews: DataFrame) -> DataFrame:
 
 
 def rating_by_year(reviews: DataFrame) -> DataFrame:
-    """Number of reviews and mean stars in each year that has any."""
+    """Number of reviews and mean stars in each year that has any; ``date`` may still be text."""
+    if dict(reviews.dtypes)["date"] == "string":
+        reviews = with_valid_date(reviews)
     years = reviews.groupBy(F.year("date").alias("year"))
     return years.agg(F.count("*").alias("reviews"), F.avg("stars").alias("avg_stars"))
 

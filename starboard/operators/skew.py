@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starboard.workspace import stage, task_count
+from starboard.workspace import materialize, stage, task_count
 
 HOT_KEY_ROWS_SETTING = "spark.starboard.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -22,6 +22,8 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 _MAX_HOT_KEYS = 1_000
 _PIECES_PER_TASK = 4
 
+_MAX_BROADCAST_HASHES = 2_000_000
+
 SALT = "_salt"
 
 
@@ -89,6 +91,20 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     return HotKeys.find(rows, key).join(rows, table, how)
 
 
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = _MAX_BROADCAST_HASHES
+) -> DataFrame:
+    """Drop rows whose key is not among ``wanted`` right at the scan, if that is cheap.
+
+    Only the keys' hashes are broadcast, and only up to ``max_keys`` of them; beyond that all rows
+    stay. So this saves work ahead of a join on ``key``, but does not replace it.
+    """
+    hashes = materialize(wanted.select(F.xxhash64(key).alias("_wanted")).distinct())
+    if hashes.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def scalar(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all ``rows``, usable in an expression on any table."""
     return rows.agg(aggregate).scalar()

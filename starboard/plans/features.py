@@ -10,6 +10,7 @@ from starboard.operators.features import (
     FEATURES,
     REVIEW_STATISTICS,
     USER_FEATURES,
+    category_features,
     correlations,
     enrich_businesses,
     feature_gaps,
@@ -49,8 +50,7 @@ def scoring_features(
     spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """The nine features of a category's businesses as they are when it is ranked."""
-    features = Warehouse(spark, data_dir).features()
-    scoring = features.scoring(features.enriched.where(in_category(category)))
+    scoring = category_features(Warehouse(spark, data_dir).core_tables(), in_category(category))
     return scoring.select("line_no", "business_id", *FEATURES)
 
 

@@ -37,5 +37,5 @@ def ratings_by_user_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users in two to eight clusters, to judge whether three is the right number."""
+    """Users in two to eight clusters, to see whether three is the right number."""
     return clusters.cluster_count_sweep(Warehouse(spark, data_dir).users())

@@ -58,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet: for wide rows that are later read in part."""
+    """Like ``materialize``, but as Parquet, whose true size is known and whose columns prune."""
     return write_parquet(rows, scratch_folder(rows.sparkSession, purpose))
 
 

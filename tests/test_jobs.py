@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
+import starboard
 from starboard import Boosting, Folders, cli, preprocess, rank, train, train_and_rank
 from starboard.jobs.ingest import line_accounts
 from starboard.plans import scoring
@@ -64,6 +65,13 @@ def test_preprocessing_accounts_for_every_line_also_when_repeated(spark, folders
     assert "b4,Delta Shop,5.0,Unknown,10" in stored
 
 
+def test_a_feed_can_be_read_and_reported_on_directly(spark, folders):
+    reviews = starboard.read_feed(spark, f"{folders.raw}/export_review.json", "review")
+    assert_rows(reviews, [row[1:] for row in samples.EXAMPLE["reviews"] if None not in row])
+    years = [(2020, 2, 3.5), (2021, 3, 8 / 3), (2022, 1, 4.0)]
+    assert_rows(starboard.rating_by_year(reviews), years)
+
+
 def test_train_then_rank(spark, folders, caplog):
     with caplog.at_level(logging.INFO, "starboard"):
         fitted = train(spark, folders, boosting=FEW_TREES)

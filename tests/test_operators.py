@@ -16,7 +16,7 @@ from starboard.operators import cleaning, matching, ordering, ranking, ratings
 from starboard.operators.features import correlations
 from starboard.operators.histograms import histogram
 from starboard.operators.regression import least_squares
-from starboard.operators.skew import SALT, HotKeys, lookup
+from starboard.operators.skew import SALT, HotKeys, lookup, prefilter
 from starboard.sources.warehouse import Warehouse
 from tests.support import AS_IF_HUGE, assert_rows, settings
 
@@ -43,6 +43,12 @@ def test_lookup_neither_loses_nor_multiplies_rows(spark, at_any_size):
     assert_rows(lookup(rows, table, "key"), [(key, values.get(key)) for key in keys])
 
 
+def test_prefilter_broadcasts_keys_only_up_to_its_limit(spark):
+    rows, wanted = spark.range(10), spark.range(3).union(spark.range(3))
+    assert_rows(prefilter(rows, wanted, "id", max_keys=3), [(0,), (1,), (2,)])
+    assert prefilter(rows, wanted, "id", max_keys=2) is rows
+
+
 def test_row_numbers_and_running_maximum_cross_partitions(spark, at_any_size):
     chance = random.Random(4)
     pairs = [(n * n - 500, chance.randint(-(10**12), 10**12)) for n in range(400)]
