@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starboard.workspace import materialize, task_count
+from starboard.workspace import materialize, tasks_for
 
 
 def lay_out(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> tuple[DataFrame, int]:
@@ -19,5 +18,5 @@ def lay_out(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> tuple[Da
     """
     rows = materialize(rows)
     count = rows.count()
-    tasks = min(math.ceil(count / rows_per_task) or 1, task_count(rows.sparkSession))
+    tasks = tasks_for(rows.sparkSession, count, rows_per_task)
     return materialize(rows.repartition(tasks, *key).sortWithinPartitions(*key)), count

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from starboard.operators import ratings
 from starboard.operators.skew import SALT, HotKeys, with_aggregates
-from starboard.workspace import materialize, task_count
+from starboard.workspace import materialize, tasks_for
+
+_PAIRS_PER_TASK = 25_000
 
 
 def user_business_totals(reviews: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ class _PairsByKey:
     def __init__(self, pairs: DataFrame, key: str):
         self._hot = HotKeys.find(pairs, [key])
         self._on = [key, SALT]
-        spread = self._hot.split(pairs).repartition(task_count(pairs.sparkSession), *self._on)
+        tasks = tasks_for(pairs.sparkSession, pairs.count(), _PAIRS_PER_TASK)
+        spread = self._hot.split(pairs).repartition(tasks, *self._on)
         self._pairs = spread.sortWithinPartitions(*self._on)
 
     def __enter__(self) -> _PairsByKey:

@@ -25,10 +25,11 @@ from starboard.functions.numbers import doubles_sql, ranking_key
 from starboard.operators.ordering import number_rows, top_rows
 from starboard.operators.skew import lookup
 from starboard.operators.terms import Vocabulary, term_weights
-from starboard.workspace import materialize, small_table, task_count
+from starboard.workspace import materialize, small_table, tasks_for
 
 logger = logging.getLogger(__name__)
 
+_SEATS_PER_TASK = 4_000
 _LINKS = "business_id string, mass double, neighbour_id string, similarity double"
 
 
@@ -115,14 +116,16 @@ def _seat_in_tiles(entries: DataFrame, search: Search, seed: int) -> DataFrame:
     guests = (
         top_rows(seats, [F.desc("mass"), "business_id"], search.hubs, ["cell"])
         .join(spans.where(F.col("first") < F.col("last")), "cell")
-        .repartition(task_count(entries.sparkSession), "business_id")
+        .repartition(tasks_for(entries.sparkSession, total, _SEATS_PER_TASK), "business_id")
         .select("business_id", F.explode(F.sequence("first", "last")), F.lit(True))
     )
     everyone = seats.select("business_id", "tile", F.lit(False).alias("guest")).union(guests)
     return materialize(everyone.groupBy("business_id", "tile").agg(F.min("guest").alias("guest")))
 
 
-def _nearest_in_tiles(seated: DataFrame, dimensions: int, count: int) -> DataFrame:
+def _nearest_in_tiles(
+    seats: DataFrame, vectors: DataFrame, dimensions: int, count: int
+) -> DataFrame:
     """Link each business to its ``count`` nearest in every tile, by one matrix product each."""
     unit_rows = _densifier(dimensions)
 
@@ -145,8 +148,9 @@ def _nearest_in_tiles(seated: DataFrame, dimensions: int, count: int) -> DataFra
         )
 
     # A fixed number of tasks, since tiles cost far more time than their bytes suggest.
-    spread = seated.repartition(task_count(seated.sparkSession), "tile")
-    return spread.groupBy("tile").applyInArrow(nearest, _LINKS)
+    tasks = tasks_for(seats.sparkSession, seats.count(), _SEATS_PER_TASK)
+    seated = lookup(seats, vectors, "business_id").repartition(tasks, "tile")
+    return seated.groupBy("tile").applyInArrow(nearest, _LINKS)
 
 
 def _best_links(links: DataFrame, count: int) -> DataFrame:
@@ -187,8 +191,8 @@ def nearest_neighbours(
 
     entries, links = _under_distinctive_terms(vectors, dimensions, search.cells), None
     for attempt in range(1 + search.max_refinements):
-        seated = lookup(_seat_in_tiles(entries, search, attempt), vectors, "business_id")
-        found = _nearest_in_tiles(seated, dimensions, kept)
+        seats = _seat_in_tiles(entries, search, attempt)
+        found = _nearest_in_tiles(seats, vectors, dimensions, kept)
         links = _best_links(found if links is None else found.union(links.drop("rank")), kept)
         result = links.where(F.col("rank") <= count).select(*shown)
         recall = result.join(F.broadcast(bars), "business_id").agg(F.avg(is_close)).first()[0]

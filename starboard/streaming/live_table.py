@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +12,27 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from starboard.sources.keyed_table import KeyedTable
 from starboard.workspace import shared_root
 
+# Late reviews are never dropped, so state only grows and belongs on disk instead of the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for one block."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 class LiveTable(ABC):
     """A table fed by streams. Started again on the same folder, it resumes where it stopped."""
@@ -37,7 +60,9 @@ class LiveTable(ABC):
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         shared_root(self.spark)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        # A query copies the session's settings when it starts.
+        with _defaulting_to(self.spark, _STATE_SETTINGS):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
 
 class UpsertedTable(LiveTable):

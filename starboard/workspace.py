@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -89,6 +90,11 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks for this many rows, for a partitioning that Spark will not adapt by itself."""
+    return min(math.ceil(rows / rows_per_task) or 1, task_count(spark))
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 9
 ) -> list[Result]:

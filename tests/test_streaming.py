@@ -86,6 +86,8 @@ def test_one_run_takes_many_batches_and_keeps_following(spark, tmp_path):
     finally:
         query.stop()
     assert table.table.has(f"batch-{DELIVERIES}")
+    assert "rocksdbGetCount" in query.recentProgress[0]["stateOperators"][0]["customMetrics"]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert_matches_sql(table.read(), data, live_sql.BUSINESS_RATINGS)
 
 
