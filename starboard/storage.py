@@ -8,6 +8,7 @@ never left without a table or model, whenever a writer stops.
 from __future__ import annotations
 
 import logging
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -85,10 +86,16 @@ def require_current(spark: SparkSession, path: str) -> str:
     raise FileNotFoundError(f"{path} is missing or half-written")
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
+    file_system, target = _locate(spark, path)
+    with closing(file_system.create(target)) as stream:
+        stream.write(content)
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Declare a folder complete that was not written by a single Spark job."""
-    file_system, marker = _locate(spark, f"{folder}/{_MARKER}")
-    file_system.create(marker).close()
+    write_file(spark, f"{folder}/{_MARKER}", b"")
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
