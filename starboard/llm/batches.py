@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BATCH_BYTES = 4 << 20
+_ROW_BYTES = 128
 
 
 def byte_table(members: bytes) -> np.ndarray:
@@ -44,6 +45,12 @@ def runs(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edge)
 
 
+def alternating(taken: np.ndarray, skipped: np.ndarray | int) -> np.ndarray:
+    """A mask that takes and skips these numbers of elements in turn."""
+    counts = np.column_stack(np.broadcast_arrays(taken, skipped)).ravel()
+    return np.repeat(np.arange(len(counts)) % 2 == 0, counts)
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each run, which depends on no other run; an empty run gives 0."""
     kind = np.float64 if values.dtype.kind == "f" else np.int64
@@ -114,6 +121,12 @@ def balanced(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return zip(edges, edges[1:])
 
 
+def text_batches(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[pa.Array]:
+    """Slices of whole texts, balanced by bytes. Even empty texts weigh something."""
+    weights = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
+    return (texts[first:last] for first, last in balanced(bounds_of(weights), size))
+
+
 class Words(NamedTuple):
     """The words of a batch of texts, in order."""
 
