@@ -24,6 +24,9 @@ _PIECES_PER_TASK = 4
 
 _MAX_BROADCAST_HASHES = 2_000_000
 
+BROADCAST_ROWS_SETTING = "spark.starboard.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
 SALT = "_salt"
 
 
@@ -91,6 +94,35 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     return HotKeys.find(rows, key).join(rows, table, how)
 
 
+def pair_up(left: DataFrame, right: DataFrame, key: str, tile_side: int = 2_048) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Each key's pairs are cut into square tiles, so that no task multiplies more than ``tile_side``
+    rows by as many. Both sides are read several times, so they should be materialized.
+    """
+    counts = [
+        side.groupBy(key).agg(F.ceil(F.count("*") / tile_side).alias(f"{axis}s"))
+        for side, axis in ((left, "_row"), (right, "_column"))
+    ]
+    grids = stage(counts[0].join(counts[1], key), "grids")
+    tile = [key, "_row", "_column"]
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s"))
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+        placed = lookup(side, grids, key, how="inner").withColumns({own: dealt, other: every})
+        return placed.drop("_rows", "_columns").repartition(task_count(side.sparkSession), *tile)
+
+    joined = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), tile)
+    return joined.drop("_row", "_column")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and have it broadcast only if it has few enough."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return F.broadcast(table) if table.count() <= limit else table
+
+
 def prefilter(
     rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = _MAX_BROADCAST_HASHES
 ) -> DataFrame:
