@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starboard.llm.tasks import attach
 from starboard.llm.toxicity import ToxicityModel, fit_toxicity_model
+from starboard.operators.skew import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -51,4 +51,4 @@ class Corpus:
         """Fit the toxicity model on the labelled documents outside its held-out fold."""
         labels = TOXICITY_FOLD.training(self.table("labels")).select("doc_id", "toxic")
         texts = self.table("documents").select("doc_id", "text")
-        return fit_toxicity_model(attach(texts, labels, "doc_id"))
+        return fit_toxicity_model(texts.join(broadcast_if_small(labels), "doc_id"))

@@ -23,9 +23,9 @@ from starboard.llm import batches
 from starboard.llm.components import connected_components, relabel
 from starboard.llm.prefix_index import build_index
 from starboard.llm.shingles import Similarity, shingle_sets
-from starboard.llm.tasks import annotate, attach, private_name
+from starboard.llm.tasks import annotate, private_name
 from starboard.operators.ordering import top_rows
-from starboard.operators.skew import HotKeys, lookup
+from starboard.operators.skew import HotKeys, broadcast_if_small, lookup
 from starboard.workspace import stage
 
 # Pivots are tried while there are more open pairs than this per index entry, and while they help.
@@ -134,16 +134,18 @@ class JaccardJoin:
 
     def _fetch(self, wanted: DataFrame, columns: Column) -> DataFrame:
         """These ``columns`` of each ``first`` row, once, and the other columns of ``wanted``."""
-        key, first = private_name(), private_name()
+        key, rank, repeated = private_name(), private_name(), F.col("first.copies") > 1
         documents = self._documents.select(columns, self._key.alias(key))
-        wanted = wanted.withColumnRenamed("first", first)
-        matches, repeated = F.col(key) == F.col(first)["key"], F.col(first)["copies"] > 1
-        rows = attach(documents, wanted.where(~repeated), matches)
+
+        def matching(firsts: DataFrame) -> DataFrame:
+            keys = firsts.withColumn(key, F.col("first.key")).drop("first")
+            return documents.join(broadcast_if_small(keys), key)
+
+        rows = matching(wanted.where(~repeated))
         if not wanted.where(repeated).isEmpty():
-            copies = attach(documents, wanted.where(repeated), matches)
-            rank, content = private_name(), F.to_json(F.struct("*"))
+            copies, content = matching(wanted.where(repeated)), F.to_json(F.struct("*"))
             rows = rows.union(top_rows(copies, [content], 1, [key], rank).drop(rank))
-        return rows.drop(key, first)
+        return rows.drop(key)
 
     def _components(self) -> DataFrame:
         """The ``component`` of every linked ``node`` but the smallest of each."""

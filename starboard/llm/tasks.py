@@ -1,4 +1,4 @@
-"""Running this package's array code in Spark tasks, and joining small tables to texts."""
+"""Running this package's array code in Spark tasks, beside a caller's own columns."""
 
 from __future__ import annotations
 
@@ -20,9 +20,6 @@ from starboard.operators.skew import HotKeys
 from starboard.storage import write_file
 from starboard.workspace import scratch_folder
 
-BROADCAST_ROWS_SETTING = "spark.starboard.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 @functools.cache
 def _ship(application_id: str) -> None:
@@ -109,13 +106,3 @@ def gather(
 
     typed = rows.withColumn("text", F.col("text").cast("string"))
     return with_library(typed).mapInArrow(gathered, columns)
-
-
-def attach(rows: DataFrame, table: DataFrame, on: Column | str, how: str = "inner") -> DataFrame:
-    """Join a stored table of a few numbers per row to wide rows.
-
-    The table is counted. Up to ``spark.starboard.broadcastRows`` it is broadcast, so that the
-    wide rows stay where they are; beyond that both sides are shuffled.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return rows.join(F.broadcast(table) if table.count() <= limit else table, on, how)
