@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -102,12 +101,17 @@ class Similarity:
             entries.append((sets[owner], signature, reach))
         return tuple(map(np.concatenate, zip(*entries)))
 
-    def _cells_per_class(self, tiers: np.ndarray) -> np.ndarray:
-        """About one for each token a partner may lack; none where sets are too small to combine."""
+    def _cell_layout(self, tiers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells per class, about one for each token a partner may lack, and the highest class.
+
+        Every cell of class k lengthens the prefix by k - 1 tokens. Where the smallest set of the
+        tier has too few to spare, as at low thresholds, the upper classes are merged.
+        """
         smallest = 1 << tiers.astype(np.int64)
-        wanted = np.maximum(3 * (smallest - self.least_shared(smallest)) // 2, 1)
-        unproven = max(math.comb(len(self.class_limits) + 1, 2), 1)
-        return np.minimum(wanted, (self.least_shared(smallest) - 1) // unproven)
+        spare = self.least_shared(smallest) - 1
+        cells = np.maximum(smallest - spare - 1, 1)
+        extension = np.cumsum(np.arange(len(self.class_limits) + 1))
+        return cells, np.searchsorted(extension, spare // cells, "right")
 
     def _entries(
         self,
@@ -118,9 +122,9 @@ class Similarity:
         classes: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         owner, hashes = batches.owners(bounds), batches.scramble(tokens)
-        cells = self._cells_per_class(tiers)[owner]
-        classes = np.where(cells > 0, classes, 1)
-        cell = (hashes >> np.uint64(33)).astype(np.int64) % np.maximum(cells, 1)
+        cells, highest = self._cell_layout(tiers)
+        classes = np.minimum(classes, highest[owner])
+        cell = (hashes >> np.uint64(33)).astype(np.int64) % cells[owner]
         by_cell = np.lexsort((cell, classes, owner))
         earlier = batches.places(batches.runs(cell[by_cell], classes[by_cell], owner[by_cell]))
 
