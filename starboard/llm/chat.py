@@ -28,8 +28,8 @@ from starboard.operators.skew import SALT, HotKeys
 
 TURNS_PER_PART = 128
 
-# Stands in for a turn's text, to see where the template puts it. It is a private-use character.
-_PROBE = chr(0xE000)
+# Stands in for a turn's text, to see where the template puts it. Digits survive any quoting.
+_PROBE = "9041736528"
 _ROWS_PER_BATCH = 256
 
 _FORMATTED = """
