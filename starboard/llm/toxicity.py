@@ -49,9 +49,10 @@ _PARAMETERS = {
 
 _MIN_RATE_RATIO = 10
 _MIN_LOG_LIKELIHOOD = 7
+_STEM_BYTES = range(4, 9)
 
 # The logistic weights (constant, length, hits per ratio) from which few labels move only a little.
-_PRIOR = (-2.0, -0.4, *[1.0] * len(RATIOS))
+_PRIOR = (-2.0, -1.0, *[1.0] * len(RATIOS))
 _PRIOR_STRENGTH = 0.5
 
 
@@ -115,18 +116,18 @@ class Dictionaries:
     def evidence(self, texts: pa.Array) -> pa.ListArray:
         """Per text: the bit length of its number of windows, and its peak of hits per ratio.
 
-        A word is a hit only the first time in a stretch, so repeating one chance match proves
-        nothing.
+        Between the same neighbours a word counts once in a stretch, so that a repeated line does
+        not multiply one chance match.
         """
         windows = _windows(texts)
         ratios = _remembered_ratios(self)(windows.distinct).to_numpy()
         hits = np.flatnonzero((ratios <= max(RATIOS))[windows.ids])
-        hits = hits[np.argsort(windows.ids[hits], kind="stable")]
         word, text = windows.ids[hits], np.searchsorted(windows.bounds, hits, "right") - 1
+        first, last = windows.bounds[text], windows.bounds[text + 1] - 1
+        neighbours = [windows.ids[np.clip(hits + step, first, last)] for step in (-1, 1)]
+        uses = np.column_stack([text, (hits - first) // STRETCH_WINDOWS, word, *neighbours])
+        fresh = np.sort(np.unique(uses, axis=0, return_index=True)[1])
         place = hits + text * STRETCH_WINDOWS
-        stretch = (hits - windows.bounds[text]) // STRETCH_WINDOWS
-        fresh = batches.runs(word, text, stretch)[:-1]
-        fresh = fresh[np.argsort(place[fresh])]
 
         evidence = np.zeros((len(texts), 1 + len(RATIOS)), np.int32)
         evidence[:, 0] = np.frexp(np.diff(windows.bounds))[1]
@@ -159,15 +160,27 @@ def _usage(windows: batches.Words, chosen: np.ndarray) -> np.ndarray:
     return np.bincount(words.astype(np.int64), minlength=len(windows.distinct))
 
 
-def _marked_words(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """The words that toxic text uses far more, and beyond chance; the surest come first."""
+def _marked_words(words: pa.Array, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """The words that toxic text uses far more, and beyond chance; the surest come first.
+
+    Forms that are too rare to stand out alone are judged together with those of the same stem.
+    """
     share = (toxic.sum() + 1) / (toxic.sum() + ordinary.sum() + 2)
-    both = np.maximum(toxic + ordinary, 1)
-    likelihood = toxic * np.log(np.maximum(toxic, 1) / (both * share))
-    likelihood += ordinary * np.log(np.maximum(ordinary, 1) / (both * (1 - share)))
-    frequent = toxic * (1 - share) >= _MIN_RATE_RATIO * ordinary * share
-    marked = np.flatnonzero(frequent & (likelihood >= _MIN_LOG_LIKELIHOOD))
-    return marked[np.argsort(-likelihood[marked], kind="stable")]
+
+    def log_likelihood(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+        both = np.maximum(toxic + ordinary, 1)
+        ratio = toxic * np.log(np.maximum(toxic, 1) / (both * share))
+        ratio += ordinary * np.log(np.maximum(ordinary, 1) / (both * (1 - share)))
+        return ratio * (toxic * (1 - share) >= _MIN_RATE_RATIO * ordinary * share)
+
+    alone = log_likelihood(toxic, ordinary)
+    marked = alone >= _MIN_LOG_LIKELIHOOD
+    for length in _STEM_BYTES:
+        stem = pc.binary_slice(words, 0, length).dictionary_encode().indices.to_numpy()
+        pooled = log_likelihood(np.bincount(stem, toxic), np.bincount(stem, ordinary))
+        forms = np.bincount(stem, alone > 0)
+        marked |= ((pooled >= 2 * _MIN_LOG_LIKELIHOOD) & (forms > 3))[stem] & (alone > 0)
+    return np.flatnonzero(marked)[np.argsort(-alone[marked], kind="stable")]
 
 
 def _common_wording(words: pa.Array, size: int) -> bytes:
@@ -191,7 +204,7 @@ def train_dictionaries(
     """
     windows = _windows(texts)
     toxic, ordinary = _usage(windows, is_toxic), _usage(windows, ~is_toxic)
-    marked = _marked_words(toxic, ordinary)[: training.max_words]
+    marked = _marked_words(windows.distinct, toxic, ordinary)[: training.max_words]
 
     def listed(words: np.ndarray) -> bytes:
         return b"".join(b" %b \n" % word for word in windows.distinct.take(words).to_pylist())
@@ -209,7 +222,7 @@ def train_dictionaries(
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, count: np.ndarray) -> tuple[float, ...]:
     """Logistic regression on grouped rows, by Newton steps that are halved until they help."""
-    features = np.column_stack([np.ones(len(count)), evidence[:, 0], np.log1p(evidence[:, 1:])])
+    features = np.column_stack([np.ones(len(count)), np.log1p(evidence)])
 
     def loss(weights: np.ndarray) -> float:
         margin = features @ weights
@@ -244,9 +257,8 @@ class ToxicityModel:
         such. Equal texts get equal scores, and namesakes of the two columns are replaced.
         """
         name = private_name()
-        constant, per_doubling, *per_ratio = self.weights
-        margin = constant + per_doubling * F.col(name)[0]
-        for column, weight in enumerate(per_ratio, 1):
+        margin, *weights = self.weights
+        for column, weight in enumerate(weights):
             margin += weight * F.log1p(F.col(name)[column])
         score = 1 / (1 + F.exp(-margin))
         scores = {"score": score, "predicted": (score >= 0.5).cast("int")}
