@@ -2,22 +2,60 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-# yyyy-MM-dd HH:mm:ss and nothing else; the calendar has no year 0.
-_EXPORT_FORMAT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_ISO_FORMAT = "yyyy-MM-dd HH:mm:ss"
+EXPORT_FORMATS = (_ISO_FORMAT,)
+COMMON_FORMATS = (_ISO_FORMAT, "yyyy-MM-dd", "dd/MM/yyyy")
+
+# The fields that a format may have besides the year, each with its value if it is left out.
+_FIELD_DEFAULTS = {"MM": "01", "dd": "01", "HH": "00", "mm": "00", "ss": "00"}
+
 
+def _in_format(text: Column, spelling: str) -> Column:
+    """The time in a text of exactly this shape. Spark's own parser accepts more, or raises."""
+    shape, groups = "", {}
+    for match in re.finditer(r"'([^']*)'|([A-Za-z])\2*|.", spelling):
+        field = match[0]
+        if not match[2]:
+            shape += re.escape(match[1] or field[0])
+        elif field in ("yyyy", *_FIELD_DEFAULTS) and field not in groups:
+            # The calendar has no year 0.
+            shape += "(?!0000)([0-9]{4})" if field == "yyyy" else "([0-9]{2})"
+            groups[field] = f"${len(groups) + 1}"
+        else:
+            raise ValueError(f"The format {spelling!r} has an unknown or repeated field {field!r}")
+    if "yyyy" not in groups:
+        raise ValueError(f"The format {spelling!r} has no year")
+    order = "{yyyy}-{MM}-{dd} {HH}:{mm}:{ss}".format_map(_FIELD_DEFAULTS | groups)
+    iso = text if spelling == _ISO_FORMAT else F.regexp_replace(text, shape, order)
+    return F.when(text.rlike(rf"\A{shape}\z"), iso.try_cast("timestamp_ntz"))
 
-def parse_timestamp(text: Column, any_iso: bool = False) -> Column:
-    """The time that ``text`` gives in the export format, or null if it is no real time.
 
-    With ``any_iso``, other ISO 8601 forms count too, such as a day alone.
+def parse_timestamp(
+    text: Column, any_iso: bool = False, formats: Sequence[str] = EXPORT_FORMATS
+) -> Column:
+    """The time that ``text`` gives in the first format that fits, or null if none does.
+
+    A format is made of ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm``, ``ss``, punctuation and quoted
+    letters. It fits if the whole text has its shape, in zero-padded ASCII digits, and names a real
+    time. With ``any_iso``, all ISO 8601 forms count too, such as a day alone.
     """
-    time = text.try_cast("timestamp_ntz")
-    return time if any_iso else F.when(text.rlike(_EXPORT_FORMAT), time)
+    last_resort = text if any_iso else F.lit(None)
+    times = [_in_format(text, spelling) for spelling in formats]
+    return F.coalesce(*times, last_resort.try_cast("timestamp_ntz"))
+
+
+def fitting_format(text: Column, formats: Sequence[str]) -> Column:
+    """The format by which ``parse_timestamp`` reads ``text``, or null."""
+    fitting = [F.when(_in_format(text, spelling).isNotNull(), spelling) for spelling in formats]
+    return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
 def epoch_seconds(time: Column) -> Column:

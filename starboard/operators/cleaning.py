@@ -5,7 +5,7 @@ Columns that a cleaner does not know, such as the order of arrival, pass through
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -14,17 +14,32 @@ from pyspark.sql import functions as F
 
 from starboard import schemas
 from starboard.functions.categories import or_unknown
-from starboard.functions.dates import parse_timestamp
+from starboard.functions.dates import EXPORT_FORMATS, fitting_format, parse_timestamp
 from starboard.functions.numbers import nan_to_null
 from starboard.functions.text import entry_count
 from starboard.operators.ordering import latest_per_key
 
 
+class MissingColumns(KeyError):
+    """A table or file lacks the columns in ``names``."""
+
+    def __init__(self, names: Sequence[str]):
+        super().__init__(names)
+        self.names = list(names)
+
+    def __str__(self) -> str:
+        return f"Missing columns: {', '.join(self.names)}"
+
+
+def require_names(present: Collection[str], names: Iterable[str]) -> None:
+    """Raise ``MissingColumns`` with all of the ``names`` that are not present; case matters."""
+    if absent := [name for name in names if name not in present]:
+        raise MissingColumns(absent)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Return ``rows``, or raise a ``KeyError`` that names every absent column."""
-    absent = [name for name in names if name not in rows.columns]
-    if absent:
-        raise KeyError(f"Missing columns: {', '.join(absent)}")
+    """Return ``rows`` if they have all these columns."""
+    require_names(rows.columns, names)
     return rows
 
 
@@ -69,15 +84,32 @@ def clean_users(users: DataFrame) -> DataFrame:
     return users.withColumn("average_stars", nan_to_null("average_stars"))
 
 
-def clean_tips(tips: DataFrame, strict: bool = False, any_iso: bool = False) -> DataFrame:
+def _replace_date(rows: DataFrame, time: Column, strict: bool, what: str) -> DataFrame:
+    bad_date = F.col("date").isNotNull() & time.isNull()
+    if strict:
+        refusal = F.raise_error(F.concat(F.lit(f"Unreadable {what}: "), "date"))
+        rows = rows.where(F.when(bad_date, refusal).otherwise(True))
+    return rows.withColumns({"date": time, "bad_date": bad_date})
+
+
+def clean_tips(
+    tips: DataFrame,
+    strict: bool = False,
+    any_iso: bool = False,
+    formats: Sequence[str] = EXPORT_FORMATS,
+) -> DataFrame:
     """Parse ``date``. Text that gives no time sets ``bad_date``, or fails if ``strict``."""
+    return _replace_date(tips, parse_timestamp(F.col("date"), any_iso, formats), strict, "tip date")
+
+
+def normalize_dates(rows: DataFrame, formats: Sequence[str], strict: bool = False) -> DataFrame:
+    """Parse ``date`` by the first of the ``formats`` that fits, which becomes ``date_format``.
+
+    The text stays as ``raw_date``. Text that fits none sets ``bad_date``, or fails if ``strict``.
+    """
     text = F.col("date")
-    time = parse_timestamp(text, any_iso)
-    bad_date = text.isNotNull() & time.isNull()
-    if strict:
-        refusal = F.raise_error(F.concat(F.lit("Unreadable tip date: "), text))
-        tips = tips.where(F.when(bad_date, refusal).otherwise(True))
-    return tips.withColumns({"date": time, "bad_date": bad_date})
+    described = rows.withColumns({"raw_date": text, "date_format": fitting_format(text, formats)})
+    return _replace_date(described, parse_timestamp(text, formats=formats), strict, "date")
 
 
 def count_checkins(checkins: DataFrame) -> DataFrame:
@@ -90,15 +122,22 @@ def current_rows(rows: DataFrame, id_column: str, order: str = "line_no") -> Dat
     return latest_per_key(rows.where(F.col(id_column).isNotNull()), [id_column], [order])
 
 
-def with_valid_date(rows: DataFrame) -> DataFrame:
-    """Keep the rows whose ``date`` is a real time, and parse it."""
-    valid = rows.where(parse_timestamp(F.col("date")).isNotNull())
-    return valid.withColumn("date", parse_timestamp(F.col("date"), any_iso=True))
+def with_valid_date(rows: DataFrame, formats: Sequence[str] = EXPORT_FORMATS) -> DataFrame:
+    """Keep the rows whose ``date`` is a real time in one of the ``formats``, and parse it."""
+    time = parse_timestamp(F.col("date"), formats=formats)
+    return rows.where(time.isNotNull()).withColumn("date", time)
+
 
+def visits(checkins: DataFrame, piece_size: int = 1 << 18) -> DataFrame:
+    """One row of ``business_id`` and ``date`` for each readable entry of the check-in lists.
 
-def visits(checkins: DataFrame) -> DataFrame:
-    """One row of ``business_id`` and ``date`` for each readable entry of the check-in lists."""
-    entries = checkins.select("business_id", F.explode(F.split("date", ",")).alias("date"))
+    A list of more than ``piece_size`` bytes is first cut at commas and dealt over many tasks.
+    """
+    lists, is_long = checkins.select("business_id", "date"), F.octet_length("date") > piece_size
+    cut = F.regexp_extract_all("date", F.lit(f"(?s).{{1,{piece_size}}}+[^,]*+"), 0)
+    pieces = lists.where(is_long).select("business_id", F.posexplode(cut).alias("place", "date"))
+    lists = lists.where(~is_long).union(pieces.repartition("business_id", "place").drop("place"))
+    entries = lists.withColumn("date", F.explode(F.split("date", ",")))
     return with_valid_date(entries.withColumn("date", F.trim("date")))
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starboard.functions.dates import epoch_seconds
+from starboard.functions.dates import EXPORT_FORMATS, epoch_seconds
 from starboard.functions.numbers import without_noise
 from starboard.functions.text import review_weight
 from starboard.operators import ratings
@@ -23,10 +25,10 @@ def yearly_totals(reviews: DataFrame) -> DataFrame:
     return ratings.review_totals(reviews, "business_id", F.year("date").alias("year"))
 
 
-def rating_by_year(reviews: DataFrame) -> DataFrame:
-    """Number of reviews and mean stars in each year that has any; ``date`` may still be text."""
+def rating_by_year(reviews: DataFrame, formats: Sequence[str] = EXPORT_FORMATS) -> DataFrame:
+    """Number of reviews and mean stars per year; ``date`` may still be text in these formats."""
     if dict(reviews.dtypes)["date"] == "string":
-        reviews = with_valid_date(reviews)
+        reviews = with_valid_date(reviews, formats)
     years = reviews.groupBy(F.year("date").alias("year"))
     return years.agg(F.count("*").alias("reviews"), F.avg("stars").alias("avg_stars"))
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starboard.functions.dates import COMMON_FORMATS, EXPORT_FORMATS
 from starboard.operators import cleaning
 from starboard.sources.warehouse import Warehouse
 
@@ -24,10 +28,30 @@ def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_tips(
-    spark: SparkSession, data_dir: str, strict: bool = False, any_iso: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    strict: bool = False,
+    any_iso: bool = False,
+    formats: Sequence[str] = EXPORT_FORMATS,
 ) -> DataFrame:
     """Every stored tip with its parsed date, and whether that was unreadable."""
-    return cleaning.clean_tips(Warehouse(spark, data_dir).table("tips"), strict, any_iso)
+    return cleaning.clean_tips(Warehouse(spark, data_dir).table("tips"), strict, any_iso, formats)
+
+
+def normalize_dates(
+    spark: SparkSession,
+    data_dir: str,
+    formats: Sequence[str] = COMMON_FORMATS,
+    strict: bool = False,
+) -> DataFrame:
+    """Every review's and tip's date as a time, with the format it was written in, if any fits."""
+    warehouse = Warehouse(spark, data_dir)
+    reviews, tips = (
+        warehouse.table(name).select(F.lit(name).alias("source"), "business_id", "date")
+        for name in ("reviews", "tips")
+    )
+    dates = cleaning.normalize_dates(reviews.union(tips), formats, strict)
+    return dates.select("source", "business_id", "raw_date", "date_format", "date", "bad_date")
 
 
 def checkin_counts(spark: SparkSession, data_dir: str) -> DataFrame:

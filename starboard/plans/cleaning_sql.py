@@ -13,3 +13,16 @@ SELECT business_id, text, written AS date, tip.date IS NOT NULL AND written IS N
 FROM (SELECT *, {valid_time("date")} AS written FROM tips) tip"""
 
 CHECKIN_COUNTS = "SELECT business_id, len(string_split(date, ',')) AS checkin_count FROM checkins"
+
+_DAY_FIRST_AS_ISO = r"regexp_replace(date, '^(\d\d)/(\d\d)/(\d{4})$', '\3-\2-\1 00:00:00')"
+
+NORMALIZED_DATES = f"""
+SELECT source, business_id, raw AS raw_date,
+       CASE WHEN whole IS NOT NULL THEN 'yyyy-MM-dd HH:mm:ss' WHEN day IS NOT NULL THEN 'yyyy-MM-dd'
+            WHEN day_first IS NOT NULL THEN 'dd/MM/yyyy' END AS date_format,
+       coalesce(whole, day, day_first) AS date, raw IS NOT NULL AND date IS NULL AS bad_date
+FROM (SELECT source, business_id, date AS raw, {valid_time("date")} AS whole,
+             {valid_time("(date || ' 00:00:00')")} AS day,
+             {valid_time(_DAY_FIRST_AS_ISO)} AS day_first
+      FROM (SELECT 'reviews' AS source, business_id, date FROM reviews
+            UNION ALL SELECT 'tips', business_id, date FROM tips))"""

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starboard.functions.dates import EXPORT_FORMATS
 from starboard.models.forecast import forecast_latest_year
 from starboard.operators import history
 from starboard.sources.warehouse import Warehouse
 
 
-def rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean review stars per calendar year."""
-    return history.rating_by_year(Warehouse(spark, data_dir).dated_reviews()).orderBy("year")
+def rating_by_year(
+    spark: SparkSession, data_dir: str, formats: Sequence[str] = EXPORT_FORMATS
+) -> DataFrame:
+    """Mean review stars per calendar year, of the reviews dated in one of the ``formats``."""
+    return history.rating_by_year(Warehouse(spark, data_dir).reviews(), formats).orderBy("year")
 
 
 def business_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
