@@ -7,11 +7,13 @@ never left without a table or model, whenever a writer stops.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
@@ -21,10 +23,10 @@ _NUMBERED = "v" + "[0-9]" * _DIGITS
 
 
 class Entry(NamedTuple):
-    """A file or folder; ``modified`` is in milliseconds."""
+    """A file or folder, with its ``size`` in bytes."""
 
     path: str
-    modified: int
+    size: int
     is_folder: bool
 
     @property
@@ -42,28 +44,48 @@ def find(spark: SparkSession, pattern: str) -> list[Entry]:
     """Everything that matches a path or a glob pattern, in name order."""
     file_system, path = _locate(spark, pattern)
     return sorted(
-        Entry(status.getPath().toString(), status.getModificationTime(), status.isDirectory())
+        Entry(status.getPath().toString(), status.getLen(), status.isDirectory())
         for status in file_system.globStatus(path) or []
     )
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at exactly this path; nothing is listed."""
+    file_system, target = _locate(spark, path)
+    return file_system.exists(target)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has been written completely."""
+    return exists(spark, f"{folder}/{_MARKER}")
+
+
 def _finished_folders(spark: SparkSession, pattern: str) -> list[Entry]:
     return [
-        Entry(marker.path.removesuffix(f"/{_MARKER}"), marker.modified, is_folder=True)
+        Entry(marker.path.removesuffix(f"/{_MARKER}"), size=0, is_folder=True)
         for marker in find(spark, f"{pattern}/{_MARKER}")
     ]
 
 
-def versions(spark: SparkSession, folder: str, suffix: str = "*") -> list[Entry]:
-    """The finished versions whose suffix matches the pattern, oldest first."""
-    return _finished_folders(spark, f"{folder}/{_NUMBERED}{suffix}")
+def versions(spark: SparkSession, folder: str) -> list[Entry]:
+    """The finished versions, oldest first."""
+    return _finished_folders(spark, f"{folder}/{_NUMBERED}")
 
 
-def next_version(spark: SparkSession, folder: str, suffix: str = "") -> str:
+def version_path(folder: str, number: int) -> str:
+    """Where the version with this number lies."""
+    return f"{folder}/v{number:0{_DIGITS}d}"
+
+
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The highest number that a version has taken, finished or not; 0 if there is none."""
+    taken = find(spark, f"{folder}/{_NUMBERED}")
+    return int(taken[-1].name[1:]) if taken else 0
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
     """Where the next version goes. Half-written ones keep their numbers and are just ignored."""
-    taken = find(spark, f"{folder}/{_NUMBERED}*")
-    number = int(taken[-1].name[1 : 1 + _DIGITS]) + 1 if taken else 1
-    return f"{folder}/v{number:0{_DIGITS}d}{suffix}"
+    return version_path(folder, last_number(spark, folder) + 1)
 
 
 def current(spark: SparkSession, path: str) -> Entry | None:
@@ -93,11 +115,46 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 text file, which may be compressed."""
+    file_system, source = _locate(spark, path)
+    java, settings = spark._jvm.java.io, spark._jsc.hadoopConfiguration()
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
+    stream = file_system.open(source)
+    if codec := codecs.getCodec(source):
+        stream = codec.createInputStream(stream)
+    with closing(java.BufferedReader(java.InputStreamReader(stream, "UTF-8"))) as reader:
+        return reader.readLine() or ""
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Declare a folder complete that was not written by a single Spark job."""
     write_file(spark, f"{folder}/{_MARKER}", b"")
 
 
+def fingerprint(spark: SparkSession, *patterns: str) -> str:
+    """A value that changes with the name, size or time of any file under these glob patterns."""
+    paths = [entry.path for pattern in patterns for entry in find(spark, pattern)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    described = F.xxhash64("path", "length", "modificationTime")
+    return str(files.agg(F.bit_xor(described)).first()[0])
+
+
+def _source_marker(version: str, source: str) -> str:
+    return f"{version}/_FROM_{hashlib.sha256(source.encode()).hexdigest()}"
+
+
+def note_source(spark: SparkSession, path: str, source: str) -> None:
+    """Record what the current version was made from: fingerprints, settings or any other text."""
+    write_file(spark, _source_marker(require_current(spark, path), source), source.encode())
+
+
+def is_made_from(spark: SparkSession, path: str, source: str) -> bool:
+    """Whether the current version was made from ``source``, and so need not be made again."""
+    entry = current(spark, path)
+    return entry is not None and exists(spark, _source_marker(entry.path, source))
+
+
 def writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves the marker even on a cluster that has turned markers off."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
