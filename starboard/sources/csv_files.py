@@ -6,13 +6,21 @@ folder of part files that ``write_csv`` produces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starboard.functions.fields import typed_field
 from starboard.functions.text import entry_count
-from starboard.storage import next_version, versions, writer
+from starboard.operators.cleaning import require_names
+from starboard.storage import find, first_line, next_version, versions, writer
+from starboard.workspace import small_table
 
 _DIALECT = {
     "header": "true",
@@ -23,6 +31,9 @@ _DIALECT = {
 
 _MISFIT = "_misfit_record"
 
+# Spark names its files by a number and the id of the write.
+_PART_NUMBER = re.compile(r"(?<=/part-)[0-9]+(?=-[-0-9a-f]{36}[^/]*$)")
+
 _READING = {
     "multiLine": "true",
     "columnNameOfCorruptRecord": _MISFIT,
@@ -38,26 +49,70 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     writer(rows).options(**_DIALECT).csv(next_version(rows.sparkSession, folder))
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, skip_overlong: bool = False
-) -> DataFrame:
-    """Read what ``write_csv`` wrote last, or any files with headers.
+def _layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their headers. Of the parts of one write, one is opened."""
+    writes = defaultdict(list)
+    for entry in find(spark, path):
+        for file in find(spark, f"{entry.path}/[^_.]*") if entry.is_folder else [entry]:
+            if file.size and not file.is_folder:
+                writes[_PART_NUMBER.sub("", file.path)].append(file.path)
+    layouts = defaultdict(list)
+    for files in writes.values():
+        if header := first_line(spark, files[0]).removeprefix("\N{BYTE ORDER MARK}"):
+            layouts[tuple(next(csv.reader([header])))] += files
+    return layouts
 
-    A record with too many fields fails the read, or is skipped. Blank records are skipped and
-    short ones padded with nulls. Empty fields and unreadable numbers are null.
-    """
-    if written := versions(spark, path):
-        path = written[-1].path
-    as_text = StructType([StructField(name, StringType()) for name in (*schema.names, _MISFIT)])
-    rows = spark.read.schema(as_text).options(**_DIALECT, **_READING).csv(path)
+
+def _read_layout(
+    spark: SparkSession, files: list[str], header: Sequence[str], schema: StructType, skip: bool
+) -> DataFrame:
+    # Only wanted columns keep their names, since those of the others may repeat or be unusable.
+    places = [
+        name if name in schema.names and place == header.index(name) else f"_unused_{place}"
+        for place, name in enumerate(header)
+    ]
+    as_text = StructType([StructField(name, StringType()) for name in (*places, _MISFIT)])
+    rows = spark.read.schema(as_text).options(**_DIALECT, **_READING).csv(files)
 
     # Spark hands over the raw text of a record with another number of fields, without saying
     # whether there are more or fewer. Its commas outside quotes tell.
     misfit = F.col(_MISFIT)
-    overlong = entry_count(F.regexp_replace(misfit, '"[^"]*+"', "")) > len(schema)
+    overlong = entry_count(F.regexp_replace(misfit, '"[^"]*+"', "")) > len(header)
     # The first field is named because Spark refuses to read the raw text alone, as a count would.
-    blank = F.concat_ws("", misfit, schema.names[0]).rlike(r"\A\s*\z")
-    refusal = F.raise_error(F.concat(F.lit(f"Record with too many fields in {path}: "), misfit))
-    keep = F.when(misfit.isNull(), True).when(overlong, False if skip_overlong else refusal)
+    blank = F.concat_ws("", misfit, places[0]).rlike(r"\A\s*\z")
+    complaint = "Record with too many fields in %s: %s"
+    refusal = F.raise_error(F.format_string(complaint, "_metadata.file_path", misfit))
+    keep = F.when(misfit.isNull(), True).when(overlong, False if skip else refusal)
+
+    def text(name: str) -> Column:
+        return F.col(name) if name in header else F.lit(None).cast("string")
+
     kept = rows.where(keep.otherwise(~blank))
-    return kept.select(*(typed_field(F.col(field.name), field) for field in schema))
+    return kept.select(*(typed_field(text(field.name), field) for field in schema))
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    skip_overlong: bool = False,
+    required: Sequence[str] = (),
+) -> DataFrame:
+    """Read what ``write_csv`` wrote last, or any files with headers, by their column names.
+
+    Case matters and order does not. Unknown columns are ignored and absent ones are null, but a
+    file without a ``required`` one raises ``MissingColumns``. A record with more fields than its
+    header fails the read, or is skipped. Blank records are skipped and short ones padded with
+    nulls. Empty fields and unreadable numbers are null.
+    """
+    if written := versions(spark, path):
+        path = written[-1].path
+    if not find(spark, path):
+        raise FileNotFoundError(f"No file matches {path}")
+    layouts = _layouts(spark, path)
+    require_names(set.intersection(*map(set, layouts or [()])), required)
+    parts = [
+        _read_layout(spark, files, header, schema, skip_overlong)
+        for header, files in layouts.items()
+    ]
+    return reduce(DataFrame.union, parts) if parts else small_table(spark, [], schema)

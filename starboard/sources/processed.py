@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from starboard.operators.cleaning import require_columns
 from starboard.schemas import CORE_FEEDS, FEEDS, CoreTables
 from starboard.sources.csv_files import read_csv, write_csv
 from starboard.storage import Entry, current, publish, require_current
@@ -13,6 +15,13 @@ from starboard.workspace import in_parallel
 
 FORMATS = ("csv", "parquet")
 
+# The columns from which the features are computed.
+REQUIRED_COLUMNS = {
+    "business": ("categories", "review_count", "stars"),
+    "review": ("business_id", "stars", "text"),
+    "user": ("average_stars", "review_count"),
+}
+
 
 @dataclass(frozen=True)
 class ProcessedStore:
@@ -47,12 +56,16 @@ class ProcessedStore:
         """Replace all three tables."""
         in_parallel(self.spark, lambda named: self.save(*named), zip(CORE_FEEDS, tables))
 
-    def load(self, feed: str) -> DataFrame:
-        """Read a table as it is. Over-long CSV records are tolerated only among the reviews."""
-        path = require_current(self.spark, self.path(feed))
+    def load(self, feed: str, schema: StructType | None = None) -> DataFrame:
+        """Read a table by its column names, as the feed's fields unless a ``schema`` is given.
+
+        A table without one of its ``REQUIRED_COLUMNS`` is refused; other absent columns are null.
+        Over-long CSV records are tolerated only among the reviews.
+        """
+        path, schema = require_current(self.spark, self.path(feed)), schema or FEEDS[feed]
         if self.file_format == "csv":
-            return read_csv(self.spark, path, FEEDS[feed], skip_overlong=feed == "review")
-        return self.spark.read.parquet(path)
+            return read_csv(self.spark, path, schema, feed == "review", REQUIRED_COLUMNS[feed])
+        return require_columns(self.spark.read.parquet(path), REQUIRED_COLUMNS[feed]).to(schema)
 
     def load_all(self) -> CoreTables:
         """Read all three tables."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import random
 
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starboard.operators.cleaning import MissingColumns
 from starboard.sources.archive import restore_csv
 from starboard.sources.csv_files import read_csv, write_csv
 from tests.support import assert_rows
@@ -85,3 +87,23 @@ def test_writing_replaces_earlier_output(spark, tmp_path):
     for row in (("old", "1", "2"), ("new", "3", "4")):
         write_csv(spark.createDataFrame([row], SCHEMA), str(tmp_path / "out"))
     assert_rows(read_csv(spark, str(tmp_path / "out"), SCHEMA), [("new", "3", "4")])
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("c,b,a\n3,2,1\n")
+    (tmp_path / "2.csv").write_text('\N{BYTE ORDER MARK}b,A,"x,y",a,a\r\n5,no,no,4,no\r\n')
+    (tmp_path / "3.csv.gz").write_bytes(gzip.compress(b"a\n6\n7,surplus\n"))
+    (tmp_path / "4.csv").touch()
+    rows = read_csv(spark, str(tmp_path), SCHEMA, skip_overlong=True, required=["a"])
+    assert_rows(rows, [("1", "2", "3"), ("4", "5", None), ("6", None, None)])
+    with pytest.raises(MissingColumns, match="b, c"):
+        read_csv(spark, str(tmp_path), SCHEMA, required=SCHEMA.names)
+
+
+@pytest.mark.parametrize("content", ["", "A,b\n"])
+def test_a_file_without_records_is_refused_for_a_missing_column_too(spark, tmp_path, content):
+    (tmp_path / "in.csv").write_text(content)
+    assert_rows(read_csv(spark, str(tmp_path / "in.csv"), SCHEMA), [])
+    with pytest.raises(MissingColumns) as refusal:
+        read_csv(spark, str(tmp_path / "in.csv"), SCHEMA, required=["a"])
+    assert refusal.value.names == ["a"]
