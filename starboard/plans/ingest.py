@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -58,15 +59,20 @@ def preprocess_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_accounts(preprocess(spark, folders), folders.store(spark))
 
 
-def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every raw line that is not exactly one JSON object, so it can be repaired."""
-    rejected = json_lines.rejected_lines(Warehouse(spark, data_dir).table("dump_lines"))
-    return publish(rejected, scratch_folder(spark, "quarantine"))
+def rejected_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Quarantine in ``folder`` every raw line that is not exactly one JSON object, for repair."""
+    warehouse = Warehouse(spark, data_dir)
+    rejected = json_lines.rejected_lines(warehouse.table("dump_lines"))
+    return publish(rejected, folder or f"{warehouse.results_folder()}/rejected_lines")
 
 
-def strict_dump_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or refuse each raw file as a whole; accepted ones are stored with all fields."""
-    warehouse, accepted = Warehouse(spark, data_dir), scratch_folder(spark, "accepted")
+def strict_dump_read(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Accept or refuse each raw file as a whole.
+
+    Every accepted one is stored with all its fields, as a table in ``folder`` named by its feed.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    accepted = folder or f"{warehouse.results_folder()}/accepted"
     verdicts = materialize(json_strict.verdicts(warehouse.table("dump_lines"), "line_no", ["feed"]))
 
     def deliver(verdict: Row) -> None:
@@ -76,9 +82,9 @@ def strict_dump_read(spark: SparkSession, data_dir: str) -> DataFrame:
             logger.warning("Refused the %s file: %s", verdict.feed, refusal)
         else:
             if records.columns:
-                publish(records, f"{accepted}/{verdict.feed}")
+                publish(records, f"{accepted}/{quote(verdict.feed, safe='')}")
 
-    in_parallel(spark, deliver, verdicts.take(len(FEEDS)))
+    in_parallel(spark, deliver, verdicts.toLocalIterator())
     return verdicts.withColumnRenamed("first_bad", "first_bad_line_no")
 
 

@@ -3,11 +3,12 @@
 Spark's own JSON source is too forgiving for accounting: it ignores text after an object, turns
 an array into several rows, and drops a row or not depending on which columns a query reads.
 Here files are read as text and each line is parsed once, inside an envelope that exposes all
-of these cases.
+of these cases. The parser would also respell numbers, so they pass through it as marked strings.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,17 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
 
 _VALUES, _END, _UNPARSED = "_line_values", "_line_end", "_line_unparsed"
 
+# Drawn anew in every process, so that no line can contain it.
+_MARK = secrets.token_hex(8)
+
+STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+
+# Everything up to the next number or bare NaN outside strings (group 1), and that value (group 2).
+_NEXT_NUMBER = (
+    rf'\G((?:[^-"0-9N]++|"{STRING_BODY}")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|NaN)(?=\s*+[],}])"
+)
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` of the files, with a ``position`` that sorts by file name and then by line."""
@@ -41,15 +53,16 @@ def _parse_in_envelope(names: Sequence[str]) -> Column:
     """Parse the line as the first element of an array whose second element is a closing mark."""
     element = StructType([StructField(name, StringType()) for name in (*names, _END)])
     envelope = StructType().add(_VALUES, ArrayType(element)).add(_UNPARSED, StringType())
-    wrapped = F.concat(F.lit(f'{{"{_VALUES}":['), "line", F.lit(f',{{"{_END}":""}}]}}'))
-    return F.from_json(wrapped, envelope, {**JSON_OPTIONS, "columnNameOfCorruptRecord": _UNPARSED})
+    marked = F.regexp_replace("line", _NEXT_NUMBER, f'$1"#{_MARK}$2#{_MARK}"')
+    wrapped = F.concat(F.lit(f'{{"{_VALUES}":['), marked, F.lit(f',{{"{_END}":"{_MARK}"}}]}}'))
+    strict = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNPARSED}
+    return F.from_json(wrapped, envelope, {**JSON_OPTIONS, **strict})
 
 
 def _raw_text(record: Column, name: str) -> Column:
-    """A string as it is and any other value as its JSON text; the parser quotes a bare NaN."""
+    """A string as it is, and any other value as its JSON text with numbers spelled as given."""
     text = record[name]
-    bare_nan = (text == '"NaN"') & ~F.col("line").contains(r"\"NaN\"")
-    return F.when(bare_nan, "NaN").otherwise(text)
+    return F.when(text.contains(_MARK), F.regexp_replace(text, f'"?#{_MARK}"?', "")).otherwise(text)
 
 
 def parse_lines(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
@@ -62,7 +75,8 @@ def parse_lines(lines: DataFrame, schema: StructType | None = None) -> DataFrame
     # Filters are not pushed through a generator, so none of them can parse the line again.
     parsed = lines.select("*", F.inline_outer(F.array(envelope)))
     record = F.get(_VALUES, 0)
-    is_record = F.col(_UNPARSED).isNull() & record.isNotNull() & F.get(_VALUES, 1)[_END].isNotNull()
+    is_closed = F.get(_VALUES, 1)[_END].eqNullSafe(_MARK)
+    is_record = F.col(_UNPARSED).isNull() & record.isNotNull() & is_closed
     typed = [typed_field(_raw_text(record, field.name), field) for field in fields]
     return parsed.select(*lines.columns, is_record.alias("is_record"), *typed)
 

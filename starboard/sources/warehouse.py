@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from starboard.operators.features import BusinessFeatures
 from starboard.schemas import FEEDS, TABLES, CoreTables
 from starboard.sources.archive import restore_lines
 from starboard.sources.json_lines import records
-from starboard.workspace import in_parallel, scratch_folder
+from starboard.storage import fingerprint
+from starboard.workspace import in_parallel, scratch_folder, shared_root
 
 FILES_PER_BATCH = 1_000
 
@@ -24,6 +26,15 @@ class Warehouse:
     spark: SparkSession
     folder: str
 
+    def results_folder(self) -> str:
+        """Where this application's queries keep models and output if they are given no folder."""
+        name = hashlib.sha256(self.folder.encode()).hexdigest()[:16]
+        return f"{shared_root(self.spark)}/results-{self.spark.sparkContext.applicationId}-{name}"
+
+    def fingerprint(self, *names: str) -> str:
+        """A value that changes whenever one of these tables does."""
+        return fingerprint(self.spark, *(f"{self.folder}/{name}.parquet" for name in names))
+
     def table(self, name: str) -> DataFrame:
         """A table as it is stored. A missing table or column raises instead of reading as null."""
         stored = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
@@ -60,7 +71,10 @@ class Warehouse:
         return cleaning.with_valid_date(self.reviews())
 
     def reviews_to_tokenize(self) -> DataFrame:
-        """The complete reviews, dealt over all cores if the files alone would leave some idle."""
+        """The complete reviews, dealt over all cores if the files alone would leave some idle.
+
+        This changes only the speed: no result, and no fitted model, depends on the layout.
+        """
         reviews, cores = self.reviews(), self.spark.sparkContext.defaultParallelism
         if len(reviews.inputFiles()) >= cores or reviews.rdd.getNumPartitions() > cores:
             return reviews

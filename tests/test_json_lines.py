@@ -11,10 +11,11 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from starboard.functions.text import entry_count
-from starboard.plans.ingest import read_dump_inferred
+from starboard.plans.ingest import read_dump_inferred, strict_dump_read
 from starboard.schemas import BUSINESS, CHECKIN
 from starboard.sources import json_fields, json_lines, json_strict
-from tests.support import assert_rows, query_duckdb, settings
+from starboard.storage import require_current
+from tests.support import assert_rows, query_duckdb, settings, write_warehouse
 
 # All lines in this module are made up, and many are damaged on purpose.
 _SOUND = r'{"name": "A \"B\" é\\", "stars": 4.5, "x": [{"name": 1}, null], "y": {"z": NaN}}'
@@ -72,6 +73,22 @@ def test_values_are_typed_without_losing_their_row(spark):
     )
 
 
+def test_bare_infinities_and_forged_endings_are_no_records(spark):
+    bad = [f'{{"stars": {value}}}' for value in ("+INF", "-INF", "Infinity", "[-Infinity]", "-NaN")]
+    bad += ['{"name":"a"},{"_line_end":1}]} junk', '{1: 2}', '{"a": 01}', '{"a": 1.}', '{NaN: 1}']
+    lines = _lines(spark, [*bad, '{"name": "Infinity, +INF}", "_line_end": 1}'])
+    assert [row.line for row in json_lines.rejected_lines(lines).collect()] == bad
+
+
+@pytest.mark.parametrize(
+    "value", ["1.50", "1e3", "-0", "12345678901234567890.5", "NaN", '[1.50,{"k":NaN},"2.0",-1E+2]']
+)
+def test_a_number_in_a_string_field_keeps_its_spelling(spark, value):
+    line = rf'{{"name": "\"NaN\", 1.0]", "business_id" : {value} , "stars": 4.50}}'
+    found = json_lines.records(_lines(spark, [line]), BUSINESS)
+    assert_rows(found, [(0, value, '"NaN", 1.0]', 4.5, None, None)])
+
+
 def test_a_very_long_list_is_read_whole(spark):
     line = F.format_string('{"date": "%s"}', F.repeat("line", 1_100_000))
     lines = _lines(spark, ["2021-01-01 00:00:00, "]).withColumn("line", line)
@@ -115,6 +132,41 @@ def test_inference_keeps_nested_drifting_and_oddly_named_fields(spark, tmp_path)
         json_fields.read_inferred(spark, path, ["n", "lost"])
 
 
+def test_keys_that_differ_only_in_case_get_columns_of_their_own(spark, tmp_path):
+    path = _file(tmp_path, '{"text": "a", "Text": "b", "text_2": "c", "in": [{"k": 1, "K": 2}]}')
+    assert json_fields.read_inferred(spark, path).first().asDict(recursive=True) == {
+        "Text_3": "b",
+        "in": [{"K_2": 2, "k": 1}],
+        "text": "a",
+        "text_2": "c",
+    }
+    assert json_fields.read_inferred(spark, path, ["text"]).first().asDict() == {"text": "a"}
+    assert_rows(json_fields.read_inferred(spark, path, ["text", "Text"]), [("a", "b")])
+
+
+def test_too_many_keys_become_a_map_and_too_many_nested_ones_stay_json(spark, tmp_path):
+    path = _file(tmp_path, '{"a": 0, "a": 1, "b": "x", "c": {"p": 1, "q": 2, "r": 3}}')
+    nested = '{"p":1,"q":2,"r":3}'
+    wide = json_fields.read_inferred(spark, path, max_fields=2)
+    assert wide.first().fields == {"a": "1", "b": "x", "c": nested}
+    assert_rows(json_fields.read_inferred(spark, path, ["c", "a"], max_fields=2), [(nested, 1)])
+
+
+def test_every_accepted_feed_is_delivered_and_no_refused_one(spark, tmp_path):
+    feeds = {f"feed{n}": json.dumps({"n": n}) for n in range(6)}
+    feeds["wide"] = json.dumps({f"key{n}": n for n in range(12_000)})
+    feeds |= {"cased": '{"text":"a","Text":"b"}', "broken": "{"}
+    lines = [(n, *named) for n, named in enumerate(feeds.items())]
+    data_dir, out = write_warehouse(tmp_path / "data", dump_lines=lines), tmp_path / "out"
+    verdicts = strict_dump_read(spark, data_dir, str(out))
+    assert_rows(verdicts.select("feed", "accepted"), [(feed, feed != "broken") for feed in feeds])
+
+    stored = {f.name: spark.read.parquet(require_current(spark, str(f))) for f in out.iterdir()}
+    assert stored.keys() == feeds.keys() - {"broken"}
+    assert (stored["feed5"].first(), stored["cased"].first()) == ((5,), ("b", "a"))
+    assert len(stored["wide"].first().fields) == 12_000
+
+
 def test_inferred_export_has_every_record_and_key(spark, medium_dir):
     lines = [line for (line,) in query_duckdb(medium_dir, "SELECT line FROM dump_lines").fetchall()]
     objects = [json.loads(line) for line in lines if _is_object(line)]
