@@ -11,6 +11,24 @@ DEFAULT_CATEGORY = "restaurants"
 # Ignore case, apply \w, \d and \b to all scripts, and end lines only at LF.
 _SEARCH_FLAGS = "(?iUd)"
 
+# What to replace, in this order, to turn a lower-cased Perl pattern into one that Java reads alike.
+_TRANSLATIONS = (
+    # Surrounding white space.
+    (r"(?U)\A\s+|\s+\z", ""),
+    # A literal backslash is written by its code, so that every other one starts an escape.
+    (r"\\\\", r"\\x5c"),
+    # Unicode categories, such as \p{L}, get their capital back; other properties need a prefix.
+    *((rf"\\p(?:\{{{kind}(\w?)\}}|{kind})", rf"\\p{{{kind.upper()}$1}}") for kind in "lmnpszc"),
+    (r"\\p\{([a-z_]{3,})\}", r"\\p{Is$1}"),
+    # POSIX classes within brackets, such as [[:alpha:]].
+    (r"\[:([a-z]+):\](?=.*\])", r"\\p{Is$1}"),
+    (r"\[:\^([a-z]+):\](?=.*\])", r"\\P{Is$1}"),
+    (r"\{Isascii\}", "{ASCII}"),
+    # A count without a minimum, and a brace that starts no count and so stands for itself.
+    (r"(?<!\\)\{,(?=[0-9]+\})", "{0,"),
+    (r"(?<!\\|\\[pPx])\{(?![0-9]+(?:,[0-9]*)?\})", r"\\{"),
+)
+
 
 def or_unknown(categories: Column | str) -> Column:
     """``Unknown`` for missing categories; empty text stays empty."""
@@ -23,11 +41,20 @@ def labels(categories: Column | str) -> Column:
     return F.array_distinct(F.array_remove(pieces, ""))
 
 
-def search_pattern(category: str) -> str:
-    """The regular expression that a typed category stands for."""
-    return _SEARCH_FLAGS + category.strip().lower()
+def search_pattern(category: Column | str) -> Column:
+    """The regular expression, in Java's dialect, that a category typed in Perl's stands for."""
+    pattern = F.lower(category)
+    for perl, java in _TRANSLATIONS:
+        pattern = F.regexp_replace(pattern, perl, java)
+    return F.concat(F.lit(_SEARCH_FLAGS), pattern)
+
+
+def is_valid_pattern(pattern: Column) -> Column:
+    """Whether a ``search_pattern`` can be searched for; null cannot."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    return compiled.isNotNull()
 
 
 def in_category(category: str, categories: Column | str = "categories") -> Column:
     """Whether a typed category occurs anywhere in ``categories``; ``bar`` finds ``Barbers``."""
-    return or_unknown(categories).rlike(search_pattern(category))
+    return F.rlike(or_unknown(categories), search_pattern(F.lit(category)))

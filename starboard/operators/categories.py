@@ -119,6 +119,51 @@ def trending(listings: DataFrame, dated_reviews: DataFrame, count: int = TOP_COU
     return top.select("category", "rank", *shown)
 
 
+def _standings(years: DataFrame) -> DataFrame:
+    """For each later year with any review: a business's record before it, and its reviews in it."""
+    timeline = Window.partitionBy("business_id").orderBy("year")
+    rating = F.sum("weighted_stars").over(timeline) / F.sum("weight_sum").over(timeline)
+    records = years.select(
+        "business_id",
+        F.col("year").alias("as_of"),
+        ranking_key(rating).alias("rating"),
+        F.sum("reviews").over(timeline).alias("earlier_reviews"),
+        F.lead(F.struct("year", "reviews", "stars_sum")).over(timeline).alias("next"),
+    )
+    # A record stands until the business's next reviews. The calendar bounds the list of years.
+    active = F.lit([year for (year,) in years.select("year").distinct().collect()])
+    following = F.filter(
+        active.cast("array<int>"),
+        lambda year: (year > F.col("as_of")) & (year <= F.coalesce("next.year", year)),
+    )
+    standing = records.withColumn("year", F.explode(following))
+    return standing.withColumn("then", F.when(F.col("year") == F.col("next.year"), F.col("next")))
+
+
+def backtest(listings: DataFrame, dated_reviews: DataFrame, count: int = TOP_COUNT) -> DataFrame:
+    """Per label and year, the reviews of the listings rated best before it, and of the rest."""
+    listings = materialize(listings.select("business_id", "categories"))
+    years = materialize(yearly_totals(dated_reviews).join(listings, "business_id", "left_semi"))
+    candidates, group = under_labels(_standings(years), listings), ["category", "year"]
+    best_first = [F.desc("rating"), F.desc("earlier_reviews"), "business_id"]
+    top = top_rows(candidates, best_first, count, group)
+
+    def outcome(name: str) -> list[Column]:
+        reviews = F.coalesce(F.sum("then.reviews"), F.lit(0)).alias(f"{name}_reviews")
+        return [reviews, F.zeroifnull(F.sum("then.stars_sum")).alias(f"{name}_sum")]
+
+    everyone = candidates.groupBy(*group).agg(F.count("*").alias("candidates"), *outcome("all"))
+    rest_reviews = F.col("all_reviews") - F.col("top_reviews")
+    return everyone.join(top.groupBy(*group).agg(*outcome("top")), group).select(
+        *group,
+        "candidates",
+        "top_reviews",
+        rest_reviews.alias("rest_reviews"),
+        F.try_divide("top_sum", "top_reviews").alias("top_stars"),
+        F.try_divide(F.col("all_sum") - F.col("top_sum"), rest_reviews).alias("rest_stars"),
+    )
+
+
 def stars_fit(listings: DataFrame) -> DataFrame:
     """Each label's line of stated stars on stated review count."""
     lines = least_squares(per_label(listings), "review_count", "stars", ["category"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starboard.functions.categories import DEFAULT_CATEGORY, in_category
 from starboard.operators import categories, matching, sketches
 from starboard.operators.cleaning import visits
-from starboard.operators.skew import lookup
+from starboard.operators.skew import pair_up
 from starboard.sources.warehouse import Warehouse
 
 
@@ -24,7 +24,7 @@ def match_category_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = warehouse.table("category_requests")
     businesses = warehouse.businesses().select("line_no", "business_id", "categories")
     matches = matching.match_categories(businesses, requests).drop("categories")
-    answered = lookup(matches, requests, "category", how="inner")
+    answered = pair_up(matches, matching.with_patterns(requests), "pattern")
     return answered.select("request_id", "line_no", "business_id")
 
 
@@ -45,6 +45,12 @@ def top_ten_every_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.best_rated(warehouse.businesses(), warehouse.reviews())
 
 
+def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each category's top ten at the start of a year then fared, beside its other listings."""
+    warehouse = Warehouse(spark, data_dir)
+    return categories.backtest(warehouse.listings(), warehouse.dated_reviews())
+
+
 def trending_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten businesses of every category whose review volume grew most in the latest year."""
     warehouse = Warehouse(spark, data_dir)

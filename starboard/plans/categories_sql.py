@@ -83,3 +83,18 @@ WITH {CLEAN_TABLES}
 SELECT category, isodow(visited)::INT AS weekday, hour(visited)::INT AS hour, count(*) AS visits,
        count(*) / sum(count(*)) OVER (PARTITION BY category) AS share
 FROM labels JOIN visits USING (business_id) GROUP BY 1, 2, 3"""
+
+BACKTEST = f"""
+WITH {CLEAN_TABLES},
+listed AS (SELECT * FROM dated SEMI JOIN listings USING (business_id)),
+standing AS (
+    SELECT category, years.year, business_id, row_number() OVER (
+        PARTITION BY category, years.year
+        ORDER BY round({WEIGHTED_RATING}, 9) DESC, count(*) DESC, business_id) <= 10 AS is_top
+    FROM (SELECT DISTINCT year FROM listed) years JOIN listed ON listed.year < years.year
+    JOIN labels USING (business_id) GROUP BY category, years.year, business_id)
+SELECT category, year, count(DISTINCT business_id) AS candidates,
+       count(stars) FILTER (is_top) AS top_reviews,
+       count(stars) FILTER (NOT is_top) AS rest_reviews,
+       avg(stars) FILTER (is_top) AS top_stars, avg(stars) FILTER (NOT is_top) AS rest_stars
+FROM standing LEFT JOIN listed USING (business_id, year) GROUP BY category, year"""

@@ -60,6 +60,27 @@ def test_other_iso_forms_are_read_on_request(check):
     check(lambda x: dates.parse_timestamp(x, any_iso=True), {**cases, "14/03/2021": None})
 
 
+def test_the_first_format_that_fits_exactly_is_used(check):
+    formats = ["dd/MM/yyyy", "MM/dd/yyyy", "yyyyMMdd'T'HH.mm"]
+    fits = {
+        "03/04/2021": (formats[0], datetime(2021, 4, 3)),
+        "03/14/2021": (formats[1], datetime(2021, 3, 14)),
+        "10/10/1582": (formats[0], datetime(1582, 10, 10)),
+        "20210314T02.30": (formats[2], datetime(2021, 3, 14, 2, 30)),
+    }
+    unfit = ["3/4/2021", "30/02/2021", "01/01/0000", " 03/04/2021", "٠٣/04/2021", "", None]
+    cases = fits | dict.fromkeys([*unfit, "20210314T24.00", "20210314T02:30"], (None, None))
+    check(lambda x: dates.fitting_format(x, formats), {x: fit[0] for x, fit in cases.items()})
+    times = {x: fit[1] for x, fit in cases.items()}
+    check(lambda x: dates.parse_timestamp(x, formats=formats), times)
+
+
+@pytest.mark.parametrize("spelling", ["dd MMM yyyy", "dd/MM", "yyyy-yyyy"])
+def test_an_unsupported_format_is_refused(spark, spelling):
+    with pytest.raises(ValueError, match=spelling):
+        dates.parse_timestamp(F.col("x"), formats=[spelling])
+
+
 def test_weeks_start_on_monday(check):
     cases = {"2022-01-02 23:59:59": date(2021, 12, 27), "2022-01-03 00:00:00": date(2022, 1, 3)}
     check(lambda x: dates.week_start(dates.parse_timestamp(x)), cases)
@@ -80,6 +101,11 @@ def test_labels(check):
         (r"caf\b", {"Cafés": False, "Caf, Bars": True}),
         ("unknown", {None: True, "": False}),
         ("", {None: True, "": True}),
+        ("gyms {24h}", {"Gyms {24H}": True, "Gyms": False}),
+        (r"^o{2}p{,1}\{x{1,}$", {"oo{x": True, "oop{xx": True, "op{x": False}),
+        ("ba[[:alpha:]]s[[:^digit:]][[:ascii:]]", {"Bars, ": True, "Ba2s, ": False}),
+        (r"\p{L}ars\pN\p{Greek}\p{Nd}", {"Bars2λ3": True, "1ars2λ3": False}),
+        (r"a\\{2}\\p{x", {r"a\\\p{x": True}),
     ],
 )
 def test_typed_category_is_a_lower_cased_regular_expression(check, typed, cases):

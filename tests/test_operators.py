@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from starboard.operators import cleaning, matching, ordering, ranking, ratings
 from starboard.operators.features import correlations
 from starboard.operators.histograms import histogram
+from starboard.operators.history import rating_by_year
 from starboard.operators.regression import least_squares
-from starboard.operators.skew import SALT, HotKeys, lookup, prefilter
+from starboard.operators.skew import SALT, HotKeys, lookup, pair_up, prefilter
 from starboard.sources.warehouse import Warehouse
 from tests.support import AS_IF_HUGE, assert_rows, settings
 
@@ -136,14 +137,55 @@ def test_strict_tips_fail_on_a_bad_date_but_not_on_a_missing_one(spark):
         cleaning.clean_tips(tips, strict=True).count()
 
 
-def test_matching_in_pages_finds_the_same_and_reports_invalid_patterns(spark, awkward_dir, caplog):
+def test_other_date_formats_reach_the_tip_cleaner_the_trend_and_the_strict_mode(spark):
+    rows = spark.createDataFrame([("31/12/2020", 4.0), ("2021", 2.0)], "date string, stars double")
+    day_first = ["dd/MM/yyyy"]
+    assert_rows(rating_by_year(rows, day_first), [(2020, 1, 4.0)])
+    tips = cleaning.clean_tips(rows, formats=day_first)
+    assert_rows(tips.select("stars", "bad_date"), [(4.0, False), (2.0, True)])
+    assert cleaning.normalize_dates(rows, [*day_first, "yyyy"], strict=True).count() == 2
+    with pytest.raises(PySparkException, match="Unreadable date: 2021"):
+        cleaning.normalize_dates(rows, day_first, strict=True).count()
+
+
+@pytest.mark.parametrize("piece_size", [1, 21, 50])
+def test_cutting_long_checkin_lists_loses_no_visit(spark, awkward_dir, piece_size):
+    checkins = Warehouse(spark, awkward_dir).table("checkins")
+    assert_rows(cleaning.visits(checkins, piece_size), cleaning.visits(checkins).collect())
+
+
+def test_pairing_up_two_hot_sides_gives_every_pair_once_over_all_tasks(spark):
+    left = spark.range(90).select(F.least("id", F.lit(2)).alias("key"), F.col("id").alias("a"))
+    right = left.where("a > 0").withColumnRenamed("a", "b")
+    paired = pair_up(left, right, "key", tile_side=8)
+    assert_rows(paired, left.join(right, "key").collect())
+    per_task = paired.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert per_task.agg(F.max("count")).first()[0] < 88 * 88 / 4
+
+
+def test_a_thousand_patterns_take_one_scan_of_the_businesses(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    listed = spark.range(300).select("id", F.format_string("Shop %d", "id").alias("categories"))
+    typed = spark.range(3_000).selectExpr("concat(' sHOP ', id % 1000, '$') AS category")
+    matches = matching.match_categories(listed.mapInArrow(counting, listed.schema), typed)
+    assert_rows(matches.select("id"), [(n,) for n in range(300)])
+    assert scanned.value == 300
+
+
+def test_matching_in_blocks_finds_the_same_and_reports_invalid_patterns(spark, awkward_dir, caplog):
     warehouse = Warehouse(spark, awkward_dir)
     businesses, requests = warehouse.businesses(), warehouse.table("category_requests")
     with caplog.at_level(logging.WARNING, "starboard"):
         whole = matching.match_categories(businesses, requests).collect()
     assert "'pubs ('" in caplog.text
-    for page_size in (4, 5):
-        paged = matching.match_categories(businesses, requests, page_size).collect()
-        assert Counter(paged) == Counter(whole)
-        invalid = matching.invalid_requests(requests, page_size)
-        assert_rows(invalid, [(6, "pubs (", "Unclosed group")])
+    for block_size in (4, 5):
+        in_blocks = matching.match_categories(businesses, requests, block_size).collect()
+        assert Counter(in_blocks) == Counter(whole)
+    for explained, problem in ((4, "Unclosed group"), (0, "Invalid pattern")):
+        assert_rows(matching.invalid_requests(requests, explained), [(6, "pubs (", problem)])

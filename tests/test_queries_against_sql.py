@@ -48,6 +48,7 @@ STATEMENTS = {
     cleaning.clean_reviews: cleaning_sql.CLEAN_REVIEWS,
     cleaning.clean_users: cleaning_sql.CLEAN_USERS,
     cleaning.clean_tips: cleaning_sql.CLEAN_TIPS,
+    cleaning.normalize_dates: cleaning_sql.NORMALIZED_DATES,
     cleaning.checkin_counts: cleaning_sql.CHECKIN_COUNTS,
     quality.dropped_review_report: quality_sql.DROPPED_REVIEWS,
     quality.key_integrity_report: quality_sql.KEY_INTEGRITY,
@@ -72,6 +73,7 @@ STATEMENTS = {
     categories.match_category_requests: categories_sql.REQUEST_MATCHES,
     categories.category_summary: categories_sql.CATEGORY_SUMMARY,
     categories.top_ten_every_category: categories_sql.BEST_RATED,
+    categories.ranking_backtest: categories_sql.BACKTEST,
     categories.trending_businesses: categories_sql.TRENDING,
     categories.category_rating_histograms: categories_sql.RATING_HISTOGRAMS,
     categories.category_rating_by_year: categories_sql.RATING_BY_YEAR,

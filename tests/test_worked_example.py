@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from starboard.functions.categories import in_category
 from starboard.models.persistence import load_model
+from starboard.operators.categories import backtest
 from starboard.operators.features import FEATURES
 from starboard.operators.ranking import rescale_scores, top_businesses
-from starboard.plans import features, history, lines, ratings
+from starboard.plans import categories, features, history, lines, ratings, text, users
 from starboard.sources.warehouse import Warehouse
-from tests.support import assert_rows
+from tests import samples
+from tests.support import assert_rows, write_warehouse
 
 
 def _features_by_id(rows):
@@ -75,3 +79,67 @@ def test_checkin_model_is_the_identity(spark, small_dir, tmp_path):
     lines.checkin_count_fit(spark, small_dir, str(tmp_path / "model"))
     new = spark.createDataFrame([(12,)], "checkin_count bigint")
     assert_rows(load_model(spark, str(tmp_path / "model")).transform(new), [(12, 12.0)])
+
+
+def test_category_summary(spark, example_dir):
+    summary = categories.category_summary(spark, example_dir)
+    assert_rows(
+        summary.where("category IN ('restaurants', 'unknown')"),
+        [("restaurants", 3, 1, 4, 4.0, 100, 83 / 20), ("unknown", 1, 1, 0, 5.0, 10, None)],
+    )
+
+
+def test_reviewer_profiles(spark, example_dir):
+    assert_rows(
+        users.reviewer_profiles(spark, example_dir),
+        [
+            ("u1", 10, 4.0, 2, 2, 3.5, 3.5),
+            ("u2", 20, 3.0, 2, 2, 2.0, 5.0),
+            ("u3", 60, 3.5, 2, 2, 4.0, 2.0),
+        ],
+    )
+
+
+def test_keywords(spark, example_dir):
+    keywords = text.business_keywords(spark, example_dir).where("business_id = 'b1'")
+    rarity = math.log((1 + 4) / (1 + 1))
+    assert_rows(
+        keywords.select("rank", "term", "score"),
+        [(1, "so", 2 * rarity), (2, "food", rarity), (3, "great", rarity)],
+    )
+
+
+def test_terms_that_set_four_stars_apart(spark, example_dir):
+    terms = text.top_terms_by_star(spark, example_dir).where("stars = 4")
+    assert_rows(terms, [(4.0, 1, "ok", 0.5, 1 / 2 - 1 / 6), (4.0, 2, "orphan", 0.5, 1 / 2 - 1 / 6)])
+
+
+@pytest.fixture(scope="module")
+def busier_dir(tmp_path_factory):
+    """The example with made-up check-ins, and four more reviews in its latest year."""
+    later = [("b1", 1.0), ("b1", 2.0), ("b5", 4.0), ("b2", 5.0)]
+    reviews = [(n, "r", "u1", *row, "x", "2022-06-01 00:00:00") for n, row in enumerate(later, 8)]
+    monday, sunday = "2021-03-01 08:15:00", "2021-03-07 23:59:59"
+    checkins = [("b1", f"{monday}, {monday},noon"), ("b2", f"{sunday},{monday}"), ("b9", monday)]
+    tables = {**samples.EXAMPLE, "reviews": samples.EXAMPLE["reviews"] + reviews}
+    return write_warehouse(tmp_path_factory.mktemp("busier"), **tables, checkins=checkins)
+
+
+def _restaurants(rows):
+    return rows.where("category = 'restaurants'").drop("category")
+
+
+def test_trending_businesses(spark, busier_dir):
+    trending = _restaurants(categories.trending_businesses(spark, busier_dir))
+    assert_rows(trending, [(1, "b1", 2, 1, 1, 1.5), (2, "b5", 1, 0, 1, 4.0)])
+
+
+def test_busy_hours(spark, busier_dir):
+    hours = _restaurants(categories.checkin_hours_by_category(spark, busier_dir))
+    assert_rows(hours, [(1, 8, 3, 0.75), (7, 23, 1, 0.25)])
+
+
+def test_backtest_of_the_single_best(spark, busier_dir):
+    warehouse = Warehouse(spark, busier_dir)
+    years = _restaurants(backtest(warehouse.listings(), warehouse.dated_reviews(), count=1))
+    assert_rows(years, [(2021, 2, 1, 1, 3.0, 4.0), (2022, 2, 2, 1, 1.5, 5.0)])
