@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starboard.workspace import materialize, tasks_for
+from starboard.workspace import materialize
 
 
 def lay_out(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> tuple[DataFrame, int]:
@@ -18,5 +19,5 @@ def lay_out(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> tuple[Da
     """
     rows = materialize(rows)
     count = rows.count()
-    tasks = tasks_for(rows.sparkSession, count, rows_per_task)
+    tasks = math.ceil(count / rows_per_task) or 1
     return materialize(rows.repartition(tasks, *key).sortWithinPartitions(*key)), count

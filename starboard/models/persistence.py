@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from starboard.storage import mark_finished, next_version, require_current
+from starboard.storage import (
+    is_made_from,
+    mark_finished,
+    next_version,
+    note_source,
+    require_current,
+)
 from starboard.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -26,6 +33,18 @@ def save_model(spark: SparkSession, model: PipelineModel, folder: str | None = N
     return folder
 
 
+def saved_or_fitted(
+    spark: SparkSession, folder: str, source: str, fit: Callable[[], PipelineModel]
+) -> PipelineModel:
+    """The model in ``folder`` if it was made from ``source``; else fit one and save it there."""
+    if is_made_from(spark, folder, source):
+        logger.info("Reusing the model in %s", folder)
+        return load_model(spark, folder)
+    model = fit()
+    note_source(spark, save_model(spark, model, folder), source)
+    return model
+
+
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     """Load the model that was last saved completely."""
     return PipelineModel.load(require_current(spark, folder))

@@ -1,34 +1,52 @@
-"""The sentiment model: a random forest that reads stars from the TF-IDF weights of a text."""
+"""The sentiment model: a random forest that reads stars from the TF-IDF weights of a text.
+
+Trees of limited depth lean towards the common classes, so rare ones get more weight, and their
+averaged votes are timid. A small logistic regression on the votes undoes both, so that the model
+gives probabilities that match the classes' true shares.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starboard.functions.numbers import double_sql, doubles_sql
+from starboard.models.layout import lay_out
 from starboard.operators.terms import VOCABULARY_SIZE, Vocabulary
+from starboard.schemas import REVIEW
 from starboard.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-MAX_CLASSES = 1_000
+_EXAMPLES_PER_TASK = 6_000
+# Weights are multiples of one over this, so that their sums are exact in any order.
+_WEIGHT_STEPS = 1_024
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Settings of the forest. Every two further levels about double the time of a fit."""
+    """Settings of the forest. Every two further levels about double the time of a fit.
+
+    The trees learn from about ``max_examples`` reviews at most, chosen by hash within each class;
+    Spark ML holds 4 KB for each. The vocabulary still comes from all reviews. More than
+    ``max_classes`` stars values are taken for a mistake and raise ``ValueError``.
+    """
 
     trees: int = 100
     depth: int = 8
     split_candidates: int = 4
     seed: int = 42
     vocabulary_size: int = VOCABULARY_SIZE
+    max_examples: int = 200_000
+    max_classes: int = 1_000
 
     def estimator(self) -> RandomForestClassifier:
         """The classifier, for examples with ``_tfidf``, ``_class`` and ``_weight``."""
@@ -36,9 +54,9 @@ class Forest:
             featuresCol="_tfidf",
             labelCol="_class",
             weightCol="_weight",
-            predictionCol="_predicted_class",
+            predictionCol="",
             rawPredictionCol="",
-            probabilityCol="",
+            probabilityCol="_votes",
             numTrees=self.trees,
             maxDepth=self.depth,
             maxBins=self.split_candidates,
@@ -50,37 +68,80 @@ class Forest:
 DEFAULT_FOREST = Forest()
 
 
-def _predicting(stars_sql: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {stars_sql} AS predicted_stars FROM __THIS__")
-
-
-def class_sizes(reviews: DataFrame) -> dict[float, int]:
+def class_sizes(reviews: DataFrame, max_classes: int) -> dict[float, int]:
     """The number of reviews of each stars value, in ascending order of stars."""
-    sizes = reviews.groupBy("stars").count().take(MAX_CLASSES + 1)
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"stars has more than {MAX_CLASSES} values and is no set of classes")
+    sizes = reviews.groupBy("stars").count().take(max_classes + 1)
+    if len(sizes) > max_classes:
+        raise ValueError(f"stars has more than {max_classes} values; raise max_classes")
     return dict(sorted(sizes))
 
 
+def sampling_rates(sizes: Sequence[int], total: int) -> list[float]:
+    """The share to take of each class: all of the small ones, and equally many of the others."""
+    left, quota = total, float("inf")
+    for done, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - done) > left:
+            quota = left / (len(sizes) - done)
+            break
+        left -= size
+    return [min(1.0, quota / size) for size in sizes]
+
+
+def _examples(reviews: DataFrame, sizes: dict[float, int], max_examples: int) -> DataFrame:
+    """The sampled texts with ``_class``, ``_weight`` and how many reviews each ``_stands_for``.
+
+    Both the choice and the layout follow from the rows alone, and with them the seeded forest.
+    """
+
+    def of_class(values: Iterable[float]) -> Column:
+        return F.expr(f"{doubles_sql(values)}[CAST(_class AS INT)]")
+
+    def rounded(weight: Column) -> Column:
+        return F.ceil(weight * _WEIGHT_STEPS) / _WEIGHT_STEPS
+
+    rate = of_class(sampling_rates(list(sizes.values()), max_examples))
+    draw = F.xxhash64(*(name for name in REVIEW.names if name in reviews.columns)).alias("_draw")
+    number = F.expr(f"array_position({doubles_sql(sizes)}, stars) - 1").cast("double")
+    drawn = reviews.select(draw, number.alias("_class"), "text")
+    sample = drawn.where(F.shiftrightunsigned("_draw", 11) < rate * 2.0**53)
+    examples, _ = lay_out(sample.groupBy(*sample.columns).count(), ["_draw"], _EXAMPLES_PER_TASK)
+
+    stands_for = F.greatest("count", 1 / rate)
+    emphasis = of_class((max(sizes.values()) / size) ** 0.5 for size in sizes.values())
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(sizes)}}
+    weights = {"_stands_for": rounded(stands_for), "_weight": rounded(stands_for * emphasis)}
+    return examples.withColumns(weights).withMetadata("_class", nominal)
+
+
+def _naming_classes(classes: Iterable[float], predicted_sql: str) -> SQLTransformer:
+    named = f"{doubles_sql(classes)} AS _classes, {predicted_sql} AS predicted_stars"
+    return SQLTransformer(statement=f"SELECT *, {named} FROM __THIS__")
+
+
 def fit_sentiment_model(reviews: DataFrame, forest: Forest = DEFAULT_FOREST) -> PipelineModel:
     """Learn ``stars`` from ``text``. The model holds its vocabulary and term weights."""
-    sizes = class_sizes(reviews)
+    sizes = class_sizes(reviews, forest.max_classes)
     if len(sizes) < 2:
         logger.warning("The reviews have fewer than two stars values; the model is a constant")
-        return PipelineModel([_predicting(double_sql(next(iter(sizes), None)))])
-
-    classes = doubles_sql(sizes)
-    # Trees of limited depth lean towards the common classes, so rare ones get some more weight.
-    weights = doubles_sql((max(sizes.values()) / size) ** 0.5 for size in sizes.values())
-    class_number = F.expr(f"array_position({classes}, stars) - 1").cast("double")
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(sizes)}}
+        return PipelineModel([_naming_classes(sizes, double_sql(next(iter(sizes), None)))])
 
     tfidf = Vocabulary.fit(reviews, forest.vocabulary_size).stages("_tfidf")
-    vectors = PipelineModel(tfidf).transform(reviews.select("stars", "text"))
-    examples = vectors.select("_tfidf", class_number.alias("_class", metadata=nominal))
-    weighted = examples.withColumn("_weight", F.expr(f"{weights}[CAST(_class AS INT)]"))
-    trees = forest.estimator().fit(materialize(weighted))
-    return PipelineModel([*tfidf, trees, _predicting(f"{classes}[CAST(_predicted_class AS INT)]")])
+    vectors = PipelineModel(tfidf).transform(_examples(reviews, sizes, forest.max_examples))
+    vectors = materialize(vectors.select("_tfidf", "_class", "_weight", "_stands_for"))
+    trees = forest.estimator().fit(vectors)
+    calibration = LogisticRegression(
+        featuresCol="_votes",
+        labelCol="_class",
+        weightCol="_stands_for",
+        predictionCol="_predicted_class",
+        rawPredictionCol="",
+        probabilityCol="_probabilities",
+        family="multinomial",
+        regParam=1e-3,
+        tol=1e-4,
+    ).fit(materialize(trees.transform(vectors).drop("_tfidf")))
+    predicted = f"{doubles_sql(sizes)}[CAST(_predicted_class AS INT)]"
+    return PipelineModel([*tfidf, trees, calibration, _naming_classes(sizes, predicted)])
 
 
 def predict_stars(model: PipelineModel, texts: DataFrame) -> DataFrame:
@@ -88,6 +149,25 @@ def predict_stars(model: PipelineModel, texts: DataFrame) -> DataFrame:
     return model.transform(texts).select(*texts.columns, "predicted_stars")
 
 
+def star_probabilities(model: PipelineModel, texts: DataFrame) -> DataFrame:
+    """Repeat each text for every ``class_stars``, with its ``probability``.
+
+    ``predicted`` marks a text's most probable class, the lowest one on a tie.
+    """
+    scored = model.transform(texts)
+    is_constant = "_probabilities" not in scored.columns
+    chances = F.array(F.lit(1.0)) if is_constant else vector_to_array("_probabilities")
+    best = F.array_position("_chances", F.array_max("_chances")) - 1
+    classes = F.posexplode_outer("_classes").alias("_place", "class_stars")
+    return (
+        scored.withColumn("_chances", chances)
+        .select(*texts.columns, "_chances", classes)
+        .withColumn("probability", F.col("_chances")[F.col("_place")])
+        .withColumn("predicted", F.col("_place") == best)
+        .drop("_chances", "_place")
+    )
+
+
 def confusion_matrix(
     fitted: DataFrame, held_out: DataFrame, forest: Forest = DEFAULT_FOREST
 ) -> DataFrame:
@@ -102,7 +182,7 @@ def confusion_matrix(
             F.map_from_entries(F.collect_list(F.struct("predicted_stars", "count"))).alias("cells"),
         )
     )
-    every_class = F.explode(F.expr(doubles_sql(class_sizes(fitted))))
+    every_class = F.explode(F.expr(doubles_sql(class_sizes(fitted, forest.max_classes))))
     cell = F.zeroifnull(F.try_element_at("cells", F.col("predicted_stars")))
     return per_actual.withColumn("predicted_stars", every_class).select(
         "stars", "predicted_stars", "actual_total", cell.alias("reviews")

@@ -2,33 +2,58 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from starboard.models import sentiment
 from starboard.models.evaluation import is_held_out
-from starboard.models.persistence import save_model
+from starboard.models.persistence import saved_or_fitted
+from starboard.models.sentiment import Forest
 from starboard.sources.warehouse import Warehouse
 
 
+def _model(warehouse: Warehouse, model_path: str | None, forest: Forest) -> PipelineModel:
+    """The saved model of the warehouse's reviews, fitted first if they or the settings are new."""
+    return saved_or_fitted(
+        warehouse.spark,
+        model_path or f"{warehouse.results_folder()}/models/sentiment_model",
+        f"{warehouse.fingerprint('reviews')} {forest}",
+        lambda: sentiment.fit_sentiment_model(warehouse.reviews_to_tokenize(), forest),
+    )
+
+
 def review_star_classifier(
-    spark: SparkSession, data_dir: str, model_path: str | None = None
+    spark: SparkSession, data_dir: str, model_path: str | None = None, forest: Forest = Forest()
 ) -> DataFrame:
     """Fit and save the sentiment model, and predict every review's stars from its text."""
-    reviews = Warehouse(spark, data_dir).reviews_to_tokenize()
-    model = sentiment.fit_sentiment_model(reviews)
-    save_model(spark, model, model_path)
-    predicted = sentiment.predict_stars(model, reviews)
+    warehouse = Warehouse(spark, data_dir)
+    model = _model(warehouse, model_path, forest)
+    predicted = sentiment.predict_stars(model, warehouse.reviews_to_tokenize())
     return predicted.select("line_no", "review_id", "stars", "predicted_stars")
 
 
-def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_star_probabilities(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, forest: Forest = Forest()
+) -> DataFrame:
+    """How sure the sentiment model is: each review's probability of every stars value."""
+    warehouse = Warehouse(spark, data_dir)
+    model = _model(warehouse, model_path, forest)
+    classes = sentiment.star_probabilities(model, warehouse.reviews_to_tokenize())
+    return classes.select("line_no", "class_stars", "stars", "probability", "predicted")
+
+
+def classifier_confusion(
+    spark: SparkSession, data_dir: str, forest: Forest = Forest()
+) -> DataFrame:
     """The sentiment model's confusion matrix on a fifth of the reviews that it has not seen."""
     reviews = Warehouse(spark, data_dir).reviews_to_tokenize()
-    return sentiment.confusion_matrix(reviews.where(~is_held_out()), reviews.where(is_held_out()))
+    fitted, held_out = reviews.where(~is_held_out()), reviews.where(is_held_out())
+    return sentiment.confusion_matrix(fitted, held_out, forest)
 
 
-def tip_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def tip_sentiment(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, forest: Forest = Forest()
+) -> DataFrame:
     """Rate businesses from their tips, which carry no stars, with the model learned on reviews."""
     warehouse = Warehouse(spark, data_dir)
-    model = sentiment.fit_sentiment_model(warehouse.reviews_to_tokenize())
-    return sentiment.rate_by_tips(model, warehouse.table("tips"))
+    return sentiment.rate_by_tips(_model(warehouse, model_path, forest), warehouse.table("tips"))

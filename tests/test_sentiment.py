@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starboard.models.persistence import load_model
-from starboard.models.sentiment import Forest, fit_sentiment_model, predict_stars
+from starboard.models.sentiment import (
+    Forest,
+    fit_sentiment_model,
+    predict_stars,
+    sampling_rates,
+    star_probabilities,
+)
 from starboard.operators.terms import Vocabulary, term_weights
 from starboard.plans import ingest_sql, live, sentiment
 from starboard.plans.shared_sql import CLEAN_TABLES
 from starboard.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, query_duckdb
+from tests.support import assert_matches_sql, assert_rows, query_duckdb, settings
 
 FEW_TREES = Forest(trees=10)
+BOUNDED = Forest(max_examples=1_500)
 
 
 def _gain_over_guessing(predictions) -> float:
@@ -54,6 +62,8 @@ def test_without_anything_to_tell_apart_the_common_class_is_predicted(spark, rev
     model = fit_sentiment_model(spark.createDataFrame(reviews, ["stars", "text"]), FEW_TREES)
     texts = spark.createDataFrame([("new",), (None,)], "text string")
     assert_rows(predict_stars(model, texts), [("new", 4.0), (None, 4.0)])
+    surest = star_probabilities(model, texts).where("predicted AND probability > 0.9")
+    assert_rows(surest.select("text", "class_stars"), [("new", 4.0), (None, 4.0)])
 
 
 def test_the_saved_classifier_predicts_the_same_in_any_case(spark, medium_dir, tmp_path):
@@ -67,6 +77,57 @@ def test_the_saved_classifier_predicts_the_same_in_any_case(spark, medium_dir, t
     assert_rows(again.select(*predicted.columns), predicted.collect())
 
 
+def test_the_forest_is_the_same_on_any_layout_and_session(spark, medium_dir):
+    reviews, found = Warehouse(spark, medium_dir).reviews(), []
+    for partitions in (1, 4, 8):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(5 * partitions)}):
+            model = fit_sentiment_model(reviews.repartition(partitions), FEW_TREES)
+        found.append(predict_stars(model, reviews).select("line_no", "predicted_stars").collect())
+    assert found[0] == found[1] == found[2]
+
+
+def test_small_classes_are_fitted_whole_and_large_ones_share_the_rest():
+    assert sampling_rates([10, 1_000, 4_000], 410) == [1.0, 0.2, 0.05]
+    assert sampling_rates([10, 1_000], 2_000) == [1.0, 1.0]
+
+
+def test_too_many_classes_are_refused(spark):
+    reviews = spark.createDataFrame([(float(n), "text") for n in range(4)], ["stars", "text"])
+    with pytest.raises(ValueError, match="max_classes"):
+        fit_sentiment_model(reviews, Forest(max_classes=3))
+
+
+@pytest.mark.parametrize(
+    ("tables", "forest"),
+    [("small_dir", Forest()), ("medium_dir", Forest()), ("medium_dir", BOUNDED)],
+    ids=["small", "medium", "bounded"],
+)
+def test_probabilities_are_calibrated_and_agree_with_the_classifier(spark, request, tables, forest):
+    data_dir = request.getfixturevalue(tables)
+    rows = sentiment.review_star_probabilities(spark, data_dir, forest=forest).toPandas()
+    chances = rows.pivot(index=["line_no", "stars"], columns="class_stars", values="probability")
+    stars = chances.index.get_level_values("stars").to_numpy()
+    truth = stars[:, None] == chances.columns.to_numpy()
+    assert len(chances) == Warehouse(spark, data_dir).reviews().count()
+    assert np.allclose(chances.sum(axis=1), 1) and truth.any(axis=1).all()
+    assert np.allclose(chances.mean(), truth.mean(axis=0), atol=0.05)
+    assert ((chances - truth) ** 2).sum(axis=1).mean() < 0.85 * truth.var(axis=0).sum()
+
+    predicted = sentiment.review_star_classifier(spark, data_dir, forest=forest).toPandas()
+    best = rows[rows.predicted].merge(predicted, validate="1:1")
+    assert len(best) == len(chances) and (best.class_stars == best.predicted_stars).all()
+    assert set(best.class_stars) == set(rows.stars) and _gain_over_guessing(best) > 0.2
+
+
+def test_a_bounded_fit_still_reads_unseen_reviews_and_tips(spark, medium_dir):
+    matrix = sentiment.classifier_confusion(spark, medium_dir, BOUNDED).toPandas()
+    right = matrix.reviews[matrix.stars == matrix.predicted_stars].sum()
+    assert right > 1.4 * matrix.actual_total.max()
+    rated = sentiment.tip_sentiment(spark, medium_dir, forest=BOUNDED).toPandas()
+    both = rated.merge(query_duckdb(medium_dir, f"WITH {CLEAN_TABLES} FROM rated").df())
+    assert both.avg_predicted_stars.corr(both.avg_stars) > 0
+
+
 def test_unseen_reviews_are_classified_better_than_by_guessing(spark, medium_dir):
     matrix = sentiment.classifier_confusion(spark, medium_dir).toPandas()
     held_out = f"WITH {CLEAN_TABLES} SELECT stars, count(*) FROM complete WHERE line_no % 5 = 0"
@@ -101,6 +162,7 @@ def test_arriving_reviews_are_classified_once_and_better_than_by_guessing(
     "query",
     [
         sentiment.review_star_classifier,
+        sentiment.review_star_probabilities,
         sentiment.classifier_confusion,
         sentiment.tip_sentiment,
         live.stream_review_sentiment,
