@@ -3,12 +3,13 @@
 from starboard.jobs.folders import Folders
 from starboard.jobs.ingest import ingest_feed, preprocess, read_feed
 from starboard.jobs.ranking import Ranking, rank, train_and_rank
+from starboard.jobs.refreshing import RankedStore
 from starboard.jobs.training import train
 from starboard.models.clusters import fit_user_model
 from starboard.models.lines import fit_business_model, fit_checkin_model
 from starboard.models.persistence import load_model, save_model
 from starboard.models.score import Boosting, fit_score_model
-from starboard.models.sentiment import Forest, fit_sentiment_model
+from starboard.models.sentiment import Forest, fit_sentiment_model, star_probabilities
 from starboard.operators.features import BusinessFeatures
 from starboard.operators.histograms import histogram
 from starboard.operators.history import rating_by_year
@@ -16,7 +17,7 @@ from starboard.schemas import CoreTables
 from starboard.sources.json_fields import read_inferred
 from starboard.sources.warehouse import Warehouse
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "Boosting",
@@ -24,6 +25,7 @@ __all__ = [
     "CoreTables",
     "Folders",
     "Forest",
+    "RankedStore",
     "Ranking",
     "Warehouse",
     "fit_business_model",
@@ -40,6 +42,7 @@ __all__ = [
     "read_feed",
     "read_inferred",
     "save_model",
+    "star_probabilities",
     "train",
     "train_and_rank",
 ]

@@ -1,4 +1,4 @@
-"""The command line: preprocess, train, rank, take in new reviews, or run a named query."""
+"""The command line: preprocess, train, rank, refresh, take in new reviews, or run a named query."""
 
 from __future__ import annotations
 
@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starboard.jobs.folders import Folders
-from starboard.jobs.ingest import line_accounts, preprocess
+from starboard.jobs.ingest import IncompleteExport, line_accounts, preprocess
 from starboard.jobs.ranking import rank, train_and_rank
+from starboard.jobs.refreshing import RankedStore
 from starboard.jobs.training import train
 from starboard.models.score import DEFAULT_BOOSTING, Boosting
+from starboard.operators.cleaning import MissingColumns
 from starboard.operators.ranking import TOP_COUNT
 from starboard.plans.catalog import named_queries
 from starboard.session import build_session
@@ -51,6 +53,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> Results:
     return train_and_rank(spark, _folders(args), args.category, args.top, boosting)._asdict()
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> Results:
+    store = RankedStore(spark, args.store, Boosting(trees=args.trees))
+    moves = store.refresh(args.export, args.category)
+    return {"moves": moves.orderBy(moves.new_rank.asc_nulls_last())}
+
+
 def _intake(spark: SparkSession, args: argparse.Namespace) -> Results:
     table, lines = ReviewIntake(spark, args.table), arriving_lines(spark, args.inbox)
     if args.every:
@@ -98,6 +106,10 @@ def _parser() -> argparse.ArgumentParser:
     listing = command("rank", _rank, [folders, ranking, output], "rank with the saved model")
     listing.add_argument("--skip-bad-lines", action="store_true", help="in the raw business file")
     command("run", _run, [folders, fitting, ranking, output], "all three, resuming after a stop")
+    merging = command("refresh", _refresh, [fitting, output], "merge an export and rank again")
+    merging.add_argument("category", help="a label, a piece of one or a regular expression")
+    merging.add_argument("--store", required=True, help="folder of the tables, model and ranking")
+    merging.add_argument("--export", required=True, help="folder of the later JSON Lines export")
     intake = command("intake", _intake, [], "clean arriving review files into a growing table")
     intake.add_argument("--inbox", required=True, help="folder in which the files arrive")
     intake.add_argument("--table", required=True, help="folder of the table and its progress")
@@ -122,7 +134,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("starboard").setLevel(logging.INFO)
     try:
         results = args.action(build_session(), args)
-    except (FileNotFoundError, MalformedFile) as problem:
+    except (FileNotFoundError, IncompleteExport, MalformedFile, MissingColumns) as problem:
         raise SystemExit(f"starboard: {problem}") from problem
     for name, rows in results.items():
         shown = write_parquet(rows, f"{args.output}/{name}") if args.output else rows

@@ -11,8 +11,11 @@ from starboard.workspace import scratch_folder
 
 
 def raw_files(raw_folder: str, feed: str) -> str:
-    """The pattern of a feed's files, such as ``review.jsonl`` or ``2025_review.json.gz``."""
-    return f"{raw_folder}/*{feed}.json*"
+    """The pattern of a feed's files, such as ``review.jsonl`` or ``2025_review.json.gz``.
+
+    It matches neither ``preview.json`` nor ``review.json.bak``.
+    """
+    return f"{raw_folder}/{{,[^._]*[-_.]}}{feed}.{{json,jsonl}}{{,.gz,.bz2,.zst,.lz4,.snappy}}"
 
 
 @dataclass(frozen=True)
@@ -24,11 +27,15 @@ class Folders:
     models: str
     file_format: str = "csv"
 
+    @classmethod
+    def under(cls, root: str, raw: str, file_format: str = "csv") -> Folders:
+        """The processed and model folders within one ``root``."""
+        return cls(raw, f"{root}/processed", f"{root}/models", file_format)
+
     @classmethod
     def scratch(cls, spark: SparkSession, raw: str, file_format: str = "csv") -> Folders:
         """New processed and model folders under the shared root, for one run on ``raw``."""
-        root = scratch_folder(spark, "run")
-        return cls(raw, f"{root}/processed", f"{root}/models", file_format)
+        return cls.under(scratch_folder(spark, "run"), raw, file_format)
 
     @property
     def score_model(self) -> str:

@@ -27,17 +27,19 @@ def train(
     folders: Folders,
     skip_preprocessing: bool = False,
     boosting: Boosting = DEFAULT_BOOSTING,
+    check_fields: bool = True,
 ) -> DataFrame:
     """Fit and save the score model; return every business with its features and ``prediction``.
 
-    The raw export is cleaned into the processed store first. With ``skip_preprocessing`` the job
-    works from the store alone, takes its rows as they are and leaves it unchanged.
+    The raw export is cleaned into the processed store first. One that lacks a declared field is
+    refused, unless ``check_fields`` is off, and leaves tables and model as they were. With
+    ``skip_preprocessing`` the job works from the store alone and takes its rows as they are.
     """
     if skip_preprocessing:
         tables, order = folders.store(spark).load_all(), "business_id"
     else:
-        tables = CoreTables(*(ingested.clean() for ingested in preprocess(spark, folders)))
-        order = "position"
+        feeds = preprocess(spark, folders, check_fields=check_fields)
+        tables, order = CoreTables(*(feed.clean() for feed in feeds)), "position"
     features = BusinessFeatures(tables)
     show_preview(features.enriched, order)
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,14 +15,18 @@ from pyspark.errors import PySparkException
 
 import starboard
 from starboard import Boosting, Folders, cli, preprocess, rank, train, train_and_rank
-from starboard.jobs.ingest import line_accounts
+from starboard.jobs import training
+from starboard.jobs.folders import raw_files
+from starboard.jobs.ingest import IncompleteExport, line_accounts
+from starboard.operators.features import FEATURES
 from starboard.plans import scoring
 from starboard.plans.shared_sql import CLEAN_TABLES, EXPORT
-from starboard.schemas import FEEDS
+from starboard.schemas import CORE_FEEDS, FEEDS
+from starboard.sources.csv_files import write_csv
 from starboard.sources.json_strict import MalformedFile
-from starboard.storage import publish, require_current
+from starboard.storage import find, publish, require_current
 from tests import samples
-from tests.support import assert_matches_sql, assert_rows, query_duckdb
+from tests.support import add_rows, assert_matches_sql, assert_rows, query_duckdb, write_warehouse
 
 FEW_TREES = Boosting(trees=3)
 
@@ -156,6 +162,82 @@ def test_a_restart_reuses_what_is_finished_and_redoes_the_rest(spark, folders):
     assert len(run()) == len(unbroken) + 1
 
 
+def test_a_csv_store_ranks_by_column_name_and_names_what_it_lacks(spark, folders):
+    train(spark, folders, boosting=FEW_TREES)
+    store, expected = folders.store(spark), rank(spark, folders, "restaurants").top.collect()
+    for feed, rows in zip(CORE_FEEDS, store.load_all()):
+        write_csv(rows.select(*reversed(rows.columns)), store.path(feed))
+    assert rank(spark, folders, "restaurants").top.collect() == expected
+
+    write_csv(store.load("business").drop("stars"), store.path("business"))
+    with pytest.raises(KeyError, match="Missing columns: stars"):
+        rank(spark, folders, "restaurants")
+
+
+def test_a_renamed_field_fails_training_and_replaces_nothing(spark, folders):
+    train(spark, folders, boosting=FEW_TREES)
+    before = _files(folders.processed), _files(folders.models)
+    reviews = Path(folders.raw, "export_review.json")
+    reviews.write_text(reviews.read_text().replace('"stars"', '"Stars"') + '{"stars": 5} x')
+    nulls = '{"user_id": null, "review_count": "n/a", "average_stars": NaN, "x": {"fans": 1}}'
+    Path(folders.raw, "export_user.json").write_text(nulls)
+    with pytest.raises(IncompleteExport, match="fields review.stars, user.fans$"):
+        train(spark, folders, boosting=FEW_TREES)
+    assert (_files(folders.processed), _files(folders.models)) == before
+
+
+def test_only_a_feeds_own_files_are_read(spark, tmp_path):
+    own = ["2025_review.json.gz", "a-review.jsonl", "review.json"]
+    for name in [*own, "review.json.bak", "preview.json", "reviews.json", ".old.review.json"]:
+        (tmp_path / name).touch()
+    assert [entry.name for entry in find(spark, raw_files(str(tmp_path), "review"))] == own
+
+
+def test_a_run_fits_what_training_fits_and_notices_new_parts_and_settings(
+    spark, folders, monkeypatch
+):
+    fitted, fit = [], training.fit_score_model
+
+    def recording(rows, boosting):
+        fitted.append(sorted(rows.select("business_id", *FEATURES).collect()))
+        return fit(rows, boosting)
+
+    monkeypatch.setattr(training, "fit_score_model", recording)
+    (parts := Path(folders.raw, "business.json")).mkdir()
+    _append(parts / "part-0", '{"business_id": "b6", "categories": "Bars"}')
+    train(spark, folders, boosting=FEW_TREES)
+    assert train_and_rank(spark, folders, "bars", boosting=FEW_TREES).top.count() == 2
+    assert fitted[0] == fitted[1] and fitted[1][1].review_text_avg_length == 2.0
+
+    _append(parts / "part-0", '{"business_id": "b7", "categories": "Bars"}')
+    assert train_and_rank(spark, folders, "bars", boosting=FEW_TREES).top.count() == 3
+    train_and_rank(spark, folders, "bars", boosting=Boosting(trees=2))
+    assert len(fitted) == 4
+
+
+def test_ranking_a_warehouse_fits_once_and_stores_its_histogram(spark, tmp_path, monkeypatch):
+    fit = Mock(wraps=partial(scoring.fit_score_model, boosting=FEW_TREES))
+    monkeypatch.setattr(scoring, "fit_score_model", fit)
+    data_dir, folder = write_warehouse(tmp_path / "data", **samples.EXAMPLE), str(tmp_path / "out")
+
+    def stored_counts() -> list[int]:
+        bins = spark.read.parquet(require_current(spark, f"{folder}/histogram"))
+        return [row.n for row in bins.orderBy("bin").collect()]
+
+    top = scoring.rank_category(spark, data_dir, "diners|gyms", folder)
+    assert [row.name for row in top.collect()] == ["Alpha Diner", "Gamma Gym"]
+    assert stored_counts() == [1, *[0] * 28, 1]
+    assert scoring.rank_category(spark, data_dir, "bars", folder).count() == 1
+    assert scoring.score_category(spark, data_dir, folder=folder).count() == 3
+    assert sum(stored_counts()) == 3
+    assert fit.call_count == 1
+
+    add_rows(data_dir, "businesses", [(9, "b9", "New Bar", 4.0, "Bars", 5)])
+    top = scoring.rank_category(spark, data_dir, "bars", folder)
+    assert {row.name for row in top.collect()} == {"Beta Bar", "New Bar"}
+    assert fit.call_count == 2
+
+
 def test_training_on_the_archived_export(spark, medium_dir):
     fitted = scoring.train_from_raw_dump(spark, medium_dir)
     ratings = f"""
