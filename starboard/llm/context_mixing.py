@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starboard.llm import batches
-from starboard.llm.tasks import annotate, gather
+from starboard.llm.tasks import annotate, cached_per_stage, gather
 from starboard.workspace import stage, tasks_for
 
 ORDERS = (0, 1, 2, 3, 4, 5)
@@ -226,7 +226,7 @@ def _fit_mixer(windows: DataFrame, distinct: int, states: Broadcast) -> np.ndarr
     return parameters
 
 
-@functools.lru_cache(maxsize=1)
+@cached_per_stage
 def _window_costs(states: Broadcast, packed_parameters: bytes) -> batches.Memo:
     """This worker's record of the bits that each window costs."""
     parameters = np.frombuffer(packed_parameters, np.float32)

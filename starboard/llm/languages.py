@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starboard.llm import batches
-from starboard.llm.tasks import annotate, gather
+from starboard.llm.tasks import annotate, cached_per_stage, gather
 from starboard.workspace import stage
 
 UNDETERMINED = "und"
@@ -131,7 +131,7 @@ class _Profiles:
         return pa.FixedSizeListArray.from_arrays(table.astype(np.float32).ravel(), table.shape[1])
 
 
-@functools.lru_cache(maxsize=1)
+@cached_per_stage
 def _word_scores(profiles: Broadcast) -> batches.Memo:
     languages = len(profiles.value.writes)
     return batches.Memo(profiles.value.describe, _REMEMBERED_SCORES // (languages + 1))

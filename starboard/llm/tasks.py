@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import gc
 import io
 import uuid
 import zipfile
@@ -10,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -21,6 +23,34 @@ from starboard.storage import write_file
 from starboard.workspace import scratch_folder
 
 
+# Spark's default of 64 MB is held several times over by the executor and again by its worker.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 15 << 20
+
+_stage_caches = []
+
+
+def cached_per_stage(build: Callable) -> Callable:
+    """Like ``functools.cache``, but a worker forgets when it moves on to another stage."""
+    _stage_caches.append(functools.cache(build))
+    return _stage_caches[-1]
+
+
+@functools.lru_cache(maxsize=1)
+def _enter_stage(stage_id: int) -> None:
+    for cache in _stage_caches:
+        cache.cache_clear()
+    gc.collect()
+
+
+def _worker_batches(texts: pa.Array, batch_bytes: int) -> Iterator[pa.Array]:
+    """The batches of a task's texts. Workers are reused, so they hand back what they freed."""
+    _enter_stage(TaskContext.get().stageId())
+    for batch in text_batches(texts, batch_bytes):
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        yield batch
+
+
 @functools.cache
 def _ship(application_id: str) -> None:
     package = Path(__file__).resolve().parents[1]
@@ -37,11 +67,15 @@ def _ship(application_id: str) -> None:
 
 
 def with_library(rows: DataFrame) -> DataFrame:
-    """Make sure that the executors of ``rows`` can import this library, installed there or not.
+    """Make sure that the executors of ``rows`` can run this library, installed there or not.
 
-    A library that was loaded from an archive came by ``--py-files`` and is there already.
+    A library that was loaded from an archive came by ``--py-files`` and is there already. Unless
+    the session sets a size for Arrow batches, it gets a smaller one than Spark's default.
     """
-    _ship(rows.sparkSession.sparkContext.applicationId)
+    spark = rows.sparkSession
+    _ship(spark.sparkContext.applicationId)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     return rows
 
 
@@ -82,7 +116,7 @@ def annotate(
 
     @F.arrow_udf(schema)
     def annotation(texts: pa.Array) -> pa.Array:
-        parts = [compute(batch).cast(kind) for batch in text_batches(texts, batch_bytes)]
+        parts = [compute(batch).cast(kind) for batch in _worker_batches(texts, batch_bytes)]
         return pa.chunked_array(parts, kind).combine_chunks()
 
     result = annotation(F.col(text).cast("string"))
@@ -100,7 +134,7 @@ def gather(
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
-            for texts in text_batches(batch["text"], batch_bytes):
+            for texts in _worker_batches(batch["text"], batch_bytes):
                 yield from compute(batch.slice(first, len(texts)))
                 first += len(texts)
 

@@ -21,7 +21,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 
 from starboard.llm import batches
-from starboard.llm.tasks import annotate
+from starboard.llm.tasks import annotate, cached_per_stage
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BATCH_BYTES = 8 << 20
@@ -170,7 +170,7 @@ class Encoder:
         return encoded.flatten().to_numpy(), batches.bounds_of(counts)
 
 
-@functools.lru_cache(maxsize=1)
+@cached_per_stage
 def encoder(path: str) -> Encoder:
     """This process's encoder for a ``.json`` (tokenizers) or ``.model`` (sentencepiece) file."""
     return Encoder(path)

@@ -13,8 +13,6 @@ is a single word, so that no neighbour dilutes the bytes that it saves.
 
 from __future__ import annotations
 
-import functools
-import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -26,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starboard.llm import batches
-from starboard.llm.tasks import annotate, private_name
+from starboard.llm.tasks import annotate, cached_per_stage, private_name
 
 # A window is a hit at each of these ratios of its toxic to its ordinary length that it meets.
 RATIOS = (0.9, 0.8, 0.7, 0.6)
@@ -146,18 +144,30 @@ class Dictionaries:
         return annotate(documents, text, compute, f"{name} array<int>", 2 * batches.BATCH_BYTES)
 
 
-@functools.lru_cache(maxsize=1)
+@cached_per_stage
 def _remembered_ratios(dictionaries: Dictionaries) -> batches.Memo:
     return batches.Memo(dictionaries.ratios(), _REMEMBERED_WINDOWS)
 
 
-def _usage(windows: batches.Words, chosen: np.ndarray) -> np.ndarray:
+def _running_words(*classes: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
+    """The words of all classes of texts, and each class as a sequence of their numbers."""
+    parts, ends = [], []
+    for texts in classes:
+        for windows in map(_windows, batches.text_batches(texts, 1 << 20)):
+            parts.append(pa.DictionaryArray.from_arrays(windows.ids, windows.distinct))
+        ends.append(sum(map(len, parts)))
+    joined = pa.chunked_array(parts, pa.dictionary(pa.int32(), pa.large_binary())).combine_chunks()
+    return joined.dictionary, np.split(joined.indices.to_numpy(), ends[:-1])
+
+
+def _usage(ids: np.ndarray, words: int) -> np.ndarray:
     """Between how many different neighbours each word stands, so that copies count once."""
-    ids = windows.ids[chosen[batches.owners(windows.bounds)]].astype(np.uint64)
-    neighbours = batches.scramble((np.roll(ids, 1) << np.uint64(32)) | np.roll(ids, -1))
-    uses = np.sort((ids << np.uint64(32)) | (neighbours >> np.uint64(32)))
-    words = uses[batches.runs(uses)[:-1]] >> np.uint64(32)
-    return np.bincount(words.astype(np.int64), minlength=len(windows.distinct))
+    uses = ids.astype(np.int64)
+    uses <<= 32
+    uses += (np.roll(ids, 1) * np.int32(0x61C88647) + np.roll(ids, -1)).view(np.uint32)
+    uses.sort()
+    again = uses[1:][uses[1:] == uses[:-1]] >> 32
+    return np.bincount(ids, minlength=words) - np.bincount(again, minlength=words)
 
 
 def _marked_words(words: pa.Array, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
@@ -185,7 +195,7 @@ def _marked_words(words: pa.Array, toxic: np.ndarray, ordinary: np.ndarray) -> n
 
 def _common_wording(words: pa.Array, size: int) -> bytes:
     """Zstandard's own choice of frequent fragments, or all of a text too short to choose from."""
-    text = b" ".join(words.to_numpy(zero_copy_only=False))
+    text = pc.binary_join(batches.lists(words.cast(pa.binary()), [0, len(words)]), b" ")[0].as_py()
     if len(text) <= 2 * size:
         return text
     step = size // 64
@@ -195,27 +205,28 @@ def _common_wording(words: pa.Array, size: int) -> bytes:
 
 
 def train_dictionaries(
-    texts: pa.Array, is_toxic: np.ndarray, training: Training = Training()
+    toxic_texts: pa.Array, ordinary_texts: pa.Array, training: Training = Training()
 ) -> Dictionaries:
     """Train both dictionaries on a sample of labelled texts.
 
     Ordinary words that merely resemble toxic ones would also compress better with the toxic
     dictionary. They are found by trying, and added to the ordinary one.
     """
-    windows = _windows(texts)
-    toxic, ordinary = _usage(windows, is_toxic), _usage(windows, ~is_toxic)
-    marked = _marked_words(windows.distinct, toxic, ordinary)[: training.max_words]
+    words, classes = _running_words(toxic_texts, ordinary_texts)
+    toxic, ordinary = (_usage(ids, len(words)) for ids in classes)
+    marked = _marked_words(words, toxic, ordinary)[: training.max_words]
 
-    def listed(words: np.ndarray) -> bytes:
-        return b"".join(b" %b \n" % word for word in windows.distinct.take(words).to_pylist())
+    def listed(chosen: np.ndarray) -> bytes:
+        return b"".join(b" %b \n" % word for word in words.take(chosen).to_pylist())
 
-    running = windows.ids[~is_toxic[batches.owners(windows.bounds)]]
-    running = running[~np.isin(running, marked)][: 16 * training.dictionary_bytes]
-    common = _common_wording(windows.distinct.take(running), training.dictionary_bytes)
+    # Zstandard asks for samples of about a hundred times the size of the dictionary.
+    running = classes[1][: 16 * training.dictionary_bytes]
+    running = words.take(running[~np.isin(running, marked)])
+    common = _common_wording(running, training.dictionary_bytes)
 
     ordinary[marked] = 0
     usual = np.argsort(-ordinary, kind="stable")[: np.count_nonzero(ordinary > 1)]
-    ratios = Dictionaries(listed(marked) + common, common).ratios()(windows.distinct.take(usual))
+    ratios = Dictionaries(listed(marked) + common, common).ratios()(words.take(usual))
     common = listed(usual[ratios.to_numpy() < 1][: training.max_words]) + common
     return Dictionaries(listed(marked) + common, common)
 
@@ -279,17 +290,15 @@ def fit_toxicity_model(
         F.make_valid_utf8(text).alias("text"), F.col(label).cast("int").alias("label")
     )
     sizes = dict(labelled.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
-    sampled = F.lit(False)
+    sampled, draw = F.lit(False), F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     for value, limit in enumerate((training.ordinary_bytes, training.toxic_bytes)):
         share = min(training.max_sample_share, limit / (sizes.get(value) or 1))
-        drawn = F.shiftrightunsigned(F.xxhash64("text"), 1) < math.floor(share * (2**63 - 1024))
-        sampled |= (F.col("label") == value) & drawn & (F.octet_length("text") <= limit)
-
-    sample = labelled.where(sampled).distinct().toArrow()
-    sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
-    sample = sample.take(np.random.default_rng(0).permutation(len(sample)))
-    is_toxic = sample["label"].to_numpy() == 1
-    dictionaries = train_dictionaries(sample["text"].combine_chunks(), is_toxic, training)
+        sampled |= (F.col("label") == value) & (draw < share) & (F.octet_length("text") <= limit)
+
+    sample = labelled.where(sampled).distinct().withColumn("draw", draw).toArrow()
+    sample = sample.sort_by([("label", "descending"), ("draw", "ascending")])
+    texts, toxic = sample["text"].combine_chunks(), int(sample["label"].to_numpy().sum())
+    dictionaries = train_dictionaries(texts[:toxic], texts[toxic:], training)
 
     # Hits are rounded to a few sizes here, which bounds the number of groups whatever the corpus.
     weighed = dictionaries.weigh(labelled.where(~sampled), "text", "evidence")
