@@ -33,6 +33,13 @@ def _roots(forest: DataFrame) -> DataFrame:
         forest = stage(relabel(forest, "component", forest), "forest")
 
 
+def compose(components: DataFrame | None, merges: DataFrame) -> DataFrame:
+    """The components of all nodes after ``merges``, which are components of components."""
+    if components is None:
+        return merges
+    return stage(relabel(components, "component", merges).union(merges), "components")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, from a stored table of pairs.
 
@@ -45,10 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         hooks = edges.groupBy("node").agg(F.min("component").alias("component"))
         roots = _roots(stage(hooks, "forest"))
-        if components is None:
-            components = roots
-        else:
-            components = stage(relabel(components, "component", roots).union(roots), "components")
+        components = compose(components, roots)
         contracted = relabel(relabel(edges, "node", roots), "component", roots)
         edges = stage(_downward(contracted).distinct(), "edges")
     return edges.limit(0) if components is None else components

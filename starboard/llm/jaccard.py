@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starboard.llm import batches
-from starboard.llm.components import connected_components, relabel
+from starboard.llm.components import compose, connected_components, relabel
 from starboard.llm.prefix_index import build_index
 from starboard.llm.shingles import Similarity, shingle_sets
 from starboard.llm.tasks import annotate, private_name
@@ -29,7 +29,7 @@ from starboard.operators.skew import HotKeys, broadcast_if_small, lookup
 from starboard.workspace import stage
 
 # Pivots are tried while there are more open pairs than this per index entry, and while they help.
-_PAIRS_PER_ENTRY = 4
+_PAIRS_PER_ENTRY = 16
 _TILE_SIDE = 512
 _SKETCH_WORDS = 8
 
@@ -147,14 +147,13 @@ class JaccardJoin:
             rows = rows.union(top_rows(copies, [content], 1, [key], rank).drop(rank))
         return rows.drop(key)
 
-    def _components(self) -> DataFrame:
-        """The ``component`` of every linked ``node`` but the smallest of each."""
+    def _components(self) -> DataFrame | None:
+        """The ``component`` of every linked ``node`` but the smallest; None without candidates."""
         sets = self._sets.where(F.col("size") > 0)
         texts = self._fetch(sets.select("first", "node"), self._text)
         entries = stage(build_index(texts, sets, self._similarity), "index")
         entries = entries.withColumn("component", F.col("node"))
-        components = entries.select("node", "component").limit(0)
-        contents, pairs_before = None, math.inf
+        components, contents, pairs_before = None, None, math.inf
         while True:
             signatures = stage(_open_signatures(entries, self._similarity), "signatures")
             open_pairs = F.sum(F.col("count").cast("double") * F.col("outside"))
@@ -173,11 +172,14 @@ class JaccardJoin:
             else:
                 candidates = others.select(*_as_pairs("node", "pivot"))
             links = self._verify(stage(candidates.distinct(), "candidates"), contents)
-            components = connected_components(stage(links, "links").union(components))
+            if components is not None:
+                links = relabel(relabel(links, "left", components), "right", components)
+            merges = connected_components(stage(links, "links"))
+            components = compose(components, merges)
             if is_last:
                 return components
             entries = others.select("signature", "node", "size", "reach", "component")
-            entries, pairs_before = stage(relabel(entries, "component", components), "index"), pairs
+            entries, pairs_before = stage(relabel(entries, "component", merges), "index"), pairs
 
     def _contents(self, nodes: DataFrame) -> DataFrame:
         """The ``shingles`` of these nodes, and a ``sketch`` in which each shingle flips one bit."""
@@ -248,9 +250,10 @@ class JaccardJoin:
             pairs = HotKeys.find(candidates, [side]).join(pairs, sets, "inner")
         return pairs.where(linked("left_set", "right_set")).select("left", "right")
 
-    def _first_rows(self, components: DataFrame) -> DataFrame:
+    def _first_rows(self, components: DataFrame | None) -> DataFrame:
         """Per set its ``fingerprint``, its ``own_first`` row and the ``first`` of its class."""
         sets = self._sets.select("fingerprint", F.col("first").alias("own_first"), "node")
-        sets = stage(relabel(sets, "node", components), "labelled")
+        if components is not None:
+            sets = stage(relabel(sets, "node", components), "labelled")
         firsts = sets.groupBy("node").agg(F.min("own_first").alias("first"))
         return lookup(sets, firsts, "node", how="inner").drop("node")
