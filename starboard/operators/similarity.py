@@ -4,13 +4,16 @@ Every business is entered under a few cells, the entries are cut into tiles of b
 each tile yields the nearest few for its businesses. The work grows linearly with the number of
 businesses, even if a third of them read exactly alike.
 
-The first cells are a business's most distinctive terms. An exact search for a few probes then
-measures how good the result is. While it falls short, the search is repeated with each
-business's neighbours as its cells, since businesses that share a neighbour tend to be close.
+The first cells are a business's most distinctive terms, and a cell that outgrows a tile is
+divided by its businesses' next terms, so the division gets finer as the data grows. An exact
+search for a few probes then measures how good the result is. While it falls short, the search is
+repeated with each business's neighbours as its cells, since businesses that share a neighbour
+tend to be close, and with twice as many of them whenever progress is slow. It never gives up.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 from collections.abc import Callable, Iterator
@@ -43,7 +46,6 @@ class Search:
     probes: int = 256
     # The share of the returned neighbours that must be among twice as many true nearest ones.
     wanted_recall: float = 0.9
-    max_refinements: int = 6
 
 
 DEFAULT_SEARCH = Search()
@@ -82,7 +84,10 @@ def _densifier(dimensions: int) -> Callable[[pa.RecordBatch], np.ndarray]:
 
 
 def _under_distinctive_terms(vectors: DataFrame, dimensions: int, cells: int) -> DataFrame:
-    """Enter each business under the terms in which it most exceeds the mean business."""
+    """Enter each business under the terms in which it most exceeds the mean business.
+
+    An entry's ``detail`` is the business's other such terms, the most distinctive first.
+    """
     mass, businesses = F.col("mass"), vectors.count()
     per_term = vectors.select(mass, F.inline(F.arrays_zip("terms", "weights"))).groupBy("terms")
     sums = dict(per_term.agg(F.sum(F.col("weights") / mass)).collect())
@@ -91,13 +96,16 @@ def _under_distinctive_terms(vectors: DataFrame, dimensions: int, cells: int) ->
         "terms", "weights", lambda term, w: F.struct(mean[term] - w / mass, term.alias("term"))
     )
     distinctive = F.slice(F.sort_array(shortfalls), 1, cells)["term"]
-    return vectors.select("business_id", mass, F.explode(distinctive).alias("cell"))
+    entries = vectors.select("business_id", mass, distinctive.alias("detail"))
+    entries = entries.withColumn("cell", F.explode_outer("detail"))
+    return entries.withColumn("detail", F.array_remove("detail", F.col("cell")))
 
 
 def _under_neighbours(links: DataFrame) -> DataFrame:
     """Enter each business under itself and under each of its neighbours."""
     cells = F.array(F.col("neighbour_id"), F.when(F.col("rank") == 1, F.col("business_id")))
-    return links.select("business_id", "mass", F.explode(F.array_compact(cells)).alias("cell"))
+    entries = links.select("business_id", "mass", F.explode(F.array_compact(cells)).alias("cell"))
+    return entries.withColumn("detail", F.lit(0))
 
 
 def _seat_in_tiles(entries: DataFrame, search: Search, seed: int) -> DataFrame:
@@ -107,7 +115,7 @@ def _seat_in_tiles(entries: DataFrame, search: Search, seed: int) -> DataFrame:
     its heaviest businesses join all of them as guests: they are found there, but do not search.
     """
     shuffled = F.xxhash64("business_id", "cell", F.lit(seed))
-    placed = number_rows(materialize(entries), ["cell", shuffled, "business_id"], "place")
+    placed = number_rows(materialize(entries), ["cell", "detail", shuffled, "business_id"], "place")
     total = placed.count()
     size = total / math.ceil(total / search.tile_size)
     seats = placed.withColumn("tile", F.floor((F.col("place") - 1) / size))
@@ -123,6 +131,14 @@ def _seat_in_tiles(entries: DataFrame, search: Search, seed: int) -> DataFrame:
     return materialize(everyone.groupBy("business_id", "tile").agg(F.min("guest").alias("guest")))
 
 
+def _seat_with_every_block(vectors: DataFrame, blocks: int) -> DataFrame:
+    """One tile for every two blocks of businesses, in which no neighbour can be missed."""
+    own, other = F.pmod(F.xxhash64("business_id"), F.lit(blocks)), F.col("other")
+    seats = vectors.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    tile = F.least(own, other) * blocks + F.greatest(own, other)
+    return materialize(seats.select("business_id", tile.alias("tile"), F.lit(False).alias("guest")))
+
+
 def _nearest_in_tiles(
     seats: DataFrame, vectors: DataFrame, dimensions: int, count: int
 ) -> DataFrame:
@@ -181,28 +197,35 @@ def _probe_exactly(vectors: DataFrame, dimensions: int, probes: int, depth: int)
 def nearest_neighbours(
     vectors: DataFrame, dimensions: int, count: int, search: Search = DEFAULT_SEARCH
 ) -> DataFrame:
-    """For each of the ``business_vectors``, ``count`` close others with their true cosines."""
-    vectors, kept = materialize(vectors), max(count, search.cells)
-    shown = ("business_id", "rank", "neighbour_id", "similarity")
-    if vectors.count() < 2:
+    """For each of the ``business_vectors``, ``count`` close others with their true cosines.
+
+    No result is returned that measures below ``wanted_recall``. Vectors without any structure
+    widen the search until an exact one in blocks costs no more, and that one ends it.
+    """
+    vectors, width = materialize(vectors), max(count, search.cells)
+    shown, businesses = ("business_id", "rank", "neighbour_id", "similarity"), vectors.count()
+    if businesses < 2:
         return small_table(vectors.sparkSession, [], f"{_LINKS}, rank int").select(*shown)
     bars = _probe_exactly(vectors, dimensions, search.probes, 2 * count)
     is_close = (F.col("similarity") >= F.col("bar") - 1e-9).cast("int")
 
     entries, links = _under_distinctive_terms(vectors, dimensions, search.cells), None
-    for attempt in range(1 + search.max_refinements):
-        seats = _seat_in_tiles(entries, search, attempt)
-        found = _nearest_in_tiles(seats, vectors, dimensions, kept)
-        links = _best_links(found if links is None else found.union(links.drop("rank")), kept)
+    blocks, before = math.ceil(2 * businesses / search.tile_size), 0.0
+    for attempt in itertools.count():
+        if is_exact := attempt > 0 and width >= blocks:
+            seats = _seat_with_every_block(vectors, blocks)
+        else:
+            seats = _seat_in_tiles(entries, search, attempt)
+        found = _nearest_in_tiles(seats, vectors, dimensions, max(count, search.cells))
+        links = _best_links(found if links is None else found.union(links.drop("rank")), 2 * width)
         result = links.where(F.col("rank") <= count).select(*shown)
         recall = result.join(F.broadcast(bars), "business_id").agg(F.avg(is_close)).first()[0]
         logger.info("Pass %d finds close neighbours in %.0f%% of cases", attempt + 1, 100 * recall)
-        if recall >= search.wanted_recall:
-            break
-        entries = _under_neighbours(links)
-    else:
-        logger.warning("The search stayed at a recall of %.2f; give it more cells or hubs", recall)
-    return result
+        if is_exact or recall >= search.wanted_recall:
+            return result
+        if recall - before < search.wanted_recall - recall:
+            width *= 2
+        entries, before = _under_neighbours(links.where(F.col("rank") <= width)), recall
 
 
 def similar_businesses(
