@@ -5,6 +5,10 @@ Both append through Spark's Parquet sink, whose log makes every batch visible ex
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,22 +22,25 @@ from starboard.sources.json_lines import records
 from starboard.sources.warehouse import FILES_PER_BATCH
 from starboard.streaming.live_table import LiveTable
 
-# The copies of one review are thinned out in this many tasks before they meet in one.
-_COPY_SALTS = 64
-
 _SCORED = "review_id string, business_id string, stars double, predicted_stars double"
 
 
 def arriving_lines(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of each ``line`` under ``path``, with its ``file`` and the ``block`` in it."""
+    """A stream of each ``line`` under ``path``, with its ``file``."""
     files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path)
-    return files.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
+    return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+
+
+def _thin_out(rows: DataFrame, key: str) -> DataFrame:
+    """Drop copies that a task reads close together, so that a flood of them is never shuffled."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return rows.mapInArrow(first_copies, rows.schema)
 
 
 class ReviewIntake(LiveTable):
@@ -43,16 +50,11 @@ class ReviewIntake(LiveTable):
     """
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        review, bad_line = F.to_json(F.struct(*REVIEW.names)), F.concat_ws("\n", "file", "line")
-        identity = F.when(F.col("status") == KEPT, review).otherwise(bad_line)
-        first_copies = (
-            sort_out(lines, "review")
-            .withColumn("digest", F.unhex(F.sha2(identity, 256)))
-            .withColumn("salt", F.pmod(F.xxhash64("file", "block"), _COPY_SALTS))
-            .dropDuplicates(["digest", "salt"])
-            .dropDuplicates(["digest"])
-            .drop("digest", "salt", "block")
-        )
+        # A skipped line is a copy of nothing, so that each one reaches the quarantine.
+        review = F.to_json(F.struct(*REVIEW.names))
+        identity = F.when(F.col("status") == KEPT, review).otherwise(F.expr("uuid()"))
+        digested = sort_out(lines, "review").withColumn("digest", F.unhex(F.sha2(identity, 256)))
+        first_copies = _thin_out(digested, "digest").dropDuplicates(["digest"]).drop("digest")
         sink = first_copies.writeStream.format("parquet").partitionBy("status")
         return sink.option("path", f"{self.folder}/table")
 
@@ -64,7 +66,7 @@ class ReviewIntake(LiveTable):
         return self._stored().where(F.col("status") == KEPT).select(*REVIEW.names)
 
     def quarantine(self) -> DataFrame:
-        """The distinct malformed lines and incomplete records of each file."""
+        """Every malformed line and incomplete record, repeats included, with its file."""
         skipped = self._stored().where(F.col("status") != KEPT)
         return skipped.select("file", "status", "reason", "line")
 

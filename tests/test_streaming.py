@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -154,12 +155,17 @@ def _deliver_lines(spark, tmp_path, table):
 def test_intake_stores_each_review_once_and_sets_the_rest_aside(spark, awkward_dir, tmp_path):
     intake = ReviewIntake(spark, str(tmp_path / "live"))
     lines = _deliver_lines(spark, tmp_path, intake)
+    replay = intake.follow(arriving_lines(spark, str(tmp_path / "inbox")), interval="0 seconds")
+    replay.processAllAvailable()
+    replay.stop()
+    assert len(replay.recentProgress[0]["stateOperators"]) == 1
     assert_matches_sql(intake.read(), awkward_dir, live_sql.DISTINCT_EXPORTED_REVIEWS)
 
     warehouse = Warehouse(spark, awkward_dir)
     kept = warehouse.export_lines("review").join(warehouse.export_records("review"), "line_no")
     skipped = intake.quarantine().collect()
-    assert {row.line for row in skipped} == set(lines) - {row.line for row in kept.collect()}
+    expected = Counter(lines) - Counter(row.line for row in kept.collect())
+    assert Counter(row.line for row in skipped) == expected and max(expected.values()) > DELIVERIES
     assert {row.status for row in skipped} == {"malformed", "incomplete"}
     assert all(row.reason for row in skipped)
 
