@@ -28,7 +28,6 @@ Point = tuple[float, ...]
 
 _POINTS_PER_TASK = 250_000
 _SETTLED = 1e-9
-_STARTS = ("k-means||", "random", "random", "random", "random", "random")
 _SUMMARY = f"cluster int, members bigint, {' double, '.join(CENTRE_COLUMNS)} double, cost double"
 
 
@@ -76,34 +75,35 @@ class UserPoints:
         self._points, self.distinct = lay_out(weighted, ENGAGEMENT, _POINTS_PER_TASK)
 
     def kmeans(self, k: int, seed: int = 42) -> list[Point]:
-        """Up to ``k`` centres in ascending order. A start that leaves one unused is replaced."""
+        """Up to ``k`` centres in ascending order, each of which is the nearest to some point."""
         if self.distinct <= k:
             return sorted(map(tuple, self._points.select(*ENGAGEMENT).collect()))
         assembler = VectorAssembler(inputCols=list(ENGAGEMENT), outputCol="features")
         vectors = assembler.transform(self._points)
-        for attempt, start in enumerate(_STARTS):
-            model = KMeans(
-                k=k,
-                weightCol="count",
-                initMode=start,
-                seed=seed + attempt,
-                maxIter=MAX_ITERATIONS,
-                tol=_SETTLED,
-            ).fit(vectors)
-            if all(model.summary.clusterSizes):
-                break
-        return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+        estimator = KMeans(k=k, weightCol="count", seed=seed, maxIter=MAX_ITERATIONS, tol=_SETTLED)
+        model = estimator.fit(vectors)
+        found = zip(model.clusterCenters(), model.summary.clusterSizes)
+        return self.fill_up([tuple(centre.tolist()) for centre, size in found if size], k)
+
+    def fill_up(self, centres: Sequence[Point], k: int) -> list[Point]:
+        """Add the points furthest from any centre until ``k`` are in use. Each lowers the cost."""
+        while len(centres) < k:
+            distance = F.expr(f"array_min({_distances_sql(centres)})")
+            furthest = self._points.orderBy(distance.desc(), *ENGAGEMENT).first()
+            centres = self._settle([*centres, furthest[: len(ENGAGEMENT)]])
+            centres = [centres[used] for used in self._per_cluster(centres, F.count("*"))]
+        return sorted(centres)
 
     def kmeans_from_fixed_start(self) -> list[Point]:
-        """Three centres that start at the first, the middle and the last distinct point.
-
-        Spark ML takes no starting centres, so each iteration is one aggregation here.
-        """
+        """Three centres that start at the first, the middle and the last distinct point."""
         if self.distinct < CLUSTERS:
             return []
         places = F.col("place").isin(1, self.distinct // 2 + 1, self.distinct)
         starts = number_rows(self._points, ENGAGEMENT, "place").where(places)
-        centres = sorted(map(tuple, starts.select(*ENGAGEMENT).collect()))
+        return self._settle(sorted(map(tuple, starts.select(*ENGAGEMENT).collect())))
+
+    def _settle(self, centres: list[Point]) -> list[Point]:
+        """Spark ML takes no starting centres, so each iteration is one aggregation here."""
         means = [_weighted_mean(name) for name in ENGAGEMENT]
         for _ in range(MAX_ITERATIONS):
             found = self._per_cluster(centres, *means)

@@ -79,3 +79,9 @@ def test_fixed_start_centres_are_identical_for_any_partitioning(spark, small_dir
 @pytest.mark.parametrize("query", [users.user_clusters, users.user_cluster_count_sweep])
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_missing_centres_are_made_up_from_the_furthest_points(spark):
+    figures = [(count, 3.0, 0) for count in (0, 2, 100, 102, 1_000)]
+    points = clusters.UserPoints(spark.createDataFrame(figures, list(clusters.ENGAGEMENT)))
+    assert points.fill_up([(0.0, 3.0, 0.0)], 3) == [(count, 3.0, 0.0) for count in (1, 101, 1_000)]
