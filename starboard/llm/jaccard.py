@@ -12,6 +12,7 @@ just the pairs that still lie in different classes are looked at, and none of th
 from __future__ import annotations
 
 import math
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from starboard.workspace import stage
 _PAIRS_PER_ENTRY = 16
 _TILE_SIDE = 512
 _SKETCH_WORDS = 8
+_SIDES = ("left", "right")
 
 
 def _row_key(id: str, text: str) -> Column:
@@ -62,10 +64,25 @@ def _open_signatures(entries: DataFrame, similarity: Similarity) -> DataFrame:
     return signatures.where(F.col("usable") & (F.col("outside") > 0)).drop("usable")
 
 
-def _as_pairs(node: str, other: str) -> list[Column]:
+def _under(entries: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The entries of these signatures, with what is known about each signature."""
+    hot = HotKeys.among(signatures.select(F.xxhash64("signature"), "count"), ["signature"])
+    return stage(hot.join(entries, signatures, "inner"), "entries")
+
+
+def _as_pairs(node: Column | str, other: Column | str) -> list[Column]:
     return [F.least(node, other).alias("left"), F.greatest(node, other).alias("right")]
 
 
+def _with_both_ends(pairs: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name`` of the left and of the right node to stored pairs."""
+    joined = pairs
+    for side in _SIDES:
+        end = nodes.select("node", name).toDF(side, f"{side}_{name}")
+        joined = HotKeys.find(pairs, [side]).join(joined, end, "inner")
+    return joined
+
+
 class JaccardJoin:
     """The classes of ``documents``: groups that are connected by links of a ``similarity``.
 
@@ -86,23 +103,47 @@ class JaccardJoin:
         self._key, self._text = _row_key(id, text), F.col(text).alias("text")
         self._rows = stage(self._fingerprints(), "fingerprints")
         self._sets = stage(self._distinct_sets(), "sets")
-        self._classes = stage(self._first_rows(self._components()), "classes")
+        filled = self._sets.where(F.col("size") > 0)
+        texts = self._fetch(filled.select("first", "node"), self._text)
+        index = stage(build_index(texts, filled, similarity), "index")
+        self._index = index.withColumn("component", F.col("node"))
 
     def classes(self) -> DataFrame:
         """Per row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in its class."""
-        hot = HotKeys.among(self._sets.select(F.xxhash64("fingerprint"), "count"), ["fingerprint"])
-        joined = hot.join(self._rows, self._classes.select("fingerprint", "first"))
-        return joined.select(
-            F.col("key")[0].alias("doc_id"),
-            F.col("size").alias("n_shingles"),
-            F.col("first.key")[0].alias("component_id"),
-        )
+        return self._per_row(self._classes, F.col("first.key")[0].alias("component_id"))
 
     def representatives(self) -> DataFrame:
         """The one row of each class that has the smallest id, with all its columns."""
         firsts = self._classes.where(F.col("first") == F.col("own_first")).select("first")
         return self._fetch(firsts, F.col("*"))
 
+    def members(self) -> DataFrame:
+        """Per row ``doc_id``, ``n_shingles`` and ``set_id``, the smallest id with an equal set."""
+        return self._per_row(self._sets, F.col("first.key")[0].alias("set_id"))
+
+    def links(self) -> DataFrame:
+        """Every linked pair of different sets, once: ``set_id``, ``other_id`` and ``jaccard``.
+
+        Unlike the classes, this grows with the square of a group of near copies.
+        """
+        ids = [F.col(f"{side}_first.key")[0] for side in _SIDES]
+        pairs = _with_both_ends(self._all_links, self._sets, "first")
+        return pairs.select(*_as_pairs(*ids), "jaccard").toDF("set_id", "other_id", "jaccard")
+
+    def link_counts(self) -> DataFrame:
+        """Per row ``doc_id``, ``n_shingles`` and ``n_links``, the other rows it is linked with."""
+        pairs = _with_both_ends(self._all_links, self._sets, "count")
+        copies = F.when(F.col("size") > 0, F.col("count") - 1).otherwise(0).alias("rows")
+        partners = self._sets.select("node", copies).union(pairs.select("left", "right_count"))
+        totals = partners.union(pairs.select("right", "left_count")).groupBy("node").sum("rows")
+        return self._per_row(self._sets.join(totals, "node"), F.col("sum(rows)").alias("n_links"))
+
+    def _per_row(self, sets: DataFrame, figure: Column) -> DataFrame:
+        hot = HotKeys.among(self._sets.select(F.xxhash64("fingerprint"), "count"), ["fingerprint"])
+        named = F.col("key")[0].alias("doc_id"), F.col("size").alias("n_shingles")
+        rows = self._rows.select("fingerprint", *named)
+        return hot.join(rows, sets.select("fingerprint", figure)).drop("fingerprint")
+
     def _fingerprints(self) -> DataFrame:
         """Per row its ``key``, a ``number``, and the ``size`` and ``fingerprint`` of its set."""
         words = self._similarity.words
@@ -149,21 +190,16 @@ class JaccardJoin:
 
     def _components(self) -> DataFrame | None:
         """The ``component`` of every linked ``node`` but the smallest; None without candidates."""
-        sets = self._sets.where(F.col("size") > 0)
-        texts = self._fetch(sets.select("first", "node"), self._text)
-        entries = stage(build_index(texts, sets, self._similarity), "index")
-        entries = entries.withColumn("component", F.col("node"))
-        components, contents, pairs_before = None, None, math.inf
+        entries, components, contents, pairs_before = self._index, None, None, math.inf
         while True:
             signatures = stage(_open_signatures(entries, self._similarity), "signatures")
             open_pairs = F.sum(F.col("count").cast("double") * F.col("outside"))
             count, pairs = signatures.agg(F.sum("count"), open_pairs).first()
             if not count:
                 return components
-            hot = HotKeys.among(signatures.select(F.xxhash64("signature"), "count"), ["signature"])
-            entries = stage(hot.join(entries, signatures, "inner"), "entries")
+            entries = _under(entries, signatures)
             if contents is None:
-                contents = stage(self._contents(entries.select("node").distinct()), "shingles")
+                contents = self._contents(entries)
 
             is_last = not _PAIRS_PER_ENTRY * count < pairs < pairs_before / 2
             others = entries.where(F.col("node") != F.col("pivot"))
@@ -171,18 +207,26 @@ class JaccardJoin:
                 candidates = self._remaining_pairs(entries, contents)
             else:
                 candidates = others.select(*_as_pairs("node", "pivot"))
-            links = self._verify(stage(candidates.distinct(), "candidates"), contents)
+            links = self._verify(candidates, contents).select(*_SIDES)
             if components is not None:
-                links = relabel(relabel(links, "left", components), "right", components)
-            merges = connected_components(stage(links, "links"))
+                ends = relabel(relabel(links, "left", components), "right", components)
+                links = stage(ends, "links")
+            merges = connected_components(links)
             components = compose(components, merges)
             if is_last:
                 return components
             entries = others.select("signature", "node", "size", "reach", "component")
             entries, pairs_before = stage(relabel(entries, "component", merges), "index"), pairs
 
-    def _contents(self, nodes: DataFrame) -> DataFrame:
-        """The ``shingles`` of these nodes, and a ``sketch`` in which each shingle flips one bit."""
+    @cached_property
+    def _all_links(self) -> DataFrame:
+        signatures = stage(_open_signatures(self._index, self._similarity), "signatures")
+        entries = _under(self._index, signatures)
+        contents = self._contents(entries)
+        return self._verify(self._remaining_pairs(entries, contents), contents)
+
+    def _contents(self, entries: DataFrame) -> DataFrame:
+        """Each node's ``shingles``, and a ``sketch`` in which every shingle flips one bit."""
         words = self._similarity.words
 
         def describe(texts: pa.Array) -> pa.StructArray:
@@ -194,9 +238,10 @@ class JaccardJoin:
             sketches = batches.lists(np.packbits(odd).view(np.int64), each)
             return batches.struct(shingles=batches.cut(shingles, 8 * bounds), sketch=sketches)
 
+        nodes = entries.select("node").distinct()
         wanted = stage(self._sets.join(nodes, "node").select("first", "node"), "wanted")
         texts, columns = self._fetch(wanted, self._text), "shingles binary, sketch array<long>"
-        return annotate(texts, "text", describe, columns, 1 << 20).drop("text")
+        return stage(annotate(texts, "text", describe, columns, 1 << 20).drop("text"), "shingles")
 
     def _remaining_pairs(self, entries: DataFrame, contents: DataFrame) -> DataFrame:
         """The pairs across classes under a signature that no exact bound rules out.
@@ -232,28 +277,29 @@ class JaccardJoin:
         return pairs.select(*_as_pairs("a.node", "b.node"))
 
     def _verify(self, candidates: DataFrame, contents: DataFrame) -> DataFrame:
-        """The candidate pairs whose whole sets are similar enough."""
+        """The distinct candidates whose whole sets are similar enough, with their ``jaccard``."""
         similarity = self._similarity
 
-        @F.arrow_udf("boolean")
-        def linked(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            verdicts = []
-            for left, right in zip(lefts, rights):
-                one, other = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                verdicts.append(similarity.links(shared, len(one), len(other)))
-            return pa.array(verdicts, pa.bool_())
-
-        pairs = candidates
-        for side in ("left", "right"):
-            sets = contents.select("node", "shingles").toDF(side, f"{side}_set")
-            pairs = HotKeys.find(candidates, [side]).join(pairs, sets, "inner")
-        return pairs.where(linked("left_set", "right_set")).select("left", "right")
-
-    def _first_rows(self, components: DataFrame | None) -> DataFrame:
+        @F.arrow_udf("double")
+        def jaccard_if_linked(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+            counts = np.empty((len(lefts), 3), np.int64)
+            for row, sides in enumerate(zip(lefts, rights)):
+                one, other = (np.frombuffer(side.as_buffer(), np.uint64) for side in sides)
+                common = np.intersect1d(one, other, assume_unique=True)
+                counts[row] = len(common), len(one), len(other)
+            shared, size, other_size = counts.T
+            apart = ~similarity.links(shared, size, other_size)
+            return pa.array(shared / (size + other_size - shared), mask=apart)
+
+        pairs = _with_both_ends(stage(candidates.distinct(), "candidates"), contents, "shingles")
+        jaccard = jaccard_if_linked("left_shingles", "right_shingles").alias("jaccard")
+        return stage(pairs.select(*_SIDES, jaccard), "verified").dropna()
+
+    @cached_property
+    def _classes(self) -> DataFrame:
         """Per set its ``fingerprint``, its ``own_first`` row and the ``first`` of its class."""
         sets = self._sets.select("fingerprint", F.col("first").alias("own_first"), "node")
-        if components is not None:
+        if (components := self._components()) is not None:
             sets = stage(relabel(sets, "node", components), "labelled")
         firsts = sets.groupBy("node").agg(F.min("own_first").alias("first"))
-        return lookup(sets, firsts, "node", how="inner").drop("node")
+        return stage(lookup(sets, firsts, "node", how="inner").drop("node"), "classes")

@@ -117,6 +117,21 @@ def test_classes_are_those_of_all_pairs(spark, similarity):
     assert_rows(found, brute_force(texts, similarity))
 
 
+def test_links_members_and_link_counts_are_those_of_all_pairs(spark):
+    texts = [*ODD_TEXTS, *drifting_copies(4)]
+    join = JaccardJoin(documents(spark, texts), Similarity(2, 0.8, class_limits=(2, 8)))
+    sets = [shingles_of(text, 2) for text in texts]
+    firsts = [sets.index(own) if own else number for number, own in enumerate(sets)]
+    assert_rows(join.members().drop("n_shingles"), enumerate(firsts))
+
+    pairs = itertools.combinations(sorted(set(firsts)), 2)
+    linked = [(a, b) for a, b in pairs if are_linked(sets[a], sets[b], 0.8)]
+    expected = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in linked]
+    assert_rows(join.links(), expected)
+    counts = [sum(are_linked(own, other, 0.8) for other in sets) - bool(own) for own in sets]
+    assert_rows(join.link_counts().drop("n_shingles"), enumerate(counts))
+
+
 def test_the_threshold_itself_links_and_so_do_very_long_texts(spark):
     words, long = [f"w{n}" for n in range(100)], prose(random.Random(2), 150_000)
     texts = [" ".join(words), " ".join(words[:90]), " ".join(words[11:]), long, f"{long} more"]
@@ -131,7 +146,7 @@ def test_crowds_of_near_copies_are_joined_without_their_pairs(spark, monkeypatch
     verified, verify = [], JaccardJoin._verify
 
     def counting(join, candidates, contents):
-        verified.append(candidates.count())
+        verified.append(candidates.distinct().count())
         return verify(join, candidates, contents)
 
     monkeypatch.setattr(JaccardJoin, "_verify", counting)
@@ -163,6 +178,7 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
 def test_no_rows(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.classes().collect() == join.representatives().collect() == []
+    assert join.links().collect() == join.link_counts().collect() == []
 
 
 def test_components_of_a_long_path_a_hub_and_random_links(spark):
