@@ -7,6 +7,9 @@ is not toxic, but falls to the quality rules; no documents give no sequences.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starboard.llm.corpus import Corpus
@@ -15,6 +18,8 @@ from starboard.llm.mixing import mix_sources
 from starboard.llm.queries import packing_plan
 from starboard.llm.repetition import check_repetition
 from starboard.llm.tasks import keeping_columns
+from starboard.session import build_session
+from starboard.storage import write_parquet
 from starboard.workspace import stage
 
 
@@ -59,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and store its packing plan."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder of the tables documents and labels")
+    parser.add_argument("output", help="new folder for the result")
+    args = parser.parse_args(argv)
+    write_parquet(run(build_session(), args.corpus), args.output)
+
+
+if __name__ == "__main__":
+    main()
