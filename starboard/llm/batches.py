@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 
 BATCH_BYTES = 4 << 20
 _ROW_BYTES = 128
+_MAX_MEMO_PARTS = 256
 
 
 def byte_table(members: bytes) -> np.ndarray:
@@ -156,29 +157,34 @@ def split_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
 class Memo:
     """Remembers what a costly function of an array gave for each distinct element.
 
-    Beyond ``capacity`` elements it forgets the later half; frequent elements tend to come early.
+    What one call added stays a part of its own, so the whole is never copied. Beyond ``capacity``
+    elements the later half of the parts is forgotten; frequent elements tend to come early.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int) -> None:
         self._compute = compute
         self._capacity = capacity
-        self._keys = self._values = None
+        self._keys: list[pa.Array] = []
+        self._values: list[pa.Array] = []
 
     def __call__(self, distinct: pa.Array) -> pa.Array:
         """The values of elements among which none is repeated."""
-        if self._keys is None:
-            self._keys, self._values = distinct, self._compute(distinct)
-            return self._values
-        if len(self._keys) > self._capacity:
-            half = self._capacity // 2
-            self._keys, self._values = self._keys[:half], self._values[:half]
-        asked_at = pc.index_in(self._keys, value_set=distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_at >= 0)
+        if sum(map(len, self._keys)) > self._capacity or len(self._keys) > _MAX_MEMO_PARTS:
+            half = len(self._keys) // 2
+            del self._keys[half:], self._values[half:]
+        asked_at = pc.index_in(pa.chunked_array(self._keys, distinct.type), value_set=distinct)
+        found = []
+        for first, values in zip(bounds_of(list(map(len, self._values))), self._values):
+            is_asked = asked_at.slice(first, len(values)).is_valid()
+            found.append(values.filter(is_asked.combine_chunks()))
+        known = asked_at.drop_null().to_numpy()
         slots = np.full(len(distinct), -1)
-        slots[asked_at[known]] = known
-        if len(new := np.flatnonzero(slots < 0)):
-            slots[new] = len(self._keys) + np.arange(len(new))
+        slots[known] = np.arange(len(known))
+        new = np.flatnonzero(slots < 0)
+        if len(new) or not found:
+            slots[new] = len(known) + np.arange(len(new))
             keys = distinct.take(new)
-            values = pa.concat_arrays([self._values, self._compute(keys)])
-            self._keys, self._values = pa.concat_arrays([self._keys, keys]), values
-        return self._values.take(slots)
+            found.append(self._compute(keys))
+            self._keys.append(keys)
+            self._values.append(found[-1])
+        return pa.concat_arrays(found).take(slots)

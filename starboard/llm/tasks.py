@@ -45,10 +45,9 @@ def _enter_stage(stage_id: int) -> None:
 def _worker_batches(texts: pa.Array, batch_bytes: int) -> Iterator[pa.Array]:
     """The batches of a task's texts. Workers are reused, so they hand back what they freed."""
     _enter_stage(TaskContext.get().stageId())
-    for batch in text_batches(texts, batch_bytes):
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
-        yield batch
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return text_batches(texts, batch_bytes)
 
 
 @functools.cache
@@ -105,7 +104,7 @@ def spread_key(rows: DataFrame, id: str) -> Column:
 
 def annotate(
     rows: DataFrame,
-    text: str,
+    text: Column | str,
     compute: Callable[[pa.Array], pa.StructArray],
     columns: str,
     batch_bytes: int = BATCH_BYTES,
@@ -119,7 +118,7 @@ def annotate(
         parts = [compute(batch).cast(kind) for batch in _worker_batches(texts, batch_bytes)]
         return pa.chunked_array(parts, kind).combine_chunks()
 
-    result = annotation(F.col(text).cast("string"))
+    result = annotation((F.col(text) if isinstance(text, str) else text).cast("string"))
     return rows.withColumns({name: result[name] for name in schema.names})
 
 

@@ -11,6 +11,7 @@ import functools
 import itertools
 import os
 import re
+import string
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -24,12 +25,14 @@ from starboard.llm import batches
 from starboard.llm.tasks import annotate, cached_per_stage
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
-_REMEMBERED_SEGMENTS = 2_000_000
+_REMEMBERED_SEGMENTS = 1_500_000
 _BYTES_PER_CALL = 128 << 10
+_WORDS_PER_ROW = 50
+_LETTERS = batches.byte_table(string.ascii_letters.encode())
 _IDS = pa.list_(pa.uint32())
-_PROBE = "It's one of the 12,345 tests.\nA  second\n\n line (naïve) -\n end \n"
+_PROBE = "It's one of the 12,345 tests.\nA  second\n\n line (naïve), no?! e.g.: -\n end; \n"
 
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
@@ -81,50 +84,55 @@ def _white_space_endings() -> np.ndarray:
 
 
 class Encoder:
-    """A tokenizer, with the places at which its input may be cut.
+    """A tokenizer, with the characters before which its input may be cut.
 
-    A cut falls before a space or line break that follows something other than white space. It is
-    used only if no token of the vocabulary spans such a place and a probe text encodes the same
-    in segments as whole. A tokenizer that allows no cut gets whole texts.
+    A cut falls before a space or line break that follows something other than white space, and
+    before punctuation that follows an ASCII letter. It is used only if no token of the vocabulary
+    spans such a place and a probe text encodes the same in segments as whole. A tokenizer that
+    allows no cut gets whole texts.
     """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = _open(path)
-        choices = itertools.product((" \n", " "), ("", "a"))
-        self.cuts, lead = next((choice for choice in choices if self._is_safe(*choice)), ("", ""))
-        continued = functools.partial(self._ids, lead=lead)
-        self._continuations = batches.Memo(continued, _REMEMBERED_SEGMENTS)
+        choices = itertools.product((" \n.,;:!?", " \n", " "), ("", "a"))
+        safe = (choice for choice in choices if self._is_safe(*choice))
+        self.cuts, self._lead = next(safe, ("", ""))
+        self._continuations = batches.Memo(self._continued, _REMEMBERED_SEGMENTS)
 
     def _is_safe(self, cuts: str, lead: str) -> bool:
-        boundary = re.compile(rf"(?<=\S)(?=[{cuts}])")
+        boundary = re.compile(rf"(?=[{cuts}])(?:(?<=\S)(?=\s)|(?<=[A-Za-z]))")
         if any(map(boundary.search, self._tokenizer.spellings)):
             return False
-        first, *later = boundary.split(_PROBE)
-        encoded = self._each([first], "") + self._each(later, lead)
-        return list(itertools.chain(*encoded)) == self._each([_PROBE], "")[0]
+        segments = pa.array(boundary.split(_PROBE), pa.binary())
+        encoded = pa.concat_arrays([self._each(segments[:1]), self._each(segments[1:], lead)])
+        return encoded.flatten() == self._each(pa.array([_PROBE], pa.binary())).flatten()
 
-    def _each(self, segments: list[str], lead: str) -> list[list[int]]:
+    def _each(self, segments: pa.Array, lead: str = "") -> pa.ListArray:
         """Encode segments as if each followed ``lead``, for tokenizers that mark a text's start."""
-        alone, *encoded = self._tokenizer.encode([lead, *(lead + segment for segment in segments)])
-        return [ids[len(alone) :] for ids in encoded]
-
-    def _ids(self, segments: pa.Array, lead: str | None = None) -> pa.ListArray:
-        """Encode the first segments of texts, or with a ``lead`` the ones that follow."""
         parts = []
         for part in batches.text_batches(segments, _BYTES_PER_CALL):
-            strings = batches.decoded(part)
-            joined = None if lead is None else self._together(strings)
-            parts.append(joined or pa.array(self._each(strings, lead or ""), _IDS))
+            led = [lead + segment for segment in batches.decoded(part)]
+            alone, *encoded = self._tokenizer.encode([lead, *led])
+            parts.append(pa.array([ids[len(alone) :] for ids in encoded], _IDS))
         return pa.chunked_array(parts, _IDS).combine_chunks()
 
-    def _together(self, segments: list[str]) -> pa.ListArray | None:
-        """Encode segments as one text, twice as fast, if their sizes can tell them apart again."""
-        sizes = self._tokenizer.token_bytes
-        if sizes is None or any(segment[-1].isspace() for segment in segments):
-            return None
-        ids = np.array(self._tokenizer.encode(["".join(segments)])[0], np.uint32)
-        ends = batches.bytes_of(pa.array(segments))[1]
-        return batches.lists(ids, np.searchsorted(batches.bounds_of(sizes[ids]), ends))
+    def _in_rows(self, words: pa.Array) -> pa.ListArray:
+        """Encode words as running text, which is twice as fast, and part them by their sizes."""
+        data, bounds = batches.bytes_of(words)
+        rows = batches.cut(data, np.append(bounds[:-1:_WORDS_PER_ROW], bounds[-1]))
+        ids = self._each(rows).flatten().to_numpy()
+        ends = batches.bounds_of(self._tokenizer.token_bytes[ids])
+        return batches.lists(ids, np.searchsorted(ends, bounds))
+
+    def _continued(self, segments: pa.Array) -> pa.ListArray:
+        """Encode segments that are not the first of their texts."""
+        if self._tokenizer.token_bytes is None:
+            return self._each(segments, self._lead)
+        data, bounds = batches.bytes_of(segments)
+        ends_blank = _white_space_endings()[data[bounds[1:] - 2], data[bounds[1:] - 1]]
+        is_word = batches.WHITE_SPACE[data[bounds[:-1]]] & ~ends_blank
+        both = [self._each(segments.filter(~is_word)), self._in_rows(segments.filter(is_word))]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(is_word, kind="stable")))
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The segments of all texts, and which of them belong to which text."""
@@ -133,7 +141,9 @@ class Encoder:
         for byte in self.cuts.encode():
             edge[2:-1] |= data[2:] == byte
         found = np.flatnonzero(edge)
-        edge[found[_white_space_endings()[data[found - 2], data[found - 1]]]] = False
+        before = data[found - 1]
+        after_text = ~_white_space_endings()[data[found - 2], before]
+        edge[found] = _LETTERS[before] | (after_text & batches.WHITE_SPACE[data[found]])
         edge[bounds] = True
         edges = np.flatnonzero(edge)
         return batches.cut(data, edges), np.searchsorted(edges, bounds)
@@ -150,7 +160,7 @@ class Encoder:
             rows = np.empty(len(batch), np.int32)
             rows[~opening] = later.indices.to_numpy()
             rows[opening] = len(later.dictionary) + np.arange(opening.sum())
-            table = [self._continuations(later.dictionary), self._ids(batch.filter(opening))]
+            table = [self._continuations(later.dictionary), self._each(batch.filter(opening))]
             yield pa.concat_arrays(table), rows
 
     def lengths(self, texts: pa.Array) -> np.ndarray:

@@ -17,7 +17,8 @@ from starboard.llm import queries, tokens
 from tests.llm.support import ODD_TEXTS, documents, in_order, plan_of, prose
 
 NAMES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
-FRAGMENTS = [" ", "  ", "\n", "\r", "\t", "\xa0", " ", "a", "the", "'s", ".", "7", "é", "́"]
+FRAGMENTS = [" ", "  ", "\n", "\r", "\t", "\xa0", " ", "a", "the", "'s", ".", "7", "é", ",", "?"]
+FRAGMENTS += ["<|endoftext|>", "\N{COMBINING ACUTE ACCENT}", "\N{EM SPACE}"]
 
 
 @functools.cache
@@ -39,7 +40,7 @@ def assert_encodes_like_the_library(name, texts):
 
 @pytest.mark.parametrize("name", NAMES)
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=4))
 def test_cuts_never_change_a_token(name, texts):
     assert_encodes_like_the_library(name, texts)
 
@@ -47,7 +48,7 @@ def test_cuts_never_change_a_token(name, texts):
 @pytest.mark.parametrize("name", NAMES)
 def test_a_text_that_spans_many_batches(name, monkeypatch):
     monkeypatch.setattr(tokens, "BATCH_BYTES", 4_096)
-    assert tokens.encoder(tokens.tokenizer_path(name)).cuts == " \n"
+    assert tokens.encoder(tokens.tokenizer_path(name)).cuts.startswith(" \n")
     assert_encodes_like_the_library(name, [*ODD_TEXTS, prose(random.Random(1), 20_000)])
 
 
