@@ -8,7 +8,8 @@ dictionaries have not seen.
 Toxic text is mostly ordinary text. Two dictionaries trained apart on whole documents differ by
 chance in thousands of harmless phrases, and that noise drowns the few words that matter. So the
 toxic dictionary holds the ordinary one plus the wording that sets toxic text apart, and a window
-is a single word, so that no neighbour dilutes the bytes that it saves.
+is a single word, so that no neighbour dilutes the bytes that it saves. Scripts that are written
+without spaces need to be segmented first.
 """
 
 from __future__ import annotations
@@ -141,7 +142,7 @@ class Dictionaries:
         def compute(texts: pa.Array) -> pa.StructArray:
             return batches.struct(**{name: self.evidence(texts)})
 
-        return annotate(documents, text, compute, f"{name} array<int>", 2 * batches.BATCH_BYTES)
+        return annotate(documents, F.make_valid_utf8(text), compute, f"{name} array<int>")
 
 
 @cached_per_stage
@@ -151,12 +152,12 @@ def _remembered_ratios(dictionaries: Dictionaries) -> batches.Memo:
 
 def _running_words(*classes: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
     """The words of all classes of texts, and each class as a sequence of their numbers."""
-    parts, ends = [], []
+    parts, ends = [pa.array([], pa.large_binary()).dictionary_encode()], []
     for texts in classes:
         for windows in map(_windows, batches.text_batches(texts, 1 << 20)):
             parts.append(pa.DictionaryArray.from_arrays(windows.ids, windows.distinct))
         ends.append(sum(map(len, parts)))
-    joined = pa.chunked_array(parts, pa.dictionary(pa.int32(), pa.large_binary())).combine_chunks()
+    joined = pa.concat_arrays(parts)
     return joined.dictionary, np.split(joined.indices.to_numpy(), ends[:-1])
 
 
