@@ -58,7 +58,8 @@ def test_no_documents(spark, small_dir, apply):
     assert apply(spark, small_table(spark, [], DOCUMENTS), small_dir).collect() == []
 
 
-def test_a_whole_run_is_repeatable(spark, small_dir):
+def test_a_whole_run_gives_the_same_again_from_the_command_line(spark, small_dir, tmp_path):
     packed = sorted(corpus_pipeline.run(spark, small_dir).collect())
     assert count_gapless_sequences(packed, 2048) > 50
-    assert packed == sorted(corpus_pipeline.run(spark, small_dir).collect())
+    corpus_pipeline.main([small_dir, f"{tmp_path}/plan"])
+    assert packed == sorted(spark.read.parquet(f"{tmp_path}/plan").collect())
