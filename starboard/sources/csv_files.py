@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starboard.functions.fields import typed_field
 from starboard.functions.text import entry_count
 from starboard.operators.cleaning import require_names
-from starboard.storage import find, first_line, next_version, versions, writer
+from starboard.storage import find, first_line, newest_version, next_version, writer
 from starboard.workspace import small_table
 
 _DIALECT = {
@@ -105,8 +105,7 @@ def read_csv(
     header fails the read, or is skipped. Blank records are skipped and short ones padded with
     nulls. Empty fields and unreadable numbers are null.
     """
-    if written := versions(spark, path):
-        path = written[-1].path
+    path = newest_version(spark, path) or path
     if not find(spark, path):
         raise FileNotFoundError(f"No file matches {path}")
     layouts = _layouts(spark, path)

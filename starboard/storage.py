@@ -60,18 +60,6 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_MARKER}")
 
 
-def _finished_folders(spark: SparkSession, pattern: str) -> list[Entry]:
-    return [
-        Entry(marker.path.removesuffix(f"/{_MARKER}"), size=0, is_folder=True)
-        for marker in find(spark, f"{pattern}/{_MARKER}")
-    ]
-
-
-def versions(spark: SparkSession, folder: str) -> list[Entry]:
-    """The finished versions, oldest first."""
-    return _finished_folders(spark, f"{folder}/{_NUMBERED}")
-
-
 def version_path(folder: str, number: int) -> str:
     """Where the version with this number lies."""
     return f"{folder}/v{number:0{_DIGITS}d}"
@@ -79,8 +67,23 @@ def version_path(folder: str, number: int) -> str:
 
 def last_number(spark: SparkSession, folder: str) -> int:
     """The highest number that a version has taken, finished or not; 0 if there is none."""
-    taken = find(spark, f"{folder}/{_NUMBERED}")
-    return int(taken[-1].name[1:]) if taken else 0
+    file_system, pattern = _locate(spark, f"{folder}/{_NUMBERED}")
+    # The matches come sorted, so only the last is fetched from the JVM.
+    taken = file_system.globStatus(pattern)
+    return int(taken[len(taken) - 1].getPath().getName()[1:]) if taken else 0
+
+
+def last_finished(spark: SparkSession, folder: str, number: int) -> int:
+    """The number of the newest finished version up to ``number``; 0 if there is none."""
+    while number and not is_finished(spark, version_path(folder, number)):
+        number -= 1
+    return number
+
+
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """Where the newest finished version lies, if there is one."""
+    number = last_finished(spark, folder, last_number(spark, folder))
+    return version_path(folder, number) if number else None
 
 
 def next_version(spark: SparkSession, folder: str) -> str:
@@ -93,12 +96,10 @@ def current(spark: SparkSession, path: str) -> Entry | None:
 
     Output of other tools counts too: a plain file, or a folder that is itself marked finished.
     """
-    finished = (
-        versions(spark, path)
-        or _finished_folders(spark, path)
-        or [entry for entry in find(spark, path) if not entry.is_folder]
-    )
-    return finished[-1] if finished else None
+    for entry in reversed(find(spark, newest_version(spark, path) or path)):
+        if not entry.is_folder or is_finished(spark, entry.path):
+            return entry
+    return None
 
 
 def require_current(spark: SparkSession, path: str) -> str:

@@ -64,7 +64,7 @@ class CategoryTopList(BusinessRatings):
         super().__init__(spark, folder)
         self._candidates = stage(listings.where(in_category(category)), "candidates")
         self._count = count
-        self._top_list = KeyedTable(spark, f"{folder}/top_list", _TOP_LIST, ["rank"])
+        self._top_list = KeyedTable(spark, f"{folder}/top_list", _TOP_LIST, ["rank"], partitions=1)
 
     def store(self, batch: DataFrame, label: str) -> None:
         super().store(batch, label)

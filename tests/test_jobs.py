@@ -103,6 +103,8 @@ def test_ranking_names_what_is_wrong(spark, folders):
         rank(spark, folders, "pubs (")
     with pytest.raises(FileNotFoundError, match="business.parquet"):
         rank(spark, folders, "bars")
+    with pytest.raises(FileNotFoundError, match="No file matches"):
+        preprocess(spark, replace(folders, raw=folders.models))
     preprocess(spark, folders)
     with pytest.raises(FileNotFoundError, match="score_model"):
         rank(spark, folders, "bars")
@@ -112,8 +114,8 @@ def test_ranking_names_what_is_wrong(spark, folders):
     with pytest.raises(MalformedFile):
         rank(spark, folders, "bars")
 
-    partial = spark.createDataFrame([("b1", 3)], "business_id string, review_count bigint")
-    publish(partial, folders.store(spark).path("business"))
+    lacking = spark.createDataFrame([("b1", 3)], "business_id string, review_count bigint")
+    publish(lacking, folders.store(spark).path("business"))
     with pytest.raises(KeyError, match="categories.*stars|stars.*categories"):
         rank(spark, folders, "bars")
 
@@ -277,8 +279,8 @@ def test_top_ten_restaurants(spark, medium_dir, query, table):
 def test_a_warehouse_without_a_table_or_column_is_refused(spark, tmp_path):
     with pytest.raises(PySparkException, match="businesses.parquet"):
         scoring.rank_category(spark, str(tmp_path))
-    partial = spark.createDataFrame([(1, "b1", "A")], ["line_no", "business_id", "name"])
-    partial.write.parquet(str(tmp_path / "businesses.parquet"))
+    lacking = spark.createDataFrame([(1, "b1", "A")], ["line_no", "business_id", "name"])
+    lacking.write.parquet(str(tmp_path / "businesses.parquet"))
     with pytest.raises(KeyError, match="stars, categories, review_count"):
         scoring.rank_category(spark, str(tmp_path))
 
