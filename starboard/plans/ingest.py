@@ -56,7 +56,7 @@ def ingest_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw businesses, reviews and users as clean CSV, and account for every line."""
     folders = Folders.scratch(spark, Warehouse(spark, data_dir).restore_export(*CORE_FEEDS))
-    return line_accounts(preprocess(spark, folders), folders.store(spark))
+    return line_accounts(preprocess(spark, folders, check_fields=False), folders.store(spark))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
