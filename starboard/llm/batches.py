@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 BATCH_BYTES = 4 << 20
 _ROW_BYTES = 128
 _MAX_MEMO_PARTS = 256
+_FREE_SLOT = np.uint64(2**64 - 1)
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def byte_table(members: bytes) -> np.ndarray:
@@ -188,3 +190,52 @@ class Memo:
             self._keys.append(keys)
             self._values.append(found[-1])
         return pa.concat_arrays(found).take(slots)
+
+
+class NumberMemo:
+    """Remembers a costly 32-bit float for each of many unsigned numbers below ``2**64 - 1``.
+
+    A lookup takes the same time however much is remembered, so callers need not first reduce their
+    numbers to the distinct ones. Beyond ``capacity`` numbers everything is forgotten.
+    """
+
+    def __init__(self, compute: Callable[[np.ndarray], np.ndarray], capacity: int) -> None:
+        bits = (2 * capacity - 1).bit_length()
+        self._compute, self._capacity, self._size = compute, capacity, 0
+        self._shift = np.uint64(64 - bits)
+        self._keys = np.full(1 << bits, _FREE_SLOT)
+        self._values = np.zeros(1 << bits, np.float32)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        """The values of these numbers, which may repeat."""
+        slots, unknown = self._probe(keys)
+        values = self._values.take(slots)
+        if len(unknown):
+            new, which = np.unique(keys[unknown], return_inverse=True)
+            computed = self._compute(new)
+            values[unknown] = computed[which]
+            self._remember(new[: self._capacity], computed[: self._capacity])
+        return values
+
+    def _probe(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot that each key has or would take, and the places of the keys that have none."""
+        slots = ((keys * _GOLDEN_RATIO) >> self._shift).view(np.int64)
+        looking, unknown = np.flatnonzero(self._keys.take(slots) != keys), []
+        while len(looking):
+            held = self._keys.take(slots[looking])
+            unknown.append(looking[held == _FREE_SLOT])
+            looking = looking[(held != _FREE_SLOT) & (held != keys[looking])]
+            slots[looking] = (slots[looking] + 1) & (len(self._keys) - 1)
+        return slots, np.concatenate([looking, *unknown])
+
+    def _remember(self, keys: np.ndarray, values: np.ndarray) -> None:
+        if self._size + len(keys) > self._capacity:
+            self._keys.fill(_FREE_SLOT)
+            self._size = 0
+        self._size += len(keys)
+        while len(keys):
+            slots = self._probe(keys)[0]
+            self._keys[slots] = keys
+            won = self._keys[slots] == keys
+            self._values[slots[won]] = values[won]
+            keys, values = keys[~won], values[~won]

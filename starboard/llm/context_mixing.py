@@ -38,7 +38,6 @@ MAX_COUNTERS = 1 << 24
 # A window holds the predicted byte lowest and the older bytes above it. Neither mark is UTF-8.
 _WINDOW_BYTES = max(ORDERS) + 1
 _START, _END = 0xFE, 0xFF
-_TEXT_BITS = 64 - 8 * _WINDOW_BYTES
 
 _REGIONS = 61
 _WINDOWS_PER_SHARD = 200_000
@@ -47,6 +46,10 @@ _WINDOWS_PER_PREDICTION = 2_048
 _REMEMBERED_WINDOWS = 2_000_000
 _LEARNING_RATE = 0.03
 
+# Windows take eight times the room of their text, so they are made in small batches. Their counts
+# are merged over a large one, which leaves Spark fewer rows to add up.
+_SCORED_BYTES, _SORTED_BYTES, _COUNTED_BYTES = 256 << 10, 2 << 20, 24 << 20
+
 # A counter is one byte: counts are exact up to 32, and rise in steps of 14% from there.
 _EXACT = 32
 _COUNTS = np.concatenate([np.arange(_EXACT), _EXACT * 1.14 ** np.arange(256 - _EXACT)])
@@ -169,10 +172,15 @@ def _learn_online(states: np.ndarray, windows: np.ndarray, counts: np.ndarray) -
 
 
 def _count_windows(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    windows = _windows(rows["text"])[0]
-    windows.sort()
-    bounds = batches.runs(windows)
-    yield pa.record_batch({"window": windows[bounds[:-1]].view(np.int64), "count": np.diff(bounds)})
+    parts = [
+        np.unique(_windows(texts)[0], return_counts=True)
+        for texts in batches.text_batches(rows["text"], _SORTED_BYTES)
+    ]
+    windows, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(windows, kind="stable")
+    windows, counts = windows[order].view(np.int64), counts[order]
+    same = batches.runs(windows)
+    yield pa.record_batch({"window": windows[same[:-1]], "count": batches.sums(counts, same)})
 
 
 def _count_bits(windows: DataFrame, region_size: int) -> np.ndarray:
@@ -227,19 +235,19 @@ def _fit_mixer(windows: DataFrame, distinct: int, states: Broadcast) -> np.ndarr
 
 
 @cached_per_stage
-def _window_costs(states: Broadcast, packed_parameters: bytes) -> batches.Memo:
+def _window_costs(states: Broadcast, packed_parameters: bytes) -> batches.NumberMemo:
     """This worker's record of the bits that each window costs."""
     parameters = np.frombuffer(packed_parameters, np.float32)
 
-    def costs(distinct: pa.Array) -> pa.Array:
-        windows, parts = distinct.to_numpy(), []
+    def costs(windows: np.ndarray) -> np.ndarray:
+        parts = []
         for some in np.array_split(windows, 1 + len(windows) // _WINDOWS_PER_PREDICTION):
             made = _predict(states.value, parameters, some)
             against = np.where(made.bits, -made.refined, made.refined)
             parts.append(np.logaddexp(0, against).sum(axis=1) / math.log(2))
-        return pa.array(np.concatenate(parts))
+        return np.concatenate(parts)
 
-    return batches.Memo(costs, _REMEMBERED_WINDOWS)
+    return batches.NumberMemo(costs, _REMEMBERED_WINDOWS)
 
 
 @dataclass(frozen=True)
@@ -263,7 +271,7 @@ class ContextMixingModel:
         is dropped. A model fitted on no rows spends eight bits on every byte.
         """
         texts = documents.select(F.col(text).alias("text"))
-        partial = gather(texts, _count_windows, "window long, count long", 6 << 20)
+        partial = gather(texts, _count_windows, "window long, count long", _COUNTED_BYTES)
         windows = stage(partial.groupBy("window").agg(F.sum("count").alias("count")), "windows")
         distinct = windows.count()
         region_size = max(min(32 * distinct, max_counters) // _REGIONS, 512)
@@ -279,15 +287,8 @@ class ContextMixingModel:
         states, parameters = self.states, self.parameters.tobytes()
 
         def score(texts: pa.Array) -> pa.StructArray:
-            keyed, bounds = _windows(texts)
-            keyed <<= np.uint64(_TEXT_BITS)
-            keyed |= np.repeat(np.arange(len(texts), dtype=np.uint16), np.diff(bounds))
-            keyed.sort()
-            owners = keyed.astype(np.uint16)
-            keyed >>= np.uint64(_TEXT_BITS)
-            same = batches.runs(keyed)
-            costs = _window_costs(states, parameters)(pa.array(keyed[same[:-1]])).to_numpy()
-            bits = np.bincount(owners, np.repeat(costs, np.diff(same)), len(texts))
+            windows, bounds = _windows(texts)
+            bits = batches.sums(_window_costs(states, parameters)(windows), bounds)
             return batches.struct(score=-bits * math.log10(2), bits_per_byte=bits / np.diff(bounds))
 
-        return annotate(documents, text, score, "score double, bits_per_byte double")
+        return annotate(documents, text, score, "score double, bits_per_byte double", _SCORED_BYTES)

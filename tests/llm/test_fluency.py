@@ -66,11 +66,19 @@ def test_windows_never_reach_into_another_text():
     assert spelled[:5] == [b"a", b"ab", b"ab\xff", b"\xff", b"1"] and spelled[-1] == b"34567\xff"
 
 
+def test_window_counts_are_merged_across_batches(monkeypatch):
+    monkeypatch.setattr(context_mixing, "_SORTED_BYTES", 500)
+    texts = pa.array(ODD_TEXTS * 2)
+    (counted,) = context_mixing._count_windows(pa.record_batch({"text": texts}))
+    expected = Counter(context_mixing._windows(texts)[0].tolist())
+    assert list(zip(*counted.to_pydict().values())) == sorted(expected.items())
+
+
 @pytest.mark.parametrize("context", [b" the ", b"\xfe" * 5, b"qzqzq"])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, context):
     windows = np.uint64(int.from_bytes(context, "big") << 8) + np.arange(256, dtype=np.uint64)
     costs = context_mixing._window_costs(model.states, model.parameters.tobytes())
-    assert np.exp2(-costs(pa.array(windows)).to_numpy()).sum() == pytest.approx(1, abs=1e-4)
+    assert np.exp2(-costs(windows)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_online_learning_and_a_larger_table_both_help_on_held_out_text(model, corpus):
