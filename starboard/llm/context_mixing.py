@@ -1,23 +1,27 @@
 """Scoring texts with a logistic context-mixing model, in bits per byte.
 
 A text is predicted bit by bit. For each order, the preceding bytes and the bits of the current
-byte so far are hashed to a pair of counters. The mixer adds up the counters' log odds with a set
+byte so far have their own pair of counters. The mixer adds up the counters' log odds with a set
 of weights that a gate picks by how well the context is known, and an adaptive probability map
 refines the result. Mixer and map learn online: predict, then step against the error.
 
 The model sees only a window of six bytes. So the corpus is first reduced to its distinct windows
-and their counts, which stand for every byte of it, and a worker predicts each window only once.
+and their counts, which stand for every byte of it and stay a table of any size. Windows are hashed
+to regions by the three bytes before the predicted one, so a region holds all counts of its contexts
+of three bytes and more, and there are more regions as there are more windows. Shorter contexts are
+so few that every possible one has its counters in a broadcast array. No two contexts share any.
+
 Counters are sums, the same in whatever order the bytes arrive, and are built in parallel. The
 online pass predicts each occurrence from all the others, as if it were the latest to arrive. It
-runs on shards whose weights are averaged. Scoring changes nothing, so a text's score does not
-depend on what was scored before it.
+runs on each region, and the weights are averaged. Scoring changes nothing, so a text's score does
+not depend on what was scored before it.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,27 +29,34 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starboard.llm import batches
-from starboard.llm.tasks import annotate, cached_per_stage, gather
+from starboard.llm.tasks import annotate, cached_per_stage, gather, private_name
 from starboard.workspace import stage, tasks_for
 
 ORDERS = (0, 1, 2, 3, 4, 5)
-MAX_COUNTERS = 1 << 24
+BROADCAST_WINDOWS = 1 << 21
 
 # A window holds the predicted byte lowest and the older bytes above it. Neither mark is UTF-8.
 _WINDOW_BYTES = max(ORDERS) + 1
 _START, _END = 0xFE, 0xFF
 
-_REGIONS = 61
-_WINDOWS_PER_SHARD = 200_000
+_REGION_ORDER = 3
+_SHORT_ORDERS, _LONG_ORDERS = ORDERS[:_REGION_ORDER], ORDERS[_REGION_ORDER:]
+_SHORT_CONTEXTS = sum(256**order for order in _SHORT_ORDERS)
+_SHORT_GROUPS = 61
+
+_WINDOWS_PER_REGION = 200_000
 _WINDOWS_PER_STEP = 256
 _WINDOWS_PER_PREDICTION = 2_048
 _REMEMBERED_WINDOWS = 2_000_000
 _LEARNING_RATE = 0.03
 
+# Costs are whole multiples of this many bits, so their sums are the same in any order.
+_COST_UNIT = 2.0**-20
+
 # Windows take eight times the room of their text, so they are made in small batches. Their counts
 # are merged over a large one, which leaves Spark fewer rows to add up.
 _SCORED_BYTES, _SORTED_BYTES, _COUNTED_BYTES = 256 << 10, 2 << 20, 24 << 20
@@ -81,14 +92,38 @@ def _bits(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (marked >> shifts) & 1, marked >> (shifts + 1)
 
 
-def _contexts(windows, order: int):
-    """The ``order`` bytes before the predicted one, after a leading 1 that tells orders apart."""
-    return (windows >> 8) % 256**order + 256**order
+def _short_contexts(windows: np.ndarray, order: int) -> np.ndarray:
+    """The number of the ``order`` bytes before the predicted one, after all shorter contexts."""
+    return (windows >> 8) % 256**order + 256**order // 255
+
+
+def _states(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """These counts as pairs of one-byte counters."""
+    steps = (_COUNTS[1:] + _COUNTS[:-1]) / 2
+    return np.searchsorted(steps, ones) << 8 | np.searchsorted(steps, zeros)
+
 
+class _Counters:
+    """The counters of all short contexts, and of the long ones in one region's counted windows."""
 
-def _first_slots(contexts: np.ndarray, region_size: int) -> np.ndarray:
-    """Where in its region the counters of a context begin; they take the 255 slots after it."""
-    return (batches.scramble(contexts) % np.uint64(region_size - 255)).astype(np.int64)
+    def __init__(self, short: np.ndarray, windows: np.ndarray, counts: np.ndarray) -> None:
+        self._short, self._long = short, {}
+        for order in _LONG_ORDERS:
+            endings = windows % np.uint64(256 ** (order + 1))
+            ranked = np.argsort(endings)
+            self._long[order] = endings[ranked], batches.bounds_of(counts[ranked])
+
+    def states(self, windows: np.ndarray, partial: np.ndarray, order: int) -> np.ndarray:
+        """The state at each bit of these windows of the region; 0 where nothing was counted."""
+        if order in _SHORT_ORDERS:
+            contexts = _short_contexts(windows, order).astype(np.intp)
+            return self._short[contexts[:, None], partial].astype(np.intp)
+        # Among sorted endings, those that go on with a 0 lie just before those with a 1.
+        endings, totals = self._long[order]
+        width = np.uint64(128) >> np.arange(8, dtype=np.uint64)
+        first = windows[:, None] & (np.uint64(256 ** (order + 1)) - 2 * width)
+        low, middle, high = (totals[np.searchsorted(endings, first + n * width)] for n in range(3))
+        return _states(middle - low, high - middle)
 
 
 @functools.cache
@@ -112,17 +147,14 @@ class _Prediction(NamedTuple):
 
 
 def _predict(
-    states: np.ndarray, parameters: np.ndarray, windows: np.ndarray, counted: bool = False
+    counters: _Counters, parameters: np.ndarray, windows: np.ndarray, counted: bool = False
 ) -> _Prediction:
     """Predict all bits of these windows. If they are ``counted``, each leaves itself out."""
     log_odds, confidence = _state_tables()
     bits, partial = _bits(windows)
     inputs, gate = [], np.zeros(bits.shape, np.uint8)
     for number, order in enumerate(ORDERS):
-        contexts = _contexts(windows, order)
-        region = (contexts % np.uint64(_REGIONS)).astype(np.int64)
-        first = region * states.shape[1] + _first_slots(contexts, states.shape[1])
-        state = states.take(first[:, None] + partial).astype(np.intp)
+        state = counters.states(windows, partial, order)
         if counted:
             state -= ((state >> 8 * bits) & 255 <= _EXACT) << 8 * bits
         inputs.append(log_odds.take(state))
@@ -150,13 +182,13 @@ def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _learn_online(states: np.ndarray, windows: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _learn_online(counters: _Counters, windows: np.ndarray, counts: np.ndarray) -> pa.Table:
     """One pass of AdaGrad. Returns each ``parameter``'s ``value`` and how many bits used it."""
     parameters = _initial_parameters()
     squares, uses = np.ones(_PARAMETERS), np.zeros(_PARAMETERS)
     order = np.argsort(batches.scramble(windows))
     for step in np.array_split(order, math.ceil(len(order) / _WINDOWS_PER_STEP)):
-        made = _predict(states, parameters, windows[step], counted=True)
+        made = _predict(counters, parameters, windows[step], counted=True)
         times = np.repeat(counts[step], 8).reshape(-1, 8)
         mixer_error = times * (made.bits - _squash(made.mixed))
         map_error = times * (made.bits - _squash(made.refined))
@@ -183,47 +215,52 @@ def _count_windows(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"window": windows[same[:-1]], "count": batches.sums(counts, same)})
 
 
-def _count_bits(windows: DataFrame, region_size: int) -> np.ndarray:
-    """The state of every counter. Each region of the table is filled by a task of its own."""
+def _count_short_contexts(windows: DataFrame, distinct: int) -> np.ndarray:
+    """The state for every possible short context and every beginning of the byte after it."""
     window = F.col("window")
-    contexts = [F.shiftright(window, 8) % 256**order + 256**order for order in ORDERS]
+    before = F.shiftright(window, 8)
+    contexts = [before % 256**order + 256**order // 255 for order in _SHORT_ORDERS]
     followers = (
         windows.select(F.explode(F.array(*contexts)).alias("context"), "window", "count")
         .groupBy("context", (window % 256).alias("byte"))
         .agg(F.sum("count").alias("count"))
-        .withColumn("region", (F.col("context") % _REGIONS).cast("int"))
+        .withColumn("group", (F.col("context") % _SHORT_GROUPS).cast("int"))
     )
 
-    def fill(key: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(2 * region_size)
-        for part in parts:
-            bits, partial = _bits(part["byte"].to_numpy().view(np.uint64))
-            first = _first_slots(part["context"].to_numpy().view(np.uint64), region_size)
-            slots = 2 * (first[:, None] + partial) + bits
-            np.add.at(counters, slots.ravel(), np.repeat(part["count"].to_numpy(), 8).astype(float))
-        codes = np.searchsorted((_COUNTS[1:] + _COUNTS[:-1]) / 2, counters).astype(np.uint8)
-        yield pa.record_batch({"region": pa.array([key[0]]), "states": [codes.tobytes()]})
-
-    tasks = tasks_for(windows.sparkSession, _REGIONS * region_size, 1 << 19)
-    regions = followers.repartitionById(tasks, "region").groupBy("region")
-    states = np.zeros((_REGIONS, region_size), np.uint16)
-    for region, codes in regions.applyInArrow(fill, "region int, states binary").collect():
-        states[region] = np.frombuffer(codes, "<u2")
+    def fill(group: pa.Table) -> pa.Table:
+        seen, which = np.unique(group["context"].to_numpy(), return_inverse=True)
+        bits, partial = _bits(group["byte"].to_numpy().view(np.uint64))
+        counts = np.zeros((2, len(seen), 256), np.int64)
+        np.add.at(counts, (bits, which[:, None], partial), group["count"].to_numpy()[:, None])
+        states = _states(*counts).astype("<u2")
+        return pa.table({"context": seen, "states": [own.tobytes() for own in states]})
+
+    tasks = min(tasks_for(windows.sparkSession, distinct, _WINDOWS_PER_REGION), _SHORT_GROUPS)
+    groups = followers.repartitionById(tasks, "group").groupBy("group")
+    states = np.zeros((_SHORT_CONTEXTS, 256), np.uint16)
+    for context, codes in groups.applyInArrow(fill, "context long, states binary").collect():
+        states[context] = np.frombuffer(codes, "<u2")
     return states
 
 
+def _in_regions(windows: DataFrame, rows: int) -> GroupedData:
+    """Groups that depend on the data alone, each with all windows of its long contexts."""
+    regions = math.ceil(rows / _WINDOWS_PER_REGION) or 1
+    shared = F.shiftright("window", 8) % 256**_REGION_ORDER
+    dealt = windows.withColumn("region", F.pmod(F.xxhash64(shared), F.lit(regions)).cast("int"))
+    tasks = tasks_for(windows.sparkSession, regions, 1)
+    return dealt.repartitionById(tasks, "region").groupBy("region")
+
+
 def _fit_mixer(windows: DataFrame, distinct: int, states: Broadcast) -> np.ndarray:
-    """Learn online in shards that depend on the data alone, and average what they have learned."""
+    """Learn online in each region, and average what they have learned."""
 
-    def learn(shard: pa.Table) -> pa.Table:
-        own = shard["window"].to_numpy().view(np.uint64)
-        return _learn_online(states.value, own, shard["count"].to_numpy())
+    def learn(region: pa.Table) -> pa.Table:
+        own, counts = region["window"].to_numpy().view(np.uint64), region["count"].to_numpy()
+        return _learn_online(_Counters(states.value, own, counts), own, counts)
 
-    shards = math.ceil(distinct / _WINDOWS_PER_SHARD) or 1
-    dealt = windows.withColumn("shard", F.pmod(F.xxhash64("window"), F.lit(shards)).cast("int"))
     averages = (
-        dealt.repartitionById(tasks_for(windows.sparkSession, shards, 1), "shard")
-        .groupBy("shard")
+        _in_regions(windows, distinct)
         .applyInArrow(learn, "parameter long, value float, uses double")
         .groupBy("parameter")
         .agg(F.sum(F.col("value") * F.col("uses")) / F.sum("uses"))
@@ -235,60 +272,109 @@ def _fit_mixer(windows: DataFrame, distinct: int, states: Broadcast) -> np.ndarr
 
 
 @cached_per_stage
-def _window_costs(states: Broadcast, packed_parameters: bytes) -> batches.NumberMemo:
-    """This worker's record of the bits that each window costs."""
-    parameters = np.frombuffer(packed_parameters, np.float32)
+def _window_costs(frequent: Broadcast) -> batches.NumberMemo:
+    """This worker's record of the bits that each window costs; NaN unless it is ``frequent``."""
 
-    def costs(windows: np.ndarray) -> np.ndarray:
-        parts = []
-        for some in np.array_split(windows, 1 + len(windows) // _WINDOWS_PER_PREDICTION):
-            made = _predict(states.value, parameters, some)
-            against = np.where(made.bits, -made.refined, made.refined)
-            parts.append(np.logaddexp(0, against).sum(axis=1) / math.log(2))
-        return np.concatenate(parts)
+    def look_up(windows: np.ndarray) -> np.ndarray:
+        known, costs = frequent.value
+        if not len(known):
+            return np.full(len(windows), np.nan, np.float32)
+        slots = np.searchsorted(known, windows).clip(max=len(known) - 1)
+        return np.where(known[slots] == windows, costs[slots], np.nan)
 
-    return batches.NumberMemo(costs, _REMEMBERED_WINDOWS)
+    return batches.NumberMemo(look_up, _REMEMBERED_WINDOWS)
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """Counter states, and the weights of the mixer followed by the cells of the probability map.
+    """The ``count`` of every ``window``, the counter states of the short contexts, and the weights
+    of the mixer followed by the cells of the probability map.
 
     The model reads the UTF-8 bytes of a text, with A-Z in lower case, and then its end.
     """
 
+    counts: DataFrame
     states: Broadcast
     parameters: np.ndarray
 
     @classmethod
-    def fit(
-        cls, documents: DataFrame, text: str = "text", max_counters: int = MAX_COUNTERS
-    ) -> ContextMixingModel:
+    def fit(cls, documents: DataFrame, text: str = "text") -> ContextMixingModel:
         """Learn from every byte of every text, whatever their layout. A null text is empty.
 
-        The table of counters grows with the distinct windows up to ``max_counters``, of two bytes
-        each, which bounds what is broadcast. Beyond that, more contexts share a counter and none
-        is dropped. A model fitted on no rows spends eight bits on every byte.
+        A model fitted on no rows spends eight bits on every byte.
         """
         texts = documents.select(F.col(text).alias("text"))
         partial = gather(texts, _count_windows, "window long, count long", _COUNTED_BYTES)
         windows = stage(partial.groupBy("window").agg(F.sum("count").alias("count")), "windows")
         distinct = windows.count()
-        region_size = max(min(32 * distinct, max_counters) // _REGIONS, 512)
-        states = documents.sparkSession.sparkContext.broadcast(_count_bits(windows, region_size))
-        return cls(states, _fit_mixer(windows, distinct, states))
-
-    def transform(self, documents: DataFrame, text: str = "text") -> DataFrame:
+        short = _count_short_contexts(windows, distinct)
+        states = documents.sparkSession.sparkContext.broadcast(short)
+        return cls(windows, states, _fit_mixer(windows, distinct, states))
+
+    def _costs(self, windows: DataFrame) -> DataFrame:
+        """The ``cost`` in bits of each ``window``, predicted in the region of its counters."""
+        states, parameters = self.states, self.parameters
+
+        def predict(region: pa.Table) -> pa.Table:
+            own, counts = region["window"].to_numpy().view(np.uint64), region["count"].to_numpy()
+            counters = _Counters(states.value, own[counts > 0], counts[counts > 0])
+            asked, parts = np.sort(own[counts == 0]), []
+            for some in np.array_split(asked, 1 + len(asked) // _WINDOWS_PER_PREDICTION):
+                made = _predict(counters, parameters, some)
+                against = np.where(made.bits, -made.refined, made.refined)
+                parts.append(np.logaddexp(0, against).sum(axis=1) / math.log(2))
+            costs = np.rint(np.concatenate(parts) / _COST_UNIT) * _COST_UNIT
+            return pa.table({"window": asked.view(np.int64), "cost": costs.astype(np.float32)})
+
+        both = self.counts.unionByName(windows.select("window", F.lit(0).alias("count")))
+        return _in_regions(both, both.count()).applyInArrow(predict, "window long, cost float")
+
+    def _frequent(self, limit: int) -> tuple[np.ndarray, np.ndarray]:
+        """At most ``limit`` sorted windows and costs: all whose counts reach some power of two."""
+        level = F.length(F.bin("count"))
+        lowest, taken = 65, 0
+        for bits, windows in sorted(self.counts.groupBy(level).count().collect(), reverse=True):
+            if (taken := taken + windows) <= limit:
+                lowest = bits
+        table = self._costs(self.counts.where(level >= lowest)).toArrow().sort_by("window")
+        return table["window"].to_numpy().view(np.uint64), table["cost"].to_numpy()
+
+    def transform(
+        self,
+        documents: DataFrame,
+        text: str = "text",
+        broadcast_windows: int = BROADCAST_WINDOWS,
+        before_join: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """Add ``score``, the log10 probability of each whole text, and its ``bits_per_byte``.
 
-        The end counts as a byte, so a null or empty text has a score too. Nothing is shuffled,
-        equal texts get equal scores, and namesakes of the two columns are replaced.
+        The end counts as a byte, so a null or empty text has a score too. Equal texts get equal
+        scores, and namesakes of the two columns are replaced. Frequent windows, which would be hot
+        keys, are looked up in the task; the rest are joined, with the same result.
+
+        The rows are stored and shuffled for that join. ``before_join`` gets them once their texts
+        have been read, and saves moving the texts if it drops them. It must keep all other columns.
         """
-        states, parameters = self.states, self.parameters.tobytes()
+        frequent = documents.sparkSession.sparkContext.broadcast(self._frequent(broadcast_windows))
+        row, size, common, rare, rest = (private_name() for _ in range(5))
 
-        def score(texts: pa.Array) -> pa.StructArray:
+        def look_up(texts: pa.Array) -> pa.StructArray:
             windows, bounds = _windows(texts)
-            bits = batches.sums(_window_costs(states, parameters)(windows), bounds)
-            return batches.struct(score=-bits * math.log10(2), bits_per_byte=bits / np.diff(bounds))
-
-        return annotate(documents, text, score, "score double, bits_per_byte double", _SCORED_BYTES)
+            costs = _window_costs(frequent)(windows)
+            missing = np.flatnonzero(np.isnan(costs))
+            costs[missing] = 0
+            left = batches.lists(windows[missing].view(np.int64), np.searchsorted(missing, bounds))
+            found = {size: np.diff(bounds), common: batches.sums(costs, bounds), rare: left}
+            return batches.struct(**found)
+
+        columns = f"{size} long, {common} double, {rare} array<long>"
+        partly = annotate(documents, text, look_up, columns, _SCORED_BYTES)
+        partly = before_join(partly) if before_join else partly
+        partly = stage(partly.withColumn(row, F.monotonically_increasing_id()), "window-scores")
+        left = partly.select(row, F.explode(rare).alias("window"))
+        costs = self._costs(stage(left.select("window").distinct(), "rare-windows"))
+        joined = left.join(costs, "window").groupBy(row).agg(F.sum("cost").alias(rest))
+        bits = F.col(common) + F.zeroifnull(rest)
+        completed = {"score": -bits * math.log10(2), "bits_per_byte": bits / F.col(size)}
+        scored = partly.join(joined, row, "left").withColumns(completed)
+        return scored.drop(row, size, common, rare, rest)

@@ -71,7 +71,8 @@ def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability by word frequencies and by the context-mixing model."""
     texts = _texts(spark, folder)
     training = FLUENCY_FOLD.training(texts)
-    scored = UnigramModel.fit(training).score(ContextMixingModel.fit(training).transform(texts))
+    words = UnigramModel.fit(training)
+    scored = ContextMixingModel.fit(training).transform(texts, before_join=words.score)
     figures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     return FLUENCY_FOLD.report(scored, *figures)
 

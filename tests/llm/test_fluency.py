@@ -75,18 +75,61 @@ def test_window_counts_are_merged_across_batches(monkeypatch):
 
 
 @pytest.mark.parametrize("context", [b" the ", b"\xfe" * 5, b"qzqzq"])
-def test_the_chances_of_all_next_bytes_add_up_to_one(model, context):
-    windows = np.uint64(int.from_bytes(context, "big") << 8) + np.arange(256, dtype=np.uint64)
-    costs = context_mixing._window_costs(model.states, model.parameters.tobytes())
-    assert np.exp2(-costs(windows)).sum() == pytest.approx(1, abs=1e-4)
+def test_the_chances_of_all_next_bytes_add_up_to_one(spark, model, context):
+    first = int.from_bytes(context, "big") << 8
+    costs = model._costs(spark.range(first, first + 256).toDF("window")).toArrow()["cost"]
+    assert np.exp2(-costs.to_numpy()).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_online_learning_and_a_larger_table_both_help_on_held_out_text(model, corpus):
     unlearned = replace(model, parameters=context_mixing._initial_parameters())
-    cramped = ContextMixingModel.fit(FLUENCY_FOLD.training(corpus), max_counters=1 << 16)
-    assert cramped.states.value.size <= 1 << 16
+    smaller = ContextMixingModel.fit(FLUENCY_FOLD.training(corpus).where("doc_id % 2 = 0"))
+    assert smaller.counts.count() < model.counts.count()
     best = held_out_score(model, corpus)
-    assert best > held_out_score(unlearned, corpus) and best > held_out_score(cramped, corpus)
+    assert best > held_out_score(unlearned, corpus) and best > held_out_score(smaller, corpus)
+
+
+def listening_to(model, order):
+    """The model that predicts from the counters of one order alone."""
+    parameters = np.zeros_like(model.parameters)
+    parameters[order * context_mixing._GATES : (order + 1) * context_mixing._GATES] = 1
+    return replace(model, parameters=parameters)
+
+
+def test_an_unseen_context_reads_no_counts_however_many_others_there_are(spark):
+    # Made-up noise with over 600,000 distinct windows, none of which has a digit.
+    draw = random.Random(3)
+    fitted = ContextMixingModel.fit(documents(spark, [prose(draw, 5_000) for _ in range(26)]))
+    digits = "".join(draw.choices("0123456789", k=1_001))
+    short, long = in_order(listening_to(fitted, 5).transform(documents(spark, [digits[0], digits])))
+    assert (short.score - long.score) / math.log10(2) == pytest.approx(8 * 1_000)
+
+
+@pytest.mark.parametrize("order", context_mixing.ORDERS)
+def test_counters_equal_plain_counting_across_regions(spark, monkeypatch, order):
+    def steps(text):
+        data = b"\xfe" * order + text.encode() + b"\xff"
+        for place in range(order, len(data)):
+            bits = f"{data[place]:08b}"
+            yield from ((data[place - order : place], bits[:n], int(bits[n])) for n in range(8))
+
+    monkeypatch.setattr(context_mixing, "_WINDOWS_PER_REGION", 16)
+    training, text = "abracadabra cadabra arcade", "cadabra abracadabrx"
+    counts = Counter(steps(training))
+    chances = [
+        (counts[(*at, bit)] + 0.2) / (counts[(*at, 0)] + counts[(*at, 1)] + 0.4)
+        for *at, bit in steps(text)
+    ]
+    fitted = listening_to(ContextMixingModel.fit(documents(spark, [training])), order)
+    score = fitted.transform(documents(spark, [text])).first().score
+    assert score == pytest.approx(sum(map(math.log10, chances)), rel=1e-5)
+
+
+def test_windows_cost_the_same_whether_looked_up_or_joined(model, corpus):
+    some = corpus.where("doc_id % 20 = 0")
+    looked_up = in_order(model.transform(some))
+    for limit in (0, 5_000):
+        assert in_order(model.transform(some, broadcast_windows=limit)) == looked_up
 
 
 def test_real_text_costs_far_less_than_its_letters_shuffled(spark, model, corpus):
@@ -99,6 +142,7 @@ def test_real_text_costs_far_less_than_its_letters_shuffled(spark, model, corpus
 def test_the_fit_ignores_the_layout(model, corpus):
     other = ContextMixingModel.fit(FLUENCY_FOLD.training(corpus).repartition(5))
     assert np.array_equal(other.states.value, model.states.value)
+    assert other.counts.toArrow().sort_by("window") == model.counts.toArrow().sort_by("window")
     assert other.parameters == pytest.approx(model.parameters, abs=1e-6)
 
 
