@@ -64,10 +64,14 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Template:
-    """``render`` writes turns as one text; ``escape`` first disarms control strings in a turn."""
+    """``render`` writes turns as one text; ``escape`` first disarms control strings in a turn.
+
+    ``turnwise`` promises that the text is just what each turn gives alone, one after the other.
+    """
 
     render: Callable[[Sequence[Turn]], str]
     escape: Callable[[Turn], Turn] = Turn._make
+    turnwise: bool = False
 
 
 def _render_chatml(turns: Sequence[Turn]) -> str:
@@ -90,7 +94,7 @@ def parse_chatml(formatted: str) -> list[Turn]:
     return [Turn(unquote(role), unescape_chatml(text)) for role, text in found]
 
 
-CHATML = Template(_render_chatml, _escape_chatml)
+CHATML = Template(_render_chatml, _escape_chatml, turnwise=True)
 
 
 def _locate_text(rendered: str, probed: str, start: int) -> tuple[int, int] | tuple[None, None]:
@@ -131,8 +135,8 @@ def render_incrementally(
     return previous, rewrites, spans
 
 
-def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The turns of each conversation in order, as lists of bounded length.
+def _in_parts(turns: DataFrame, turns_per_part: int | None) -> DataFrame:
+    """The turns of each conversation in order, as lists of bounded length or, for None, as one.
 
     An ordinary conversation is numbered by a window, whose shuffle also serves the grouping.
     A hot one is sorted and numbered across many tasks.
@@ -140,9 +144,9 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     order = [F.asc_nulls_last("turn"), "role", "text"]
 
     def grouped(numbered: DataFrame) -> DataFrame:
-        part = F.floor(F.col("place") / turns_per_part).alias("part")
+        part = F.lit(0) if turns_per_part is None else F.floor(F.col("place") / turns_per_part)
         listed = F.sort_array(F.collect_list(F.struct("place", "role", "text")))
-        return numbered.groupBy("conv_id", part).agg(listed.alias("turns"))
+        return numbered.withColumn("part", part).groupBy("conv_id", "part").agg(listed.alias("turns"))
 
     hot = HotKeys.find(turns, ["conv_id"])
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long") - 1
@@ -184,9 +188,11 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     Returns ``conv_id``, ``part``, the formatted ``text``, ``rewrites_history`` and the ``spans``
-    of its turns. The loss mask is the text of the spans marked ``in_loss``. A conversation with
-    more than ``turns_per_part`` turns continues in further parts, each formatted on its own, which
-    bounds both a row and the quadratic cost of rendering prefixes. No turn is left out.
+    of its turns. The loss mask is the text of the spans marked ``in_loss``. No turn is left out.
+
+    A template may look at any earlier turn, so a conversation is rendered whole, as part 0, at a
+    cost that is quadratic in its turns. Only under a ``turnwise`` template, which needs no history,
+    does it continue in a further part after ``turns_per_part`` turns. That bounds row and cost.
 
     Turns go by number, unnumbered ones last, and ties by role and text. Repeated rows are
     repeated turns. A null role or text is empty, and rows without an id form one conversation.
@@ -199,7 +205,8 @@ def format_conversations(
 
     filled = [F.make_valid_utf8(F.nvl(name, F.lit(""))).alias(name) for name in ("role", "text")]
     turns = turns.select(F.col("conv_id").cast("long"), "turn", *filled)
-    return _map_rows(_in_parts(turns, turns_per_part), formatted, _FORMATTED)
+    parts = _in_parts(turns, turns_per_part if template.turnwise else None)
+    return _map_rows(parts, formatted, _FORMATTED)
 
 
 def _digests(parts: Iterator[dict]) -> Iterator[tuple]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -111,5 +112,25 @@ def test_a_rewriting_template_is_flagged_per_conversation(spark):
     support.assert_rows(formatted.select("conv_id", "rewrites_history"), [(1, False), (2, True)])
 
 
+@pytest.mark.parametrize("options", [{}, AS_IF_HUGE])
+def test_every_turn_of_a_long_conversation_is_rendered_after_all_earlier_ones(spark, options):
+    limit = chat.TURNS_PER_PART
+
+    def numbering(turns):
+        return "BEGIN " + "".join(f"{n}:{turn.text};" for n, turn in enumerate(turns))
+
+    def forgetting(turns):
+        return "".join(f"({turn.text})" for turn in turns[-limit:])
+
+    # These turns are made up for the test.
+    turns = [Turn(("user", "assistant")[n % 2], f"turn {n}") for n in range(2 * limit + 9)]
+    table = small_table(spark, [(1, n, *turn) for n, turn in enumerate(turns)], TURNS)
+    for template, rewrites in ((Template(numbering), False), (Template(forgetting), True)):
+        with support.settings(spark, options):
+            (row,) = chat.format_conversations(table, template).collect()
+        assert (row.text, row.rewrites_history) == (template.render(turns), rewrites)
+        assert list(map(Span._make, row.spans)) == render_incrementally(turns, template)[2]
+
+
 def test_no_turns(spark):
     assert chat.read_back(chat.format_conversations(small_table(spark, [], TURNS))).collect() == []
