@@ -11,13 +11,15 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starboard.llm.corpus import Corpus
 from starboard.llm.jaccard import JaccardJoin
 from starboard.llm.mixing import mix_sources
-from starboard.llm.queries import packing_plan
+from starboard.llm.packing import assemble, cut_pieces, pack
 from starboard.llm.repetition import check_repetition
 from starboard.llm.tasks import keeping_columns
+from starboard.llm.tokens import tokenizer_path
 from starboard.session import build_session
 from starboard.storage import write_parquet
 from starboard.workspace import stage
@@ -45,8 +47,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every copy of every document in sequences of 2,048 tokens."""
-    return packing_plan(docs)
+    """Place every copy of every document in sequences of 2,048 tokens, as pieces with ids."""
+    pieces = cut_pieces(docs, tokenizer_path())
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -67,12 +70,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the pipeline from the command line and store its packing plan."""
+    """Run the pipeline from the command line and store one row of token ids per sequence."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder of the tables documents and labels")
     parser.add_argument("output", help="new folder for the result")
     args = parser.parse_args(argv)
-    write_parquet(run(build_session(), args.corpus), args.output)
+    write_parquet(assemble(run(build_session(), args.corpus)), args.output)
 
 
 if __name__ == "__main__":

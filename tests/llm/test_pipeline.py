@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,8 +59,24 @@ def test_no_documents(spark, small_dir, apply):
     assert apply(spark, small_table(spark, [], DOCUMENTS), small_dir).collect() == []
 
 
+def test_the_last_stage_keeps_every_token(spark, small_dir):
+    draw = random.Random(2)
+    texts = [prose(draw, words) for words in (5, 300, 2_000)]
+    docs = small_table(spark, enumerate(texts), "doc_id long, text string")
+    pieces = sorted(corpus_pipeline.pack_sequences(spark, docs, small_dir).collect())
+    for doc_id, text in enumerate(texts):
+        ids = b"".join(row.ids for row in pieces if row.doc_id == doc_id)
+        assert np.frombuffer(ids, "<u4").tolist() == list(ids_of(text))
+
+
 def test_a_whole_run_gives_the_same_again_from_the_command_line(spark, small_dir, tmp_path):
     packed = sorted(corpus_pipeline.run(spark, small_dir).collect())
     assert count_gapless_sequences(packed, 2048) > 50
-    corpus_pipeline.main([small_dir, f"{tmp_path}/plan"])
-    assert packed == sorted(spark.read.parquet(f"{tmp_path}/plan").collect())
+    corpus_pipeline.main([small_dir, f"{tmp_path}/sequences"])
+    stored = [
+        (row.sequence_id, first, doc_id, row.ids[4 * first : 4 * last])
+        for row in spark.read.parquet(f"{tmp_path}/sequences").collect()
+        for doc_id, first, last in zip(row.doc_ids, row.offsets, [*row.offsets[1:], row.length])
+    ]
+    placed = [(row.sequence_id, row.offset, row.doc_id, row.ids) for row in packed]
+    assert sorted(stored) == sorted(placed)
