@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from starboard.functions.numbers import ranking_key
 from starboard.functions.text import terms, terms_sql
 from starboard.operators.ordering import top_rows
-from starboard.operators.skew import with_aggregates
-from starboard.workspace import materialize
+from starboard.operators.skew import SALT, HotKeys, with_aggregates
+from starboard.workspace import bounded_tasks, materialize
 
 VOCABULARY_SIZE = 1_000
 
@@ -22,6 +22,9 @@ VOCABULARY_SIZE = 1_000
 # texts in the same pass that counts their terms.
 _EVERY_TEXT, _EVERY_TEXT_INDEX = "", -1
 
+# About this much text gives a business one more distinct term.
+_TEXT_BYTES_PER_TERM = 32
+
 
 def vocabulary_table(texts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The most frequent terms of ``text`` with their counts and inverse document frequencies.
@@ -125,6 +128,29 @@ def terms_by_star(reviews: DataFrame, vocabulary: Vocabulary, count: int = 20) -
     return top.select("stars", "rank", vocabulary.term_at(index), "mean_weight", "lift")
 
 
+@dataclass(frozen=True)
+class BusinessTexts:
+    """Texts dealt by ``business_id`` and a salt, into tasks that do not grow with the input.
+
+    Grouping by those two and a term needs no further shuffle. Only the ``hot`` businesses, which
+    have too much text for one task, have more than one salt.
+    """
+
+    rows: DataFrame
+    hot: HotKeys
+    tasks: int
+
+    @classmethod
+    def deal(cls, reviews: DataFrame) -> BusinessTexts:
+        """Measure the text of every business, and choose the tasks and salts by it."""
+        texts = reviews.select("business_id", "text")
+        load = F.sum(F.greatest(F.ceil(F.octet_length("text") / _TEXT_BYTES_PER_TERM), F.lit(1)))
+        loads = materialize(texts.groupBy(F.xxhash64("business_id")).agg(load.alias("count")))
+        tasks = bounded_tasks(reviews.sparkSession, loads.agg(F.sum("count")).first()[0] or 0)
+        hot = HotKeys.among(loads, ["business_id"], tasks)
+        return cls(hot.split(texts).repartition(tasks, "business_id", SALT), hot, tasks)
+
+
 def business_keywords(reviews: DataFrame, count: int = 5) -> DataFrame:
     """Each business's terms that are most frequent in its reviews and rarest at other ones."""
     every_term = F.explode(F.array_append(terms("text"), _EVERY_TEXT))
