@@ -1,8 +1,10 @@
 """Approximate nearest neighbours among businesses, by the wording of their reviews.
 
 Businesses are divided into cells around centres, which are fitted on a bounded sample. Every
-business lives in the cell of its nearest centre and searches the cells of its nearest few. Those
-with the most reviews are close to many others, so everyone is compared with these hubs as well.
+business lives in the cell of a near centre and searches the cells of its nearest few. Centres that
+would attract a crowd charge a toll, which sends those who are almost as close to another centre to
+live there. Businesses with the most reviews are close to many others, so everyone is compared with
+these hubs as well.
 
 An exact search for a few probes tells how many true neighbours a division would find, before any
 vector is moved. While that falls short, the cells are made larger, down to a single one in which
@@ -39,6 +41,12 @@ _MAX_CENTRES = 2_048
 _SAMPLE_PER_CENTRE = 16
 _FITTING_STEPS = 6
 
+# Tolls are fitted on a second sample of that size. They aim at cells of at most this many times
+# the mean, and are raised for those that exceed it by more than the tolerance.
+_MAX_CELL_RATIO = 8
+_TOLL_TOLERANCE = 1.25
+_TOLL_STEPS = 32
+
 # A task holds one block of a cell's residents, and takes their visitors a batch at a time.
 _BLOCK_RESIDENTS = 32_768
 _BATCH_ROWS = 256
@@ -171,16 +179,19 @@ def _with_roles(vectors: DataFrame, hubs: pa.RecordBatch, count: int) -> DataFra
     return vectors.select(*_VECTOR, is_hub.alias("hub"), is_resident.alias("resident"))
 
 
-def _fit_centres(vectors: DataFrame, dimensions: int, businesses: int, wanted: int) -> np.ndarray:
-    """Up to ``wanted`` unit rows, by spherical k-means on a sample that the ids alone decide."""
-    drawn = vectors.withColumn("lot", F.pmod(F.xxhash64("business_id", F.lit(1)), businesses))
-    sample = drawn.where(F.col("lot") < wanted * _SAMPLE_PER_CENTRE).toArrow()
-    (sample,) = (
-        sample.sort_by([("lot", "ascending"), ("business_id", "ascending")])
-        .combine_chunks()
-        .to_batches()
-    )
-    points = _densifier(dimensions)(sample, np.float32)
+def _sample(
+    vectors: DataFrame, dimensions: int, businesses: int, size: int, seed: int
+) -> np.ndarray:
+    """The unit rows of about ``size`` in every ``businesses``, which the ids alone decide."""
+    drawn = vectors.withColumn("lot", F.pmod(F.xxhash64("business_id", F.lit(seed)), businesses))
+    sample = drawn.where(F.col("lot") < size).toArrow()
+    ordered = sample.sort_by([("lot", "ascending"), ("business_id", "ascending")])
+    parts = [_densifier(dimensions)(batch, np.float32) for batch in ordered.to_batches()]
+    return np.vstack([np.empty((0, dimensions), np.float32), *parts])
+
+
+def _fit_centres(points: np.ndarray, wanted: int) -> np.ndarray:
+    """Up to ``wanted`` unit rows, by spherical k-means that starts from the first points."""
     centres = points[:wanted]
     for _ in range(_FITTING_STEPS):
         parts = np.array_split(points, _SAMPLE_PER_CENTRE)
@@ -190,14 +201,35 @@ def _fit_centres(vectors: DataFrame, dimensions: int, businesses: int, wanted: i
     return centres
 
 
-def _locator(centres: np.ndarray, cells: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A function for use in tasks that gives unit rows their nearest cells, their home first."""
+def _fit_tolls(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """What to take off the cosine with each centre so that no cell is home to a crowd.
+
+    A centre near the mean of all businesses attracts a fixed share of them. Its cell would be cut
+    into ever more blocks as they grow, and each of its visitors copied to every block.
+    """
+    cosines, tolls = points @ centres.T, np.zeros(len(centres), np.float32)
+    room = math.ceil(_MAX_CELL_RATIO * len(points) / len(centres))
+    homes = cosines.argmax(axis=1)
+    for _ in range(_TOLL_STEPS):
+        for cell in np.flatnonzero(np.bincount(homes) > _TOLL_TOLERANCE * room):
+            members = np.flatnonzero(homes == cell)
+            second, best = np.partition(cosines[members] - tolls, -2, axis=1)[:, -2:].T
+            tolls[cell] += np.sort(best - second)[-room]
+            homes[members] = (cosines[members] - tolls).argmax(axis=1)
+    return tolls
+
+
+def _locator(
+    centres: np.ndarray, tolls: np.ndarray, cells: int
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for use in tasks that gives unit rows their home, then the nearest other cells."""
 
     def nearest_cells(matrix: np.ndarray) -> np.ndarray:
-        cosines, found = matrix.astype(np.float32, copy=False) @ centres.T, []
-        for _ in range(min(cells, len(centres))):
-            found.append(cosines.argmax(axis=1))
+        cosines = matrix.astype(np.float32, copy=False) @ centres.T
+        found = [(cosines - tolls).argmax(axis=1)]
+        for _ in range(min(cells, len(centres)) - 1):
             cosines[np.arange(len(matrix)), found[-1]] = -np.inf
+            found.append(cosines.argmax(axis=1))
         return np.stack(found, axis=1)
 
     return nearest_cells
@@ -256,13 +288,15 @@ def _divide(
     # Beyond about the square root, finding the cells costs more than smaller cells save.
     finest = min(2 * math.isqrt(businesses), _MAX_CENTRES)
     wanted = min(math.ceil(search.cells * businesses / search.tile_size), finest)
-    vectors = roles.select(*_VECTOR)
+    vectors, residents = roles.select(*_VECTOR), roles.where("resident").select(*_VECTOR)
     if wanted > search.cells:
         probes = _first_vectors(vectors, F.xxhash64("business_id"), search.probes)
         bars = _probe_exactly(vectors, _densifier(dimensions)(probes), 2 * count)
     while wanted > search.cells:
-        centres = _fit_centres(vectors, dimensions, businesses, wanted)
-        nearest_cells = _locator(centres, search.cells)
+        size = wanted * _SAMPLE_PER_CENTRE
+        centres = _fit_centres(_sample(vectors, dimensions, businesses, size, seed=1), wanted)
+        tolls = _fit_tolls(_sample(residents, dimensions, businesses, size, seed=4), centres)
+        nearest_cells = _locator(centres, tolls, search.cells)
         hits = _close_ones_found(roles, dimensions, probes, bars, nearest_cells)
         shares = np.minimum(hits / min(count, businesses - 1), 1)
         recall, error = shares.mean(), shares.std() / math.sqrt(len(shares))
@@ -271,7 +305,7 @@ def _divide(
         if recall - 2 * error >= search.wanted_recall:
             return nearest_cells
         wanted //= 2
-    return _locator(np.zeros((1, dimensions), np.float32), 1)
+    return _locator(np.zeros((1, dimensions), np.float32), np.zeros(1, np.float32), 1)
 
 
 def _seat_in_tiles(
@@ -305,6 +339,7 @@ def _seat_in_tiles(
         grids.append((cell, tiles, blocks, parties))
         tiles += blocks * parties
         seats += visitors * blocks + residents * (parties - 1)
+    logger.info("%d copies of vectors go to %d tiles", seats, tiles)
 
     spark = roles.sparkSession
     grids = small_table(spark, grids, "cell long, first long, blocks long, parties long")
