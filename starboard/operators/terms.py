@@ -148,20 +148,42 @@ class BusinessTexts:
         loads = materialize(texts.groupBy(F.xxhash64("business_id")).agg(load.alias("count")))
         tasks = bounded_tasks(reviews.sparkSession, loads.agg(F.sum("count")).first()[0] or 0)
         hot = HotKeys.among(loads, ["business_id"], tasks)
-        return cls(hot.split(texts).repartition(tasks, "business_id", SALT), hot, tasks)
+        # A business's pieces go to consecutive tasks, since hashing would pile some of them up.
+        task = (F.pmod(F.hash("business_id"), tasks) + F.col(SALT)) % tasks
+        return cls(hot.split(texts).withColumn(SALT, task).repartitionById(tasks, SALT), hot, tasks)
 
 
-def business_keywords(reviews: DataFrame, count: int = 5) -> DataFrame:
-    """Each business's terms that are most frequent in its reviews and rarest at other ones."""
+def _term_counts(texts: BusinessTexts) -> DataFrame:
+    """The ``occurrences`` of every term at each business, in tasks of bounded size.
+
+    An ordinary business stays in the task that counted it. The pieces of a hot one are added up
+    by term, so that its terms stay spread over all tasks.
+    """
     every_term = F.explode(F.array_append(terms("text"), _EVERY_TEXT))
     counts = materialize(
-        reviews.select("business_id", every_term.alias("term"))
-        .groupBy("business_id", "term")
+        texts.rows.select("business_id", SALT, every_term.alias("term"))
+        .groupBy("business_id", SALT, "term")
         .agg(F.count("*").alias("occurrences"))
+        .drop(SALT)
     )
+    if not texts.hot.pieces:
+        return counts
+    added_up = materialize(
+        counts.where(texts.hot.is_hot())
+        .repartition(texts.tasks, "business_id", "term")
+        .groupBy("business_id", "term")
+        .agg(F.sum("occurrences").alias("occurrences"))
+    )
+    return counts.where(~texts.hot.is_hot()).unionByName(added_up)
+
+
+def business_keywords(reviews: DataFrame, count: int = 5) -> DataFrame:
+    """Each business's terms that are most frequent in its reviews and rarest at other ones."""
+    counts = _term_counts(BusinessTexts.deal(reviews))
     is_term = F.col("term") != _EVERY_TEXT
     businesses, used = counts.where(~is_term).count(), counts.where(is_term)
     score = F.col("occurrences") * F.ln((1 + businesses) / (1 + F.col("businesses")))
-    scored = with_aggregates(used, ["term"], businesses=F.count("*")).withColumn("score", score)
+    spread = with_aggregates(used, ["term"], keep_tasks=True, businesses=F.count("*"))
+    scored = spread.withColumn("score", score)
     top = top_rows(scored, [ranking_key("score").desc(), "term"], count, ["business_id"])
     return top.select("business_id", "rank", "term", "occurrences", "businesses", "score")
