@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starboard.llm import batches, tokens
-from starboard.llm.tasks import gather, private_name, spread_key, with_library
+from starboard.llm.tasks import gather, private_name, release_memory, spread_key, with_library
+from starboard.operators.skew import broadcast_if_small
 from starboard.workspace import stage, tasks_for
 
 SEQUENCE_TOKENS = 2048
@@ -110,15 +111,20 @@ def pack(
     of the input does not matter. Every row is placed once, repeated ones too; all other columns
     are carried along, but for namesakes of the two new ones. No pieces give no rows. A length
     that is null or not from 1 to ``capacity`` raises ``ValueError``.
+
+    The packer sees only the lengths, and its places are joined back to the stored rows. So a
+    shard needs the same memory however many token ids or other bytes its pieces carry.
     """
-    pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
+    key, shard = private_name(), private_name()
+    numbered = pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id())
+    pieces = stage(numbered, "pieces")
     fitting = F.count_if(F.col("length").between(1, capacity))
     count, valid = pieces.agg(F.count("*"), fitting).first()
     if valid < count:
         raise ValueError(f"{count - valid} pieces are not 1 to {capacity} tokens long")
-    shard = private_name()
 
     def placed(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         current = packer = None
         for chunk in chunks:
             places = np.empty((2, len(chunk)), np.int64)
@@ -128,19 +134,18 @@ def pack(
                     current, packer = number, SumOfSquares(capacity)
                 sequence, offset = packer.place(length)
                 places[:, row] = (number << 32) + sequence, offset
-            chunk = chunk.drop_columns(shard).append_column("sequence_id", pa.array(places[0]))
-            yield chunk.append_column("offset", pa.array(places[1]))
+            yield pa.record_batch({key: chunk[key], "sequence_id": places[0], "offset": places[1]})
 
     shards = math.ceil(count / pieces_per_shard) or 1
     dealt = F.pmod(F.xxhash64(spread_key(pieces, "doc_id"), "piece"), F.lit(shards)).cast("int")
     ordered = (
-        pieces.withColumn(shard, dealt)
+        pieces.select(key, "doc_id", "piece", "length", dealt.alias(shard))
         .repartitionById(tasks_for(pieces.sparkSession, shards, 1), shard)
-        .sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece")
+        .sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece", key)
+        .select(key, shard, "length")
     )
-    number = F.lit(None).cast("long")
-    schema = pieces.withColumns({"sequence_id": number, "offset": number}).schema
-    return with_library(ordered).mapInArrow(placed, schema)
+    layout = with_library(ordered).mapInArrow(placed, f"{key} long, sequence_id long, offset long")
+    return pieces.join(broadcast_if_small(stage(layout, "places")), key).drop(key)
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from starboard.llm.packing import SumOfSquares, assemble, cut_pieces, pack
 from starboard.llm.tokens import DEFAULT_TOKENIZER, tokenizer_path
 from starboard.workspace import small_table
 from tests import support
-from tests.llm.support import AS_IF_HUGE, ODD_TEXTS, documents
+from tests.llm.support import AS_IF_HUGE, ODD_TEXTS, documents, plan_of
 from tests.llm.test_tokens import whole_text_encoder
 
 PIECES = "doc_id long, piece int, length long"
@@ -86,6 +86,34 @@ def test_copies_of_one_row_are_spread_over_the_shards(spark):
     assert max(Counter(row.sequence_id >> 32 for row in packed).values()) < 200
 
 
+def test_token_ids_stay_out_of_the_packer_and_its_shuffle(spark, monkeypatch):
+    rows = [(number, 0, 5, bytes([number]) * 20) for number in range(40)]
+    pieces = small_table(spark, rows, f"{PIECES}, ids binary")
+    map_in_arrow, sent = type(pieces).mapInArrow, set()
+
+    def recording(frame, *arguments):
+        sent.update(kind for _, kind in frame.dtypes)
+        return map_in_arrow(frame, *arguments)
+
+    monkeypatch.setattr(type(pieces), "mapInArrow", recording)
+    packed = pack(pieces, 20)
+    support.assert_rows(packed.drop("sequence_id", "offset"), rows)
+    assert sent == {"int", "bigint"}
+    assert " Exchange" not in plan_of(packed) and "Sort" not in plan_of(packed)
+
+
+@pytest.mark.parametrize("changes", [{}, AS_IF_HUGE])
+def test_rows_with_equal_or_null_keys_keep_their_own_ids(spark, changes):
+    rows = [((7, None)[n % 2], 0, 1 + n % 3, bytes([n]) * 4 * (1 + n % 3)) for n in range(60)] * 2
+    pieces = small_table(spark, rows, f"{PIECES}, ids binary").repartition(3)
+    with support.settings(spark, changes):
+        packed = pack(pieces, 10, pieces_per_shard=50)
+        placed = packed.collect()
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert Counter(row[:4] for row in placed) == Counter(rows)
+    assert count_gapless_sequences(placed, 10) <= 27
+
+
 @pytest.mark.parametrize("length", [None, 0, 21])
 def test_a_piece_that_cannot_fit_is_refused(spark, length):
     with pytest.raises(ValueError, match="1 pieces"):
