nearest_embeddings: walk the trees for many queries at once

Symptom: The exact top-k search spent most of its CPU in Python, 327 of 516 seconds per GB on 51,282 vectors.
Evidence: One pair of blocks with 1,026 queries took 1,104 separate descents and 1,648 small scoring calls, each copying its data rows again; that was 1.23 of the block's 1.47 s.
Fix: Query nodes take their steps together as matrix products of bounded size, in the narrowest float that is still exact, and part ways when they need mostly different data.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 132 -> 106 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1337 -> 302 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 26 -> 5 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 0.6 GB of input CPU 115 -> 94 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -27,7 +27,13 @@ POINTS_PER_BLOCK = 8_192
 # Each level's covering radius is this many times smaller than that of the level above.
 _BASE = 1.3
 _LEAF_POINTS = 16
-_NO_SCORE = np.iinfo(np.int64).min + 1
+# These keep the matrices of one step to a few megabytes.
+_NODES_PER_STEP = 128
+_PAIRS_PER_STEP = 1 << 18
+# However small it is, a step of the walk costs about as much as scoring this many pairs.
+_STEP_COST = 1 << 14
+# Below every possible score, and exact as a 32-bit float too.
+_NO_SCORE = -(2**63 - 2**40)
 _MAX_SQUARED_NORM = 9e18
 # Bounds are floating-point numbers; this much slack keeps rounding from dropping a tie.
 _SLACK = 1e-9
@@ -85,6 +91,7 @@ class CoverTree:
             children.append(len(groups))
         self.radius = np.array(radii)
         self.is_leaf = np.array(children) == 0
+        self.size = np.array([len(members) for members in self.members])
         self.center = np.array([members[0] for members in self.members])
         self.position = points[self.center]
         self.norm = np.linalg.norm(self.position, axis=1)
@@ -97,6 +104,27 @@ class CoverTree:
         place = batches.places(bounds)
         return first[batches.owners(bounds)] + place, place > 0
 
+    def points_under(self, nodes: np.ndarray) -> np.ndarray:
+        """The members of all these nodes, one node after the other."""
+        return np.concatenate([self.members[node] for node in nodes.tolist()])
+
+
+def _parts(rows: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """As many rows at a time as make a matrix of bounded size with ``width`` columns."""
+    step = max(_PAIRS_PER_STEP // width, 1)
+    return (rows[first : first + step] for first in range(0, len(rows), step))
+
+
+def _highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` highest scores. Of equal scores the first ones count."""
+    bar = np.partition(scores, -k)[:, [-k]]
+    chosen = scores >= bar
+    if np.count_nonzero(chosen) > k * len(scores):
+        surplus = np.count_nonzero(chosen, axis=1) - k
+        for row in np.flatnonzero(surplus):
+            chosen[row, np.flatnonzero(scores[row] == bar[row])[-surplus[row] :]] = False
+    return np.flatnonzero(chosen).reshape(-1, k) % scores.shape[1]
+
 
 class DualTreeSearch:
     """The ``k`` best points for each query of one pair of blocks, as ``scores`` and ``ids``."""
@@ -109,59 +137,91 @@ class DualTreeSearch:
         self.scored_pairs = 0
         self._query_ids, self._data_ids = query_ids, ids
         self._query_tree, self._data_tree = CoverTree(queries), CoverTree(data)
-        # Doubles multiply faster, and are exact as long as every sum stays below 2**53.
-        exact = self._query_tree.norm.max() * self._data_tree.norm.max() < 2.0**52
-        kind = np.float64 if exact else np.int64
+        # Floats multiply faster, and are exact while every sum stays below 2**24, or 2**53.
+        largest = self._query_tree.norm.max() * self._data_tree.norm.max()
+        kind = np.float32 if largest < 2.0**23 else np.float64 if largest < 2.0**52 else np.int64
         self._queries, self._data = queries.astype(kind), data.astype(kind)
         root = np.zeros(1, np.int64)
         self._offer(self._query_tree.members[0], self._data_tree.center[root])
-        self._descend(0, root)
+        self._descend(root, root)
 
     def _offer(self, queries: np.ndarray, points: np.ndarray) -> None:
         """Score these points exactly and merge them into the lists of these queries."""
-        k = self.scores.shape[1]
-        scores = (self._queries[queries] @ self._data[points].T).astype(np.int64)
-        self.scored_pairs += scores.size
-        ids = self._data_ids[points]
-        scores[self._query_ids[queries, None] == ids] = _NO_SCORE
-        bar = np.partition(np.hstack([self.scores[queries], scores]), -k)[:, -k]
-        useful = (scores >= bar[:, None]).any(axis=0)
-        scores = np.hstack([self.scores[queries], scores[:, useful]])
-        ids = np.hstack([self.ids[queries], np.tile(ids[useful], (len(queries), 1))])
-        best = np.lexsort((ids, -scores))[:, :k]
+        if not len(points):
+            return
+        k = min(self.scores.shape[1], len(points))
+        points = points[np.argsort(self._data_ids[points])]
+        ids, vectors = self._data_ids[points], self._data[points]
+        for part in _parts(queries, len(points)):
+            scores = self._queries[part] @ vectors.T
+            self.scored_pairs += scores.size
+            own = self._query_ids[part]
+            first, last = ids.searchsorted(own), ids.searchsorted(own, "right")
+            for row in np.flatnonzero(first < last):
+                scores[row, first[row] : last[row]] = _NO_SCORE
+            best = _highest(scores, k)
+            self._merge(part, np.take_along_axis(scores, best, axis=1).astype(np.int64), ids[best])
+
+    def _merge(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Keep the best of each query's list and its row of new candidates."""
+        scores = np.hstack([self.scores[queries], scores])
+        ids = np.hstack([self.ids[queries], ids])
+        best = np.lexsort((ids, -scores))[:, : self.scores.shape[1]]
         self.scores[queries] = np.take_along_axis(scores, best, axis=1)
         self.ids[queries] = np.take_along_axis(ids, best, axis=1)
 
-    def _promising(self, node: int, others: np.ndarray) -> np.ndarray:
-        """Which data nodes may hold a point that enters the list of a query under ``node``."""
+    def _promising(self, nodes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each query node, which data nodes may hold a point that enters one of its lists."""
         queries, data = self._query_tree, self._data_tree
-        reach = (queries.norm[node] + queries.radius[node]) * (data.norm + data.radius)[others]
-        spread = reach * (1 + _SLACK) - queries.norm[node] * data.norm[others]
-        worst = self.scores[queries.members[node], -1].min()
-        return data.position[others] @ queries.position[node] + spread >= worst
-
-    def _descend(self, node: int, others: np.ndarray) -> None:
-        """Finish a query node against data nodes whose centers its queries have been offered.
-
-        The side with the larger radius is split first, as that tightens the bound most.
+        norm, other_norm = queries.norm[nodes], data.norm[others]
+        reach = (norm + queries.radius[nodes]) * (1 + _SLACK)
+        bound = np.outer(reach, other_norm + data.radius[others])
+        bound -= np.outer(norm, other_norm)
+        bound += queries.position[nodes] @ data.position[others].T
+        last = self.scores[queries.points_under(nodes), -1]
+        worst = np.minimum.reduceat(last, batches.bounds_of(queries.size[nodes])[:-1])
+        return bound >= worst[:, None]
+
+    def _descend(self, nodes: np.ndarray, others: np.ndarray) -> None:
+        """Finish query nodes against data nodes whose centers have been offered or ruled out.
+
+        The query nodes take their steps together, as matrix products, until they need mostly
+        different data. They are split when they are over a level wider than all data nodes.
         """
         queries, data = self._query_tree, self._data_tree
-        while len(others := others[self._promising(node, others)]):
-            wide = data.radius[others] >= queries.radius[node]
+        while len(others) and (promising := self._promising(nodes, others)).any():
+            asking, wanted = promising.any(axis=1), promising.any(axis=0)
+            nodes, others, promising = nodes[asking], others[wanted], promising[asking][:, wanted]
+            if self._diverge(nodes, others, promising):
+                by_first_need = np.argsort(promising.argmax(axis=1), kind="stable")
+                for half in np.array_split(nodes[by_first_need], 2):
+                    self._descend(half, others)
+                return
+            wide = _BASE * data.radius[others] >= queries.radius[nodes].max()
             if not wide.any():
-                for child in queries.children(np.array([node]))[0]:
-                    self._descend(child, others)
+                nodes = np.concatenate([nodes[queries.is_leaf[nodes]], queries.children(nodes)[0]])
+                for part in np.array_split(nodes, math.ceil(len(nodes) / _NODES_PER_STEP)):
+                    self._descend(part, others)
                 return
-            children, is_new = data.children(others[wide])
-            # A leaf's bound would cost as much as its score.
-            is_inner = ~data.is_leaf[children]
-            alive = ~is_inner
-            alive[is_inner] = self._promising(node, children[is_inner])
-            fresh = data.center[children[alive & is_new]]
-            members = queries.members[node]
-            for part in np.array_split(members, 1 + len(members) * len(fresh) // (1 << 20)):
-                self._offer(part, fresh)
-            others = np.concatenate([others[~wide], children[alive & is_inner]])
+            opened = self._open(nodes[promising[:, wide].any(axis=1)], others[wide])
+            others = np.concatenate([others[~wide], opened])
+
+    def _diverge(self, nodes: np.ndarray, others: np.ndarray, promising: np.ndarray) -> bool:
+        """Whether most pairs under these nodes are ruled out, and enough to pay for a step."""
+        sizes, other_sizes = self._query_tree.size[nodes], self._data_tree.size[others]
+        needed = sizes @ promising @ other_sizes
+        return sizes.sum() * other_sizes.sum() - needed > max(needed, _STEP_COST)
+
+    def _open(self, nodes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Offer the centers of these data nodes' children, and return the children left to open."""
+        data = self._data_tree
+        children, is_new = data.children(others)
+        # A leaf's bound would cost as much as its score.
+        is_inner = ~data.is_leaf[children]
+        alive = ~is_inner
+        alive[is_inner] = self._promising(nodes, children[is_inner]).any(axis=0)
+        self._offer(self._query_tree.points_under(nodes), data.center[children[alive & is_new]])
+        return children[alive & is_inner]
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import itertools
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starboard.llm import queries
+from starboard.llm import cover_tree, queries
 from starboard.llm.cover_tree import CoverTree, DualTreeSearch, quantize, top_k
 from starboard.llm.queries_sql import HIGHEST_INNER_PRODUCTS
 from starboard.workspace import small_table
@@ -37,6 +38,8 @@ SHAPES = {
     "all equal": lambda draw: np.full((60, 4), 7),
     "all negative": lambda draw: np.array([[-5, -5], *draw.integers(1, 90, (6, 2))]),
     "many scales": lambda draw: draw.integers(-9, 9, (300, 2)) << draw.integers(0, 20, (300, 1)),
+    "just within singles": lambda draw: 1_445 + draw.integers(-2, 3, (200, 4)),
+    "beyond singles": lambda draw: 2_050 + draw.integers(-2, 3, (200, 4)),
     "beyond doubles": lambda draw: 2**30 + draw.integers(-2, 3, (200, 4)),
 }
 
@@ -71,6 +74,26 @@ def test_most_pairs_of_clustered_data_are_pruned():
     assert search.scored_pairs < 0.1 * 500 * 5_000
 
 
+def test_queries_that_need_the_same_data_are_scored_together():
+    points, ids = np.random.default_rng(4).integers(-50, 50, (2_000, 48)), np.arange(2_000)
+    offer = mock.create_autospec(DualTreeSearch._offer, side_effect=DualTreeSearch._offer)
+    with mock.patch.object(DualTreeSearch, "_offer", offer):
+        DualTreeSearch(ids[:500], points[:500], ids, points, 5)
+    assert offer.call_count < 50
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+@pytest.mark.parametrize("k", [3, 500])
+def test_all_points_ask_while_ids_repeat_and_lists_may_stay_short(shape, k):
+    points = SHAPES[shape](np.random.default_rng(5))
+    ids = np.random.default_rng(6).integers(-20, 20, len(points))
+    search = DualTreeSearch(ids, points, ids, points, k)
+    rows = list(zip(ids.tolist(), points.tolist()))
+    for row, found_ids, scores in zip(rows, search.ids.tolist(), search.scores.tolist()):
+        found = [pair for pair in zip(found_ids, scores) if pair[1] != cover_tree._NO_SCORE]
+        assert found == [match[2:] for match in brute_force([row], rows, k)]
+
+
 def test_many_blocks_with_a_hot_vector_and_a_repeated_row(spark):
     points = clustered(np.random.default_rng(3), 300).tolist()
     rows = [*enumerate(points + [points[0]] * 150), *[(9, points[9])] * 40]
