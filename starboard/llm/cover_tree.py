nearest_embeddings: derive and validate each vector once

Symptom: Preparing the vectors for the search was the largest JVM cost, about half of all JVM CPU.
Evidence: Spark pushed the filter for unusable vectors below the caller's projection, so the plan quantized each side twice and ran an interpreted sum over every component.
Fix: An unusable vector becomes null in a projection and is sent to no block. Built-in array functions settle ordinary vectors, and only the others still need the sum.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 132 -> 106 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1337 -> 302 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 26 -> 5 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 0.6 GB of input CPU 115 -> 94 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -35,6 +35,8 @@ _STEP_COST = 1 << 14
 # Below every possible score, and exact as a 32-bit float too.
 _NO_SCORE = -(2**63 - 2**40)
 _MAX_SQUARED_NORM = 9e18
+# No array is long enough to reach that squared norm with components smaller than this.
+_SMALL_COMPONENT = 2**15
 # Bounds are floating-point numbers; this much slack keeps rounding from dropping a tie.
 _SLACK = 1e-9
 
@@ -244,8 +246,17 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """The rows that have an id, with null in place of each vector that cannot be scored."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return rows.where(F.col("id").isNotNull() & (squares < _MAX_SQUARED_NORM))
+    # Spark interprets that sum, so it is skipped where all components are small. With a null
+    # among them, ``array_contains`` is null and leaves the decision to the sum.
+    is_small = (
+        (F.array_min("vector") > -_SMALL_COMPONENT)
+        & (F.array_max("vector") <= _SMALL_COMPONENT)
+        & ~F.array_contains("vector", _SMALL_COMPONENT)
+    )
+    vector = F.when(is_small | (squares < _MAX_SQUARED_NORM), F.col("vector"))
+    return rows.where(F.col("id").isNotNull()).withColumn("vector", vector)
 
 
 def top_k(
@@ -273,7 +284,9 @@ def top_k(
     across = math.ceil(data.count() / points_per_block) or 1
 
     def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long")))
+        # A null vector goes to no block. A filter would be pushed down and derive vectors anew.
+        numbers = F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))
+        return F.explode(F.when(F.col("vector").isNotNull(), numbers))
 
     asked = _usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     asked = asked.withColumns({"asks": F.lit(True), "row": F.pmod(F.xxhash64("id"), F.lit(rows))})

@@ -113,6 +113,25 @@ def test_unusable_vectors_take_no_part_and_short_ones_are_filled_up(spark):
     assert_rows(top_k(table, table, 5), brute_force(whole, whole, 5))
 
 
+def test_a_repeated_query_id_asks_with_its_least_usable_vector(spark):
+    unusable = [(1, None), (1, [None, 1]), (1, [-3 * 10**9, 0]), (None, [9, 9])]
+    usable = [(1, [5, 1]), (1, [2, 1]), (2, [3 * 10**9 - 1, 0]), (3, [1, 1]), (3, [1, 1])]
+    table = small_table(spark, unusable + usable, VECTORS)
+    assert_rows(top_k(table, table, 5, points_per_block=2), brute_force(usable[1:4], usable, 5))
+
+
+def test_large_components_count_and_a_null_beside_them_does_not(spark):
+    sizes = [sign * (2**15 + step) for sign in (-1, 1) for step in (-1, 0, 1)]
+    usable = [(n, [size, 1]) for n, size in enumerate(sizes)]
+    unusable = [(n, [size, None]) for n, size in enumerate([*sizes, 0, None], 10)]
+    table = small_table(spark, [*usable, *unusable, (20, [-(2**63)]), (21, [2**63 - 1])], VECTORS)
+    assert_rows(top_k(table, table, 20), brute_force(usable, usable, 20))
+
+
+def test_each_side_derives_its_vectors_once(spark, large_dir):
+    assert plan_of(queries.nearest_embeddings(spark, large_dir)).count("transform(") == 2
+
+
 def test_empty_sides_and_a_lone_row(spark):
     one, none = small_table(spark, [(1, [2])], VECTORS), small_table(spark, [], VECTORS)
     for sides in ((one, one), (one, none), (none, one)):
