nearest_embeddings: choose the trees' centers in batches

Symptom: With the walk made cheaper, building the cover trees was the largest part of a block's Python time.
Evidence: Every center took its own loop turn and its own pass over the remaining points, and among high-dimensional vectors nearly every point becomes a center.
Fix: Pick centers among the next uncovered points and measure them all in one matrix product. The trees are the same, and the build holds one copy of the block less.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 132 -> 106 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1337 -> 302 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 26 -> 5 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 0.6 GB of input CPU 115 -> 94 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -28,6 +28,7 @@ POINTS_PER_BLOCK = 8_192
 _BASE = 1.3
 _LEAF_POINTS = 16
 # These keep the matrices of one step to a few megabytes.
+_CENTERS_PER_STEP = 64
 _NODES_PER_STEP = 128
 _PAIRS_PER_STEP = 1 << 18
 # However small it is, a step of the walk costs about as much as scoring this many pairs.
@@ -53,19 +54,43 @@ def quantize(vector: Column, scale: int = 256) -> Column:
     return F.transform(vector, whole)
 
 
-def _cover(points: np.ndarray, radius: float) -> Iterator[np.ndarray]:
-    """Groups within ``radius`` of their first points, which lie further apart than that."""
+def _near(
+    points: np.ndarray, squares: np.ndarray, centers: np.ndarray | slice, radius: float
+) -> np.ndarray:
+    """For each center, which points lie within ``radius``, given their squared lengths."""
+    distances = -2 * points[centers] @ points.T
+    distances += squares
+    return distances <= radius**2 - squares[centers, None]
+
+
+def _centers(near: np.ndarray) -> np.ndarray:
+    """The candidates that are near no earlier center, given which are near which."""
+    covers = np.triu(near, 1)
+    is_center = np.ones(len(near), bool)
+    for candidate in np.flatnonzero(covers.any(axis=1)).tolist():
+        if is_center[candidate]:
+            is_center[covers[candidate]] = False
+    return np.flatnonzero(is_center)
+
+
+def _cover(members: np.ndarray, points: np.ndarray, radius: float) -> list[np.ndarray]:
+    """Groups within ``radius`` of their first members, which lie further apart than that.
+
+    Each step picks centers among the first uncovered points, and measures them in one product.
+    """
     squares = np.einsum("ij,ij->i", points, points)
-    left = np.arange(len(points))
-    free = np.ones(len(points), bool)
+    left, tried = np.arange(len(points)), slice(_CENTERS_PER_STEP)
+    center_of = np.empty_like(left)
     while len(left):
-        center = int(free.argmax())
-        near = free & (squares + squares[center] - 2 * (points @ points[center]) <= radius**2)
-        near[center] = True
-        yield left[near]
-        free &= ~near
-        if 2 * np.count_nonzero(free) <= len(left):
-            left, points, squares, free = left[free], points[free], squares[free], free[free]
+        centers = _centers(_near(points[tried], squares[tried], tried, radius))
+        near = _near(points, squares, centers, radius)
+        near[:, centers] = np.eye(len(centers), dtype=bool)
+        free = ~near.any(axis=0)
+        center_of[left[~free]] = left[centers[near[:, ~free].argmax(axis=0)]]
+        left, points, squares = left[free], points[free], squares[free]
+    order = np.argsort(center_of, kind="stable")
+    members, bounds = members[order], batches.runs(center_of[order]).tolist()
+    return [members[first:last] for first, last in zip(bounds, bounds[1:])]
 
 
 class CoverTree:
@@ -82,12 +107,13 @@ class CoverTree:
         for members in self.members:
             radius, groups = 0.0, []
             if len(members) > 1:
-                offsets = points[members] - points[members[0]]
+                offsets = points[members]
+                offsets -= points[members[0]]
                 radius = math.sqrt(np.einsum("ij,ij->i", offsets, offsets).max())
                 groups = members[:, None]
             if radius and len(members) > _LEAF_POINTS:
                 level = math.ceil(math.log(radius, _BASE) - _SLACK) - 1
-                groups = [members[group] for group in _cover(offsets, _BASE**level)]
+                groups = _cover(members, offsets, _BASE**level)
             self.members.extend(groups)
             radii.append(radius)
             children.append(len(groups))
@@ -96,7 +122,7 @@ class CoverTree:
         self.size = np.array([len(members) for members in self.members])
         self.center = np.array([members[0] for members in self.members])
         self.position = points[self.center]
-        self.norm = np.linalg.norm(self.position, axis=1)
+        self.norm = np.sqrt(np.einsum("ij,ij->i", self.position, self.position))
         self._first_child = 1 + batches.bounds_of(children)
 
     def children(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -68,6 +68,26 @@ def test_nodes_cover_their_points_and_children_are_nested_and_apart():
             assert np.linalg.norm(one - other) >= tree.radius[children].max()
 
 
+@pytest.mark.parametrize("shape", ["uniform", "clustered", "mostly ties", "all equal"])
+@pytest.mark.parametrize("radius", [1, 25, 200])
+def test_each_point_goes_to_the_first_center_that_covers_it(shape, radius):
+    points, expected = SHAPES[shape](np.random.default_rng(7)), []
+    left = members = np.arange(len(points))
+    while len(left):
+        near = ((points[left] - points[left[0]]) ** 2).sum(axis=1) <= radius**2
+        expected.append(left[near].tolist())
+        left = left[~near]
+    groups = cover_tree._cover(members, points.astype(float), radius)
+    assert [group.tolist() for group in groups] == expected
+
+
+def test_scattered_points_are_indexed_in_few_products():
+    points = np.random.default_rng(8).choice([-1, 1], (2_000, 256))
+    with mock.patch.object(cover_tree, "_near", wraps=cover_tree._near) as near:
+        CoverTree(points)
+    assert near.call_count < len(points) / 10
+
+
 def test_most_pairs_of_clustered_data_are_pruned():
     points, ids = clustered(np.random.default_rng(2), 5_000), np.arange(5_000)
     search = DualTreeSearch(ids[::10], points[::10], ids, points, 5)
