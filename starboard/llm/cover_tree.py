nearest_embeddings: compute the pruning bounds in parts

Symptom: On blocks with thousands of near-duplicate pairs, the shared walk needed more worker memory than walking one query at a time.
Evidence: An allocation trace showed the higher peak only on such blocks, where a step held the bounds for every open data node at once.
Fix: Compute the bounds in parts of bounded size, as the scores already are, and keep only whether each pair passes.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 132 -> 106 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1337 -> 302 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 26 -> 5 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 0.6 GB of input CPU 115 -> 94 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -201,14 +201,17 @@ class DualTreeSearch:
     def _promising(self, nodes: np.ndarray, others: np.ndarray) -> np.ndarray:
         """For each query node, which data nodes may hold a point that enters one of its lists."""
         queries, data = self._query_tree, self._data_tree
-        norm, other_norm = queries.norm[nodes], data.norm[others]
+        position, norm = queries.position[nodes], queries.norm[nodes]
         reach = (norm + queries.radius[nodes]) * (1 + _SLACK)
-        bound = np.outer(reach, other_norm + data.radius[others])
-        bound -= np.outer(norm, other_norm)
-        bound += queries.position[nodes] @ data.position[others].T
         last = self.scores[queries.points_under(nodes), -1]
         worst = np.minimum.reduceat(last, batches.bounds_of(queries.size[nodes])[:-1])
-        return bound >= worst[:, None]
+        promising = [np.zeros((len(nodes), 0), bool)]
+        for part in _parts(others, len(nodes)):
+            bound = position @ data.position[part].T
+            bound += np.outer(reach, data.norm[part] + data.radius[part])
+            bound -= np.outer(norm, data.norm[part])
+            promising.append(bound >= worst[:, None])
+        return np.hstack(promising)
 
     def _descend(self, nodes: np.ndarray, others: np.ndarray) -> None:
         """Finish query nodes against data nodes whose centers have been offered or ruled out.
@@ -237,7 +240,7 @@ class DualTreeSearch:
     def _diverge(self, nodes: np.ndarray, others: np.ndarray, promising: np.ndarray) -> bool:
         """Whether most pairs under these nodes are ruled out, and enough to pay for a step."""
         sizes, other_sizes = self._query_tree.size[nodes], self._data_tree.size[others]
-        needed = sizes @ promising @ other_sizes
+        needed = sizes @ np.einsum("ij,j->i", promising, other_sizes)
         return sizes.sum() * other_sizes.sum() - needed > max(needed, _STEP_COST)
 
     def _open(self, nodes: np.ndarray, others: np.ndarray) -> np.ndarray:

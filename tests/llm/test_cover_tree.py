@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -102,6 +103,18 @@ def test_queries_that_need_the_same_data_are_scored_together():
     assert offer.call_count < 50
 
 
+def test_bounds_against_many_nodes_are_not_all_held_at_once():
+    points, ids = clustered(np.random.default_rng(9), 300), np.arange(300)
+    search = DualTreeSearch(ids, points, ids, points, 5)
+    expected = np.tile(search._promising(ids[:100], ids), 100)
+    tracemalloc.start()
+    found = search._promising(ids[:100], np.tile(ids, 100))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(found, expected)
+    assert peak < 8 * found.size
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 @pytest.mark.parametrize("k", [3, 500])
 def test_all_points_ask_while_ids_repeat_and_lists_may_stay_short(shape, k):
